@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardspend.functions.amounts import cents
-from cardspend.functions.calendar import event_time, month_label, quarter_label
+from cardspend.functions.calendar import event_time
 from cardspend.functions.validity import invalid_reason, parsed_date
 from cardspend.schema import HISTORY_COLUMNS, WIRE_FIELDS
-from cardspend.sources.records import parse_record, record_columns
+from cardspend.sources.records import parse_records
 
 QUARANTINE_COLUMNS = ["source", "ref", "raw", "reason"]
 
@@ -33,28 +33,31 @@ def card_txn_records(card_txn: DataFrame) -> DataFrame:
 
 def line_records(lines: DataFrame) -> DataFrame:
     """Archived lines parsed and tagged like ``card_txn_records``."""
-    return lines.select(
+    return parse_records(lines, "line", [
         F.lit("txn_lines").alias("source"),
         F.concat_ws(":", F.col("path"), F.col("line_no").cast("string")).alias("ref"),
-        F.col("line").alias("raw"), parse_record("line").alias("r"),
-    ).select("source", "ref", "raw", *record_columns("r")).withColumn("reason", _parsed_reason())
+        F.col("line").alias("raw")]).withColumn("reason", _parsed_reason())
 
 
 def message_records(messages: DataFrame) -> DataFrame:
     """Live messages parsed and tagged like ``card_txn_records``."""
-    return messages.select(
+    return parse_records(messages, "value", [
         F.lit("txn_messages").alias("source"),
         F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("ref"),
-        F.col("value").alias("raw"), parse_record("value").alias("r"),
-    ).select("source", "ref", "raw", *record_columns("r")).withColumn("reason", _parsed_reason())
+        F.col("value").alias("raw")]).withColumn("reason", _parsed_reason())
 
 
 def typed(records: DataFrame) -> DataFrame:
     """Typed history columns of records that passed validation."""
     d = parsed_date(F.col("date"))
+    text = F.col("date")
+    # a valid date is yyyy-MM-dd text, so its labels come straight from the text
+    month = F.substring(text, 1, 7)
+    quarter = F.concat(F.substring(text, 1, 4), F.lit("-Q"),
+                       (F.floor((F.substring(text, 6, 2).cast("int") + 2) / 3)).cast("string"))
     return records.select(
-        F.col("source"), d.alias("date"), month_label(d).alias("month"),
-        quarter_label(d).alias("quarter"), F.col("day_of_week"), F.col("time"),
+        F.col("source"), d.alias("date"), month.alias("month"),
+        quarter.alias("quarter"), F.col("day_of_week"), F.col("time"),
         F.col("name"), F.col("trans_type"), cents("amount").alias("amount"),
         event_time(d, F.col("time")).alias("event_ts"))
 

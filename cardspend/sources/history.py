@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardspend.functions.validity import is_valid_record
-from cardspend.sources.records import parse_record, record_columns
+from cardspend.sources.records import parse_records
 from cardspend.sources.tables import read_table
 
 ARCHIVE_PREFIX = "archive/card-transactions/"
@@ -28,9 +28,7 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     complete record have all fields null.
     """
     lines = spark.read.text(path)
-    return (lines.select(parse_record("value").alias("r"))
-            .select(*record_columns("r"))
-            .withColumn("is_valid", is_valid_record()))
+    return parse_records(lines, "value", []).withColumn("is_valid", is_valid_record())
 
 
 def archive_folder_date(path_col: str = "path"):
@@ -53,9 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     One row per line; repeated lines in other files stay separate rows.
     """
-    return (lines.select("path", "line_no", parse_record("line").alias("r"))
-            .select("path", "line_no", *record_columns("r"))
-            .withColumn("is_valid", is_valid_record()))
+    return parse_records(lines, "line", ["path", "line_no"]).withColumn("is_valid", is_valid_record())
 
 
 def read_archive_range(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

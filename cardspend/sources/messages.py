@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardspend.functions.calendar import iso_weekday, utc_date, utc_hyphen_time
 from cardspend.functions.validity import is_valid_record
 from cardspend.schema import LIVE_TOPIC
-from cardspend.sources.records import parse_record, record_columns
+from cardspend.sources.records import parse_records
 from cardspend.sources.tables import read_table
 
 
@@ -35,9 +35,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Keeps ``partition``, ``offset`` and, when present, ``timestamp``.
     """
     keep = [c for c in ("partition", "offset", "timestamp") if c in messages.columns]
-    return (messages.select(*keep, parse_record("value").alias("r"))
-            .select(*keep, *record_columns("r"))
-            .withColumn("is_valid", is_valid_record()))
+    return parse_records(messages, "value", keep).withColumn("is_valid", is_valid_record())
 
 
 def broker_time_fields(messages: DataFrame) -> DataFrame:

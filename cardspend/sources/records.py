@@ -9,7 +9,7 @@ that is not exactly one complete object leaves all six fields null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,20 @@ def parse_record(text: Column | str) -> Column:
     return F.struct(*[one.getField(f).alias(f) for f in WIRE_FIELDS])
 
 
+def parse_records(df: DataFrame, text: str, keep: list) -> DataFrame:
+    """``keep`` columns of ``df`` plus the six wire fields parsed from ``text``.
+
+    The text is parsed once into a hidden array column, which a generator
+    (``inline_outer``) turns into the six fields: one row for a complete
+    record, one row of nulls otherwise. Filters on the fields cannot move
+    below a generator, so the JSON parse is never repeated per field.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), T.ArrayType(WIRE), JSON_OPTIONS)
+    staged = df.select(*keep, wrapped.alias("_parsed"))
+    kept = [c for c in staged.columns if c != "_parsed"]
+    return staged.select(*kept, F.inline_outer(F.when(F.size("_parsed") == 1, F.col("_parsed"))))
+
+
 def record_columns(struct_col: str) -> list[Column]:
     """The six wire fields of a parsed struct column, as top-level columns."""
     return [F.col(f"{struct_col}.{f}").alias(f) for f in WIRE_FIELDS]

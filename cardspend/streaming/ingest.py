@@ -25,7 +25,7 @@ from cardspend.operators.live import LOG_KEYS, largest_purchase, live_rows
 from cardspend.sources import store
 from cardspend.functions.validity import is_valid_record, parsed_date
 from cardspend.sources.messages import parse_messages
-from cardspend.sources.records import parse_record
+from cardspend.sources.records import parse_records
 from cardspend.streaming.topic import trigger_args
 
 LATENESS = "10 minutes"
@@ -83,8 +83,8 @@ def start_quarantine(messages: DataFrame, path: str, checkpoint: str,
 def start_archive(messages: DataFrame, path: str, checkpoint: str,
                   trigger: str | None = "1 second") -> StreamingQuery:
     """Land every message, unmerged, in folders by event date (null date when invalid)."""
-    parsed = messages.select("partition", "offset", "timestamp", "value", parse_record("value").alias("r"))
-    date = F.when(is_valid_record("r"), parsed_date(F.col("r.date")))
+    parsed = parse_records(messages, "value", ["partition", "offset", "timestamp", "value"])
+    date = F.when(is_valid_record(), parsed_date(F.col("date")))
     out = parsed.select("partition", "offset", "timestamp", "value", date.alias("date"))
     return (out.writeStream.format("parquet").outputMode("append").partitionBy("date")
             .option("path", path).option("checkpointLocation", checkpoint)
