@@ -46,8 +46,10 @@ ARCHIVE_SCHEMA = T.StructType([
 def merged_log_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming aggregate of valid messages per (name, date, time)."""
     rows = live_rows(parse_messages(messages)).withWatermark("event_ts", lateness)
-    merged = rows.groupBy(*LOG_KEYS).agg(F.sum("amount").alias("transaction"),
-                                         F.min(largest_purchase()).alias("top"))
+    # event_ts is a function of (date, time), so grouping by it as well keeps
+    # the same groups while letting Spark drop late rows and evict old state.
+    merged = rows.groupBy(*LOG_KEYS, "event_ts").agg(F.sum("amount").alias("transaction"),
+                                                     F.min(largest_purchase()).alias("top"))
     return merged.select("name", "date", "time", F.col("top.day_of_week").alias("day_of_week"),
                          "transaction", F.col("top.trans_type").alias("trans_type"))
 
