@@ -39,7 +39,7 @@ CATEGORY = "groceries"
 
 
 def _history_before(spark, root, as_of):
-    return load_history(spark, root).where(F.col("date") < F.lit(as_of))
+    return load_history(spark, root, before=as_of)
 
 
 def _live_state(spark, root, as_of):
@@ -254,22 +254,32 @@ def percentile_series(spark: SparkSession, root: str, category: str = CATEGORY)
 
 # -- reports --------------------------------------------------------------------------------
 
+def _stored_inputs(spark, root, as_of):
+    """Run the nightly build at ``as_of`` and store the day's log once, as in
+    production; the reports then read the small stored tables instead of
+    parsing the history again for every part of the page."""
+    folder = scratch_folder(spark, "report-inputs")
+    B.build_summaries(spark, load_history(spark, root, before=as_of), folder, as_of)
+    log = B.materialize(spark, load_log(spark, root), "report-log")
+    return Summaries.read(spark, folder), log
+
+
 def holder_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    summaries = Summaries.from_history(load_history(spark, root), as_of)
+    summaries, log = _stored_inputs(spark, root, as_of)
     requests = read_table(spark, root, "holder_requests")
-    return R.holder_report(requests, summaries, load_log(spark, root), as_of)
+    return R.holder_report(requests, summaries, log, as_of)
 
 
 def holder_report_all(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    summaries = Summaries.from_history(load_history(spark, root), as_of)
-    return R.holder_report_all(summaries, load_log(spark, root), as_of)
+    summaries, log = _stored_inputs(spark, root, as_of)
+    return R.holder_report_all(summaries, log, as_of)
 
 
 def issuer_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                   category: str | None = CATEGORY) -> DataFrame:
     """Issuer page over summaries stored by a build at ``as_of``."""
     folder = scratch_folder(spark, "issuer-summaries")
-    B.build_summaries(spark, load_history(spark, root), folder, as_of)
+    B.build_summaries(spark, load_history(spark, root, before=as_of), folder, as_of)
     return R.issuer_report(Summaries.read(spark, folder), category)
 
 

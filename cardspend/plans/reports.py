@@ -20,6 +20,7 @@ from cardspend.operators import categories as C
 from cardspend.operators import issuer as I
 from cardspend.operators import live as L
 from cardspend.operators import series as SR
+from cardspend.operators.common import month_of
 from cardspend.plans.inputs import Summaries
 
 CATEGORY_ITEM = T.StructType([
@@ -34,28 +35,43 @@ def _series_array(series: DataFrame, period: str, alias: str) -> DataFrame:
     return series.groupBy("name").agg(F.sort_array(F.collect_list(item)).alias(alias))
 
 
-def holder_pages(names: DataFrame, summaries: Summaries, log: DataFrame, as_of: dt.date,
+def holder_pages(names: DataFrame | None, summaries: Summaries, log: DataFrame, as_of: dt.date,
                  k: int = 5, budget: float = 2000, cuts: tuple[float, float] = DEFAULT_CUTS) -> DataFrame:
-    """One page per distinct name of ``names``; unknown names get zeros and no categories."""
-    holders = names.select("name").where(F.col("name").isNotNull()).distinct()
-    log_h = log.join(holders, "name", "left_semi")
+    """One page per distinct name of ``names``; unknown names get zeros and no categories.
+
+    With ``names=None`` the pages of every known holder are built, and the
+    inputs are used whole instead of being narrowed by semi joins.
+    """
+    if names is None:
+        holders = L.known_holders(summaries.monthly, log, as_of)
+
+        def only(df):
+            return df
+    else:
+        holders = names.select("name").where(F.col("name").isNotNull()).distinct()
+
+        def only(df):
+            return df.join(holders, "name", "left_semi")
+    log_h = only(log)
     today = L.spend_today(log_h, as_of, holders)
-    monthly_h = summaries.monthly.join(holders, "name", "left_semi")
+    monthly_h = only(summaries.monthly)
     mtd = L.month_to_date(monthly_h, today, as_of)
     status = L.budget_status(mtd, budget, cuts)
 
-    daily = SR.daily_series(summaries.daily.join(holders, "name", "left_semi"), today, as_of)
+    daily = SR.daily_series(only(summaries.daily), today, as_of)
     monthly = SR.monthly_series(monthly_h, mtd, as_of)
-    weekday = SR.weekday_series(summaries.day_of_week.join(holders, "name", "left_semi"), today, as_of)
+    weekday = SR.weekday_series(only(summaries.day_of_week), today, as_of)
 
-    cat_mtd = C.category_month_to_date(summaries.user_category.join(holders, "name", "left_semi"), log_h, as_of)
+    cat_mtd = C.category_month_to_date(only(summaries.user_category), log_h, as_of)
     ranked = C.ranked_with_share(cat_mtd).where(F.col("rank") <= k)
-    peers = C.top_categories_vs_peers(ranked, C.category_average_per_buyer(summaries.category_all), as_of)
-    with_share = peers.join(ranked.select("name", "trans_type", "share"), ["name", "trans_type"])
+    peers = (C.category_average_per_buyer(summaries.category_all)
+             .where(F.col("month") == month_of(as_of))
+             .select("trans_type", F.col("average_per_buyer").alias("peer_average")))
     cat_item = F.struct(F.col("rank"), F.col("trans_type"),
                         F.col("total_transaction").cast("double").alias("total_transaction"),
                         F.col("share"), F.col("peer_average"))
-    cats = with_share.groupBy("name").agg(F.sort_array(F.collect_list(cat_item)).alias("categories"))
+    cats = (ranked.join(peers, "trans_type", "left").groupBy("name")
+            .agg(F.sort_array(F.collect_list(cat_item)).alias("categories")))
 
     page = (status.join(_series_array(daily, "date", "daily"), "name")
             .join(_series_array(monthly, "month", "monthly"), "name")
@@ -80,8 +96,7 @@ def holder_report(requests: DataFrame, summaries: Summaries, log: DataFrame, as_
 def holder_report_all(summaries: Summaries, log: DataFrame, as_of: dt.date,
                       k: int = 5, budget: float = 2000) -> DataFrame:
     """The page of every known holder: history before ``as_of`` or log up to it."""
-    holders = L.known_holders(summaries.monthly, log, as_of)
-    return holder_pages(holders, summaries, log, as_of, k, budget)
+    return holder_pages(None, summaries, log, as_of, k, budget)
 
 
 def issuer_report(summaries: Summaries, category: str | None = None) -> DataFrame:
