@@ -87,14 +87,19 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_summaries(spark: SparkSession, history: DataFrame, root: str, cutoff: dt.date,
-                    quarantine: DataFrame | None = None) -> DataFrame:
+                    quarantine: DataFrame | None = None, stored_input: bool = False) -> DataFrame:
     """Build and store the seven summaries of history dated before ``cutoff``.
 
-    ``history`` is the enriched history; when ``quarantine`` is given its rows
-    are written to ``<root>/quarantine`` beside the summaries. Reruns replace
-    every period they cover. Returns the manifest of the stored tables.
+    ``history`` is the enriched history; it is written once under the
+    checkpoint folder and read back for the three passes, unless
+    ``stored_input`` says it already is a stored table. When ``quarantine``
+    is given its rows are written to ``<root>/quarantine`` beside the
+    summaries. Reruns replace every period they cover. Returns the manifest
+    of the stored tables.
     """
-    cut = materialize(spark, history.where(F.col("date") < F.lit(cutoff)), "history")
+    cut = history.where(F.col("date") < F.lit(cutoff))
+    if not stored_input:
+        cut = materialize(spark, cut, "history")
     if quarantine is not None:
         quarantine.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine")
     _write_derived(spark, cut, root)

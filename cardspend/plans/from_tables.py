@@ -323,9 +323,14 @@ def publish_transactions(spark: SparkSession, root: str, day: dt.date = dt.date(
 
 
 def summary_reconciliation(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    h = _history_before(spark, root, as_of)
-    s = Summaries.from_history(load_history(spark, root), as_of)
-    log = load_log(spark, root)
+    """Check the stored summaries, the live log and the reports against the
+    validated input: history is parsed once and stored, the summaries are
+    built from it, and every checked sum reads a stored table."""
+    history = B.materialize(spark, load_history(spark, root, before=as_of), "reconcile-history")
+    folder = scratch_folder(spark, "reconcile-summaries")
+    B.build_summaries(spark, history, folder, as_of, stored_input=True)
+    s = Summaries.read(spark, folder)
+    log = B.materialize(spark, load_log(spark, root), "reconcile-log")
     today = L.spend_today(log, as_of, L.known_holders(s.monthly, log, as_of))
     mtd = L.month_to_date(s.monthly, today, as_of)
     cat = C.category_month_to_date(s.user_category, log, as_of)
@@ -334,7 +339,7 @@ def summary_reconciliation(spark: SparkSession, root: str, as_of: dt.date = AS_O
     def total(df, col="total_transaction"):
         return df.agg(F.sum(col).alias("v"))
     values = {
-        "history": total(h, "amount"), "daily": total(s.daily), "day_of_week": total(s.day_of_week),
+        "history": total(history, "amount"), "daily": total(s.daily), "day_of_week": total(s.day_of_week),
         "monthly": total(s.monthly), "monthly_all_users": total(s.monthly_all),
         "user_category": total(s.user_category), "category_all_users": total(s.category_all),
         "log": total(valid, "amount"), "spend_today": total(today, "sum_today"),

@@ -137,6 +137,22 @@ def write_version(batch: DataFrame, batch_id: int, path: str, partition_cols: tu
      .partitionBy(*partition_cols, "batch_id").parquet(path))
 
 
+def write_nonempty_version(batch: DataFrame, batch_id: int, path: str,
+                           partition_cols: tuple[str, ...] = ()) -> None:
+    """``write_version`` for a streaming micro-batch, skipping empty ones.
+
+    The batch is persisted while it is checked and written, so the
+    micro-batch plan (and its state store update) runs once; if an executor
+    is lost, Spark recomputes the lost blocks from the same state version.
+    """
+    batch.persist()
+    try:
+        if not batch.isEmpty():
+            write_version(batch, batch_id, path, partition_cols)
+    finally:
+        batch.unpersist()
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """Newest version of each key of a versioned table."""
     stored = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])

@@ -55,10 +55,9 @@ def merged_log_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFram
 
 
 def upsert_log(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Store one micro-batch of changed log keys as version ``batch_id``."""
-    if batch.isEmpty():
-        return
-    store.write_version(batch.select(*[f.name for f in LOG_SCHEMA.fields]), batch_id, path, ("date",))
+    """Store one micro-batch of changed log keys as version ``batch_id``;
+    an empty micro-batch writes nothing."""
+    store.write_nonempty_version(batch.select(*[f.name for f in LOG_SCHEMA.fields]), batch_id, path, ("date",))
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

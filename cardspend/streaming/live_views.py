@@ -39,8 +39,7 @@ def spend_today_stream(messages: DataFrame, as_of: dt.date) -> DataFrame:
 
 def _store_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            store.write_version(batch, batch_id, path)
+        store.write_nonempty_version(batch, batch_id, path)
     return write
 
 
@@ -64,10 +63,8 @@ def start_budget_status(messages: DataFrame, monthly: DataFrame, as_of: dt.date,
     Each micro-batch joins only its changed holders with it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         status = budget_status(month_to_date(monthly, batch, as_of), budget)
-        store.write_version(status.select(*[f.name for f in STATUS_SCHEMA.fields]), batch_id, path)
+        store.write_nonempty_version(status.select(*[f.name for f in STATUS_SCHEMA.fields]), batch_id, path)
     return (spend_today_stream(messages, as_of).writeStream.outputMode("update")
             .foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**trigger_args(trigger)).start())
