@@ -69,3 +69,11 @@ def utc_hyphen_time(ts: Column | str) -> Column:
     sod = F.pmod(F.unix_seconds(_col(ts)), F.lit(SECONDS_PER_DAY))
     return F.format_string("%02d-%02d-%02d", (sod / 3600).cast("int"),
                            ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
+
+
+def from_timestamps(df, ts_col: str = "ts"):
+    """Add transaction ``date``, hyphenated ``time`` and ISO ``day_of_week``
+    derived from a timestamp column (in UTC), so any timestamped table can be
+    handled as transactions."""
+    d = utc_date(ts_col)
+    return df.withColumns({"date": d, "time": utc_hyphen_time(ts_col), "day_of_week": iso_weekday(d)})

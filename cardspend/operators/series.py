@@ -16,6 +16,23 @@ from pyspark.sql import functions as F
 from cardspend.operators.common import add_months, month_of, zero_if_null
 
 
+def lookback(df: DataFrame, as_of: dt.date, n: int, unit: str = "days", column: str | None = None) -> DataFrame:
+    """Rows of the ``n`` periods before ``as_of``'s, the current period excluded.
+
+    ``unit`` is ``days`` (column ``date``), ``months`` (column ``month``,
+    calendar months) or ``weeks`` (column ``date``, the same weekday as
+    ``as_of`` in each earlier week). The lower bound is inclusive.
+    """
+    if unit == "days":
+        c = F.col(column or "date")
+        return df.where((c >= F.lit(as_of - dt.timedelta(days=n))) & (c < F.lit(as_of)))
+    if unit == "months":
+        return df.where(F.col(column or "month").isin(monthly_points(as_of, n)[:-1]))
+    if unit == "weeks":
+        return df.where(F.col(column or "date").isin(weekday_points(as_of, n)[:-1]))
+    raise ValueError("unit must be days, months or weeks")
+
+
 def daily_points(as_of: dt.date, days: int = 7) -> list[dt.date]:
     return [as_of - dt.timedelta(days=days - i) for i in range(days + 1)]
 
