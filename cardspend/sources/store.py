@@ -64,6 +64,20 @@ COLUMNS = {
 }
 
 
+# Order in which a keyed read hands out rows, as the holder and issuer pages
+# show them: keys ascending, then the period newest first (categories of a
+# month in ascending order).
+READ_ORDER = {
+    "daily_summary": [F.col("name"), F.col("date").desc()],
+    "day_of_week_summary": [F.col("name"), F.col("day_of_week"), F.col("date").desc()],
+    "monthly_summary": [F.col("name"), F.col("month").desc()],
+    "monthly_summary_all_users": [F.col("month").desc()],
+    "user_category_summary": [F.col("name"), F.col("trans_type"), F.col("month").desc()],
+    "category_summary_all_users": [F.col("month").desc(), F.col("trans_type")],
+    "quarterly_category_percentile": [F.col("category"), F.col("quarter").desc()],
+}
+
+
 def summary_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
@@ -86,10 +100,14 @@ def write_summary(df: DataFrame, table: str, root: str) -> None:
        .partitionBy(period).parquet(summary_path(root, table)))
 
 
-def read_summary(spark: SparkSession, table: str, root: str) -> DataFrame:
-    """A stored summary with its declared schema, columns in handed-out order."""
-    df = spark.read.schema(STORED[table]).parquet(summary_path(root, table))
-    return df.select(*COLUMNS[table])
+def read_summary(spark: SparkSession, table: str, root: str, ordered: bool = False) -> DataFrame:
+    """A stored summary with its declared schema, columns in handed-out order.
+
+    ``ordered=True`` sorts rows in the table's read order (keys ascending,
+    newest period first); leave it off for reads that feed further jobs.
+    """
+    df = spark.read.schema(STORED[table]).parquet(summary_path(root, table)).select(*COLUMNS[table])
+    return df.orderBy(*READ_ORDER[table]) if ordered else df
 
 
 def lookup_summary(summary: DataFrame, names: DataFrame | None = None,

@@ -117,6 +117,7 @@ def test_category_totals_add_up_to_month_to_date(ledger):
 
 
 def test_top_five_tie_break(spark):
+    # made-up holder with a tie at the fifth place
     rows = [("2016-06-01", 3, "09-00-00", "h", cat, amount) for cat, amount in
             [("toy", 20.0), ("appliance", 60.0), ("gift", 20.0), ("computer", 50.0),
              ("furniture", 40.0), ("grocery", 30.0)]]
@@ -128,6 +129,7 @@ def test_top_five_tie_break(spark):
 
 
 def test_holder_pages_and_unknown_holder(spark, ledger):
+    # made-up requests: known, unknown, empty and missing names, and a repeat
     requests = spark.createDataFrame(
         [(1, "u1"), (2, "nobody"), (3, ""), (4, None), (5, "u1")], "request_id long, name_entered string")
     report = {r["request_id"]: r for r in R.holder_report(requests, ledger["s"], ledger["log"], AS_OF).collect()}

@@ -15,6 +15,7 @@ from cardspend.sources.history import read_transactions
 from cardspend.sources.messages import parse_messages
 from tests.ledger import AS_OF, HISTORY_ROWS, history_of
 
+# made-up holders with quotes and accents, and a negative half-cent amount
 ODD = HISTORY_ROWS + [("2016-06-02", 4, "23-59-59", "O'Brien \"x\" Ñ", "gift/card", -1.005),
                       ("2016-06-02", 4, "23-59-59", "O'Brien \"x\" Ñ", "gift/card", -1.005)]
 

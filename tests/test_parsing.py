@@ -13,6 +13,7 @@ from cardspend.schema import WIRE
 from cardspend.sources.history import parse_lines, read_archive_range
 from cardspend.sources.messages import parse_messages
 
+# made-up records for the tests
 GOOD = "{'date': '2016-06-14', 'day_of_week': 2, 'time': '08-00-00', 'name': 'u2', 'trans_type': 'fuel/gas', 'amount': 48.9}"
 JSON = '{"date": "2016-06-15", "day_of_week": 3, "time": "12-00-05", "name": "\\u00d1avi", "trans_type": "gift", "amount": 12}'
 

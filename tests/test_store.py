@@ -67,3 +67,11 @@ def test_lookup_many_holders(spark):
     names = spark.createDataFrame([("u1",), ("ghost",), (None,)], "name string")
     rows = store.lookup_summary(A.daily_summary(history), names, dt.date(2016, 6, 8), dt.date(2016, 6, 15)).collect()
     assert sorted((r["name"], r["date"]) for r in rows) == [("u1", dt.date(2016, 6, 8)), ("u1", dt.date(2016, 6, 14))]
+
+
+def test_ordered_read(spark, tmp_folder):
+    history = history_of(spark, HISTORY_ROWS)
+    B.build_summaries(spark, history, tmp_folder, dt.date(2016, 6, 15))
+    rows = store.read_summary(spark, "monthly_summary", tmp_folder, ordered=True).collect()
+    assert [(r["name"], r["month"]) for r in rows] == [
+        ("u1", "2016-06"), ("u1", "2016-05"), ("u1", "2016-03"), ("u2", "2016-06")]
