@@ -66,18 +66,22 @@ COLUMNS = {
 
 # Order in which a keyed read hands out rows, as the holder and issuer pages
 # show them: keys ascending, then the period newest first (categories of a
-# month in ascending order).
+# month in ascending order); a leading '-' means descending.
 READ_ORDER = {
-    "daily_summary": [F.col("name"), F.col("date").desc()],
-    "day_of_week_summary": [F.col("name"), F.col("day_of_week"), F.col("date").desc()],
-    "monthly_summary": [F.col("name"), F.col("month").desc()],
-    "monthly_summary_all_users": [F.col("month").desc()],
-    "user_category_summary": [F.col("name"), F.col("trans_type"), F.col("month").desc()],
-    "category_summary_all_users": [F.col("month").desc(), F.col("trans_type")],
-    "quarterly_category_percentile": [F.col("category"), F.col("quarter").desc()],
+    "daily_summary": ["name", "-date"],
+    "day_of_week_summary": ["name", "day_of_week", "-date"],
+    "monthly_summary": ["name", "-month"],
+    "monthly_summary_all_users": ["-month"],
+    "user_category_summary": ["name", "trans_type", "-month"],
+    "category_summary_all_users": ["-month", "trans_type"],
+    "quarterly_category_percentile": ["category", "-quarter"],
 }
 
 
+def _order_columns(table: str):
+    return [F.col(c[1:]).desc() if c.startswith("-") else F.col(c) for c in READ_ORDER[table]]
+
+
 def summary_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
@@ -107,7 +111,7 @@ def read_summary(spark: SparkSession, table: str, root: str, ordered: bool = Fal
     newest period first); leave it off for reads that feed further jobs.
     """
     df = spark.read.schema(STORED[table]).parquet(summary_path(root, table)).select(*COLUMNS[table])
-    return df.orderBy(*READ_ORDER[table]) if ordered else df
+    return df.orderBy(*_order_columns(table)) if ordered else df
 
 
 def lookup_summary(summary: DataFrame, names: DataFrame | None = None,
