@@ -44,7 +44,7 @@ def message_records(messages: DataFrame) -> DataFrame:
     return parse_records(messages, "value", [
         F.lit("txn_messages").alias("source"),
         F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("ref"),
-        F.col("value").alias("raw")]).withColumn("reason", _parsed_reason())
+        F.col("value").alias("raw")], single_quotes=False).withColumn("reason", _parsed_reason())
 
 
 def typed(records: DataFrame) -> DataFrame:

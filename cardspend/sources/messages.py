@@ -35,7 +35,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Keeps ``partition``, ``offset`` and, when present, ``timestamp``.
     """
     keep = [c for c in ("partition", "offset", "timestamp") if c in messages.columns]
-    return parse_records(messages, "value", keep).withColumn("is_valid", is_valid_record())
+    return parse_records(messages, "value", keep, single_quotes=False).withColumn("is_valid", is_valid_record())
 
 
 def broker_time_fields(messages: DataFrame) -> DataFrame:

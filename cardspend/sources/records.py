@@ -2,7 +2,8 @@
 
 Live messages are JSON objects; archived history lines are mostly Python
 dict reprs with single quotes. Both parse with Spark's JSON reader given the
-explicit wire schema: single-quoted keys and strings are accepted, a field
+explicit wire schema: single-quoted keys and strings are accepted in history
+lines (messages must be strict JSON), a field
 of the wrong kind (a quoted amount) becomes null on its own, and anything
 that is not exactly one complete object leaves all six fields null.
 """
@@ -15,11 +16,13 @@ from pyspark.sql import types as T
 
 from cardspend.schema import WIRE, WIRE_FIELDS
 
-# NaN and Infinity are not JSON numbers.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "true"}
+# NaN and Infinity are not JSON numbers. History lines may use single quotes
+# (Python dict reprs); live messages must be strict JSON.
+LINE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "true"}
+MESSAGE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
-def parse_record(text: Column | str) -> Column:
+def parse_record(text: Column | str, single_quotes: bool = True) -> Column:
     """Struct of the six wire fields parsed from one record's text.
 
     The text is parsed as the only element of a one-element array, so that
@@ -27,12 +30,13 @@ def parse_record(text: Column | str) -> Column:
     rejected instead of silently accepted.
     """
     t = F.col(text) if isinstance(text, str) else text
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(WIRE), JSON_OPTIONS)
+    options = LINE_OPTIONS if single_quotes else MESSAGE_OPTIONS
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(WIRE), options)
     one = F.when(F.size(wrapped) == 1, wrapped.getItem(0))
     return F.struct(*[one.getField(f).alias(f) for f in WIRE_FIELDS])
 
 
-def parse_records(df: DataFrame, text: str, keep: list) -> DataFrame:
+def parse_records(df: DataFrame, text: str, keep: list, single_quotes: bool = True) -> DataFrame:
     """``keep`` columns of ``df`` plus the six wire fields parsed from ``text``.
 
     The text is parsed once into a hidden array column, which a generator
@@ -40,7 +44,8 @@ def parse_records(df: DataFrame, text: str, keep: list) -> DataFrame:
     record, one row of nulls otherwise. Filters on the fields cannot move
     below a generator, so the JSON parse is never repeated per field.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), T.ArrayType(WIRE), JSON_OPTIONS)
+    options = LINE_OPTIONS if single_quotes else MESSAGE_OPTIONS
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), T.ArrayType(WIRE), options)
     staged = df.select(*keep, wrapped.alias("_parsed"))
     kept = [c for c in staged.columns if c != "_parsed"]
     return staged.select(*kept, F.inline_outer(F.when(F.size("_parsed") == 1, F.col("_parsed"))))

@@ -84,7 +84,7 @@ def start_quarantine(messages: DataFrame, path: str, checkpoint: str,
 def start_archive(messages: DataFrame, path: str, checkpoint: str,
                   trigger: str | None = "1 second") -> StreamingQuery:
     """Land every message, unmerged, in folders by event date (null date when invalid)."""
-    parsed = parse_records(messages, "value", ["partition", "offset", "timestamp", "value"])
+    parsed = parse_records(messages, "value", ["partition", "offset", "timestamp", "value"], single_quotes=False)
     date = F.when(is_valid_record(), parsed_date(F.col("date")))
     out = parsed.select("partition", "offset", "timestamp", "value", date.alias("date"))
     return (out.writeStream.format("parquet").outputMode("append").partitionBy("date")

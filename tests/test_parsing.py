@@ -119,3 +119,10 @@ def test_archive_range_is_by_arrival_folder(spark):
     ], "path string, line_no long, line string")
     got = read_archive_range(lines, dt.date(2016, 6, 1), dt.date(2016, 6, 14)).collect()
     assert sorted(r["path"][26:36] for r in got) == ["2016/06/01", "2016/06/14"]
+
+
+def test_messages_must_be_strict_json(spark):
+    msgs = spark.createDataFrame([(0, 1, GOOD), (0, 2, JSON)], "partition int, offset long, value string")
+    rows = {r["offset"]: r for r in parse_messages(msgs).collect()}
+    assert rows[1]["date"] is None and rows[1]["is_valid"] is False
+    assert rows[2]["is_valid"]
