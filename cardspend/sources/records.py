@@ -36,19 +36,32 @@ def parse_record(text: Column | str, single_quotes: bool = True) -> Column:
     return F.struct(*[one.getField(f).alias(f) for f in WIRE_FIELDS])
 
 
+# String fields of the wire record, and the raw-text test that the value of
+# such a key is a quoted string (a JSON number or object there is the wrong kind).
+STRING_FIELDS = ("date", "time", "name", "trans_type")
+
+
+def _quoted_value(text: Column, key: str) -> Column:
+    return text.rlike("([\"'])" + key + "\\1\\s*:\\s*[\"']")
+
+
 def parse_records(df: DataFrame, text: str, keep: list, single_quotes: bool = True) -> DataFrame:
     """``keep`` columns of ``df`` plus the six wire fields parsed from ``text``.
 
     The text is parsed once into a hidden array column, which a generator
     (``inline_outer``) turns into the six fields: one row for a complete
     record, one row of nulls otherwise. Filters on the fields cannot move
-    below a generator, so the JSON parse is never repeated per field.
+    below a generator, so the JSON parse is never repeated per field. A
+    string field whose value is not a quoted string is null.
     """
     options = LINE_OPTIONS if single_quotes else MESSAGE_OPTIONS
     wrapped = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), T.ArrayType(WIRE), options)
-    staged = df.select(*keep, wrapped.alias("_parsed"))
-    kept = [c for c in staged.columns if c != "_parsed"]
-    return staged.select(*kept, F.inline_outer(F.when(F.size("_parsed") == 1, F.col("_parsed"))))
+    staged = df.select(*keep, F.col(text).alias("_text"), wrapped.alias("_parsed"))
+    kept = [c for c in staged.columns if c not in ("_text", "_parsed")]
+    fields = staged.select(*kept, "_text", F.inline_outer(F.when(F.size("_parsed") == 1, F.col("_parsed"))))
+    checked = [F.when(F.col(f).isNull() | _quoted_value(F.col("_text"), f), F.col(f)).alias(f)
+               if f in STRING_FIELDS else F.col(f) for f in WIRE_FIELDS]
+    return fields.select(*kept, *checked)
 
 
 def record_columns(struct_col: str) -> list[Column]:

@@ -126,3 +126,10 @@ def test_messages_must_be_strict_json(spark):
     rows = {r["offset"]: r for r in parse_messages(msgs).collect()}
     assert rows[1]["date"] is None and rows[1]["is_valid"] is False
     assert rows[2]["is_valid"]
+
+
+def test_number_in_string_field_is_null(spark):
+    line = GOOD.replace("'fuel/gas'", "5")
+    row = parse_lines(lines_df(spark, [line, JSON.replace('"gift"', '{"k": 1}')])).orderBy("line_no").collect()
+    assert row[0]["trans_type"] is None and row[0]["name"] == "u2" and row[0]["is_valid"] is False
+    assert row[1]["trans_type"] is None and row[1]["name"] == "Ñavi"
