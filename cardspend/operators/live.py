@@ -44,8 +44,8 @@ def coalesce_same_second(rows: DataFrame) -> DataFrame:
 
 
 def known_holders(monthly: DataFrame, log: DataFrame, as_of: dt.date) -> DataFrame:
-    """Every holder with history before ``as_of`` (the names of a monthly summary
-    built with that cutoff) or a log row on or before ``as_of``."""
+    """Every holder with history before ``as_of`` (the names of a summary built
+    with that cutoff, usually the monthly one) or a log row on or before ``as_of``."""
     return (monthly.select("name")
             .unionByName(log.where(F.col("date") <= F.lit(as_of)).select("name"))
             .distinct())

@@ -171,9 +171,11 @@ def archive_lateness(spark: SparkSession, root: str) -> DataFrame:
 # -- series -------------------------------------------------------------------------
 
 def daily_series(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 7) -> DataFrame:
-    h = _history_before(spark, root, as_of)
-    monthly, log, today = _live_state(spark, root, as_of)
-    return as_doubles(SR.daily_series(A.daily_summary(h), today, as_of, days))
+    daily = A.daily_summary(_history_before(spark, root, as_of))
+    log = load_log(spark, root)
+    # the names of any summary of history before as_of are the history holders
+    today = L.spend_today(log, as_of, L.known_holders(daily, log, as_of))
+    return as_doubles(SR.daily_series(daily, today, as_of, days))
 
 
 def monthly_series(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months: int = 3) -> DataFrame:
@@ -182,9 +184,10 @@ def monthly_series(spark: SparkSession, root: str, as_of: dt.date = AS_OF, month
 
 
 def weekday_series(spark: SparkSession, root: str, as_of: dt.date = AS_OF, weeks: int = 5) -> DataFrame:
-    h = _history_before(spark, root, as_of)
-    monthly, log, today = _live_state(spark, root, as_of)
-    return as_doubles(SR.weekday_series(A.day_of_week_summary(h), today, as_of, weeks))
+    dow = A.day_of_week_summary(_history_before(spark, root, as_of))
+    log = load_log(spark, root)
+    today = L.spend_today(log, as_of, L.known_holders(dow, log, as_of))
+    return as_doubles(SR.weekday_series(dow, today, as_of, weeks))
 
 
 # -- categories ------------------------------------------------------------------------
@@ -226,10 +229,10 @@ def category_average_per_buyer(spark: SparkSession, root: str, as_of: dt.date =
 
 
 def top_categories_vs_peers(spark: SparkSession, root: str, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
-    h = _history_before(spark, root, as_of)
-    mtd = C.category_month_to_date(A.user_category_summary(h), load_log(spark, root), as_of)
+    user_cat = A.user_category_summary(_history_before(spark, root, as_of))
+    mtd = C.category_month_to_date(user_cat, load_log(spark, root), as_of)
     top = C.top_categories(C.rank_categories(mtd), k)
-    avg = C.category_average_per_buyer(A.category_summary_all_users(h))
+    avg = C.category_average_per_buyer(A.category_all_from_user(user_cat))
     return as_doubles(C.top_categories_vs_peers(top, avg, as_of))
 
 
