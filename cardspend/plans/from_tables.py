@@ -257,24 +257,23 @@ def percentile_series(spark: SparkSession, root: str, category: str = CATEGORY)
 
 # -- reports --------------------------------------------------------------------------------
 
-def _stored_inputs(spark, root, as_of):
-    """Run the nightly build at ``as_of`` and store the day's log once, as in
-    production; the reports then read the small stored tables instead of
-    parsing the history again for every part of the page."""
-    folder = scratch_folder(spark, "report-inputs")
-    B.build_summaries(spark, load_history(spark, root, before=as_of), folder, as_of)
+def _report_inputs(spark, root, as_of):
+    """History before ``as_of`` and the day's log, each parsed once and stored
+    under the checkpoint folder; the page's summaries are aggregated from the
+    stored history, so no part of the page parses the raw input again."""
+    history = B.materialize(spark, load_history(spark, root, before=as_of), "report-history")
     log = B.materialize(spark, load_log(spark, root), "report-log")
-    return Summaries.read(spark, folder), log
+    return Summaries.from_history(history), log
 
 
 def holder_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    summaries, log = _stored_inputs(spark, root, as_of)
+    summaries, log = _report_inputs(spark, root, as_of)
     requests = read_table(spark, root, "holder_requests")
     return R.holder_report(requests, summaries, log, as_of)
 
 
 def holder_report_all(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    summaries, log = _stored_inputs(spark, root, as_of)
+    summaries, log = _report_inputs(spark, root, as_of)
     return R.holder_report_all(summaries, log, as_of)
 
 
