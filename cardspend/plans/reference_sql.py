@@ -19,8 +19,12 @@ def reference_queries() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "shared")
 
 
-def reference_sql(name: str) -> str:
-    """Full statement for one job: the shared definitions, then its SELECT."""
+def with_shared(body: str) -> str:
+    """A final SELECT preceded by the shared definitions."""
     shared = (SQL_DIR / "shared.sql").read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text()
     return f"WITH\n{shared}\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """Full statement for one job: the shared definitions, then its SELECT."""
+    return with_shared((SQL_DIR / f"{name}.sql").read_text())
