@@ -111,3 +111,23 @@ def test_live_spend_and_budget(spark, tmp_path):
     status = {r["name"]: (r["sum_this_month"], r["status"])
               for r in as_doubles(live_views.read_budget_status(spark, f"{out}/status")).collect()}
     assert status == {"u1": (2015.0, "over_budget"), "u2": (2.0, "well_under")}
+
+
+def test_topic_copy_and_spend_resume_after_restart(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    publish(spark, topic, 0, BATCHES[0])
+    as_of = dt.date(2016, 6, 15)
+
+    def drain():
+        msgs = read_topic_stream(spark, topic, max_files_per_trigger=1)
+        run(ingest.start_topic_copy(msgs, f"{out}/copy", f"{out}/cckpt", "available_now"))
+        run(live_views.start_spend_today(msgs, as_of, f"{out}/spend", f"{out}/sckpt", "available_now"))
+    drain()
+    for i, rows in enumerate(BATCHES[1:4], start=1):
+        publish(spark, topic, i, rows)
+    drain()
+    drain()
+    copied = spark.read.parquet(f"{out}/copy")
+    assert copied.count() == 5 and copied.select("partition", "offset").distinct().count() == 5
+    spend = {r["name"]: r["sum_today"] for r in as_doubles(live_views.read_spend_today(spark, f"{out}/spend")).collect()}
+    assert spend == {"u1": 15.0, "u2": 2.0}
