@@ -6,7 +6,6 @@ import glob
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from cardspend.operators import as_doubles
