@@ -13,7 +13,6 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from cardspend.operators import enrich as E
 from cardspend.plans import batch as B
 from cardspend.plans import from_tables
 from cardspend.plans import reports as R
@@ -54,8 +53,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     if args.command == "build":
-        records = history_records(spark, args.tables)
-        B.build_summaries(spark, E.enrich(records, "drop"), args.out, args.as_of, E.quarantine(records)).show()
+        B.build_from_records(spark, history_records(spark, args.tables), args.out, args.as_of).show()
     elif args.command == "refresh":
         B.daily_refresh(spark, from_tables.history_since(spark, args.tables), args.out,
                         args.start, args.as_of).show()

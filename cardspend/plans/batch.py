@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardspend.operators import enrich as E
 from cardspend.operators import summaries as A
 from cardspend.schema import SUMMARY_TABLES
 from cardspend.session import scratch_folder
@@ -107,6 +108,17 @@ def build_summaries(spark: SparkSession, history: DataFrame, root: str, cutoff:
     return manifest(spark, root)
 
 
+def build_from_records(spark: SparkSession, records: DataFrame, root: str, cutoff: dt.date) -> DataFrame:
+    """The nightly job from tagged raw records (``enrich.card_txn_records`` /
+    ``line_records``): judge every record once, store the judged rows (raw
+    text kept only for rejected ones), write the quarantine from them, then
+    build the summaries of the valid rows dated before ``cutoff``."""
+    slim = records.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
+    judged = materialize(spark, slim, "judged-records")
+    history = E.enrich(judged, "drop").where(F.col("date") < F.lit(cutoff))
+    return build_summaries(spark, history, root, cutoff, E.quarantine(judged), stored_input=True)
+
+
 def affected_periods(start: dt.date, end: dt.date) -> tuple[dt.date, list[str], list[str]]:
     """First day of the earliest quarter touched by days [start, end), and the
     month and quarter labels of those days."""

@@ -292,9 +292,7 @@ def build_summaries(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     """Validate history, store the seven summaries and the quarantine under
     ``out`` (a new folder by default) and return the manifest."""
     folder = out or scratch_folder(spark, "summaries")
-    records = history_records(spark, root)
-    quarantine = E.quarantine(records)
-    return B.build_summaries(spark, E.enrich(records, "drop"), folder, as_of, quarantine)
+    return B.build_from_records(spark, history_records(spark, root), folder, as_of)
 
 
 def history_since(spark: SparkSession, root: str):

@@ -75,3 +75,17 @@ def test_ordered_read(spark, tmp_folder):
     rows = store.read_summary(spark, "monthly_summary", tmp_folder, ordered=True).collect()
     assert [(r["name"], r["month"]) for r in rows] == [
         ("u1", "2016-06"), ("u1", "2016-05"), ("u1", "2016-03"), ("u2", "2016-06")]
+
+
+def test_build_from_records_writes_quarantine(spark, tmp_folder):
+    from cardspend.operators import enrich as E
+    from cardspend.schema import WIRE
+    # made-up rows: two valid, one with an impossible date
+    rows = HISTORY_ROWS[:2] + [("2016-02-30", 2, "09-00-00", "u9", "toy", 1.0)]
+    records = E.card_txn_records(spark.createDataFrame(rows, WIRE))
+    manifest = {r["table_name"]: r for r in B.build_from_records(spark, records, tmp_folder,
+                                                                 dt.date(2016, 6, 15)).collect()}
+    assert manifest["daily_summary"]["total_transaction"] == 140.0
+    q = spark.read.parquet(f"{tmp_folder}/quarantine").collect()
+    assert [(r["source"], r["reason"]) for r in q] == [("card_txn", "bad date")]
+    assert "2016-02-30" in q[0]["raw"]
