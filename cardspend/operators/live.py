@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardspend.functions.amounts import cents
-from cardspend.functions.budget import DEFAULT_CUTS, budget_band
+from cardspend.functions.budget import BANDS, DEFAULT_CUTS, budget_band
 from cardspend.functions.calendar import event_time
 from cardspend.functions.validity import parsed_date
 from cardspend.operators.common import month_of, zero_if_null
@@ -76,3 +76,18 @@ def budget_status(mtd: DataFrame, budget: float | Column = 2000,
                   cuts: tuple[float, float] = DEFAULT_CUTS) -> DataFrame:
     """Month-to-date rows with their budget band."""
     return mtd.withColumn("status", budget_band(F.col("sum_this_month"), budget, cuts))
+
+
+def budget_alerts(mtd: DataFrame, budget: float | Column = 2000,
+                  cuts: tuple[float, float] = DEFAULT_CUTS) -> DataFrame:
+    """Holders whose budget band got worse because of today's live spend.
+
+    Compares the band of the batch month total before today with the band
+    of the month to date; one row per holder whose band moved up.
+    """
+    before = (F.col("sum_this_month") - F.col("sum_today")).cast("decimal(28,2)")
+    banded = mtd.select("name", "sum_today", "sum_this_month",
+                        budget_band(before, budget, cuts).alias("status_before"),
+                        budget_band(F.col("sum_this_month"), budget, cuts).alias("status"))
+    rank = F.create_map(*[x for i, b in enumerate(BANDS) for x in (F.lit(b), F.lit(i))])
+    return banded.where(rank[F.col("status")] > rank[F.col("status_before")])

@@ -160,6 +160,11 @@ def budget_status(spark: SparkSession, root: str, as_of: dt.date = AS_OF, budget
     return as_doubles(L.budget_status(L.month_to_date(monthly, today, as_of), budget))
 
 
+def budget_alerts(spark: SparkSession, root: str, as_of: dt.date = AS_OF, budget: float = 2000) -> DataFrame:
+    monthly, _, today = _live_state(spark, root, as_of)
+    return as_doubles(L.budget_alerts(L.month_to_date(monthly, today, as_of), budget))
+
+
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_message_report(M.parse_messages(live_messages(spark, root)))
 

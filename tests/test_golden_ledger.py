@@ -157,3 +157,8 @@ def test_issuer_report(ledger):
         ("25th", "2016-Q1"), ("25th", "2016-Q2"), ("50th", "2016-Q1"), ("50th", "2016-Q2"),
         ("75th", "2016-Q1"), ("75th", "2016-Q2"), ("90th", "2016-Q1"), ("90th", "2016-Q2")]
     assert R.issuer_report(ledger["s"]).first()["percentiles"] == []
+
+
+def test_budget_alerts(ledger):
+    alerts = {r["name"]: (r["status_before"], r["status"]) for r in L.budget_alerts(ledger["mtd"]).collect()}
+    assert alerts == {"u1": ("well_under", "on_track"), "u3": ("well_under", "over_budget")}
