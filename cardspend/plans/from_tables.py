@@ -260,6 +260,14 @@ def percentile_series(spark: SparkSession, root: str, category: str = CATEGORY)
     return I.percentile_series(pct, category)
 
 
+def category_median_trend(spark: SparkSession, root: str) -> DataFrame:
+    return I.category_median_trend(A.quarterly_category_percentile(load_history(spark, root), exact=True))
+
+
+def refresh_readiness(spark: SparkSession, root: str, quiet_hours: int = 24) -> DataFrame:
+    return Q.refresh_readiness(Q.archive_lateness(H.parse_lines(H.read_lines(spark, root))), quiet_hours)
+
+
 # -- reports --------------------------------------------------------------------------------
 
 def _report_inputs(spark, root, as_of):
