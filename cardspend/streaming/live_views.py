@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cardspend.operators.common import month_of
 from cardspend.operators.live import budget_status, live_rows, month_to_date
 from cardspend.sources import store
 from cardspend.sources.messages import parse_messages
@@ -60,8 +61,11 @@ def start_budget_status(messages: DataFrame, monthly: DataFrame, as_of: dt.date,
     """Keep the budget status of every holder with live spend today current.
 
     ``monthly`` is the stored monthly summary of history before ``as_of``.
-    Each micro-batch joins only its changed holders with it.
+    Its slice for ``as_of``'s month is read once and kept persisted for the
+    life of the job; each micro-batch joins only its changed holders with it.
     """
+    monthly = monthly.where(F.col("month") == month_of(as_of)).select("name", "month", "total_transaction").persist()
+
     def write(batch: DataFrame, batch_id: int) -> None:
         status = budget_status(month_to_date(monthly, batch, as_of), budget)
         store.write_nonempty_version(status.select(*[f.name for f in STATUS_SCHEMA.fields]), batch_id, path)
