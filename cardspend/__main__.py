@@ -63,7 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         R.holder_report(requests, summaries, load_log(spark, args.tables), args.as_of) \
             .write.mode("overwrite").parquet(args.out)
     elif args.command == "issuer-report":
-        R.issuer_report(Summaries.read(spark, args.summaries), args.category) \
+        summaries = Summaries.read(spark, args.summaries)
+        R.issuer_report(summaries.monthly_all, summaries.percentiles, args.category) \
             .write.mode("overwrite").json(args.out)
     elif args.command == "ingest":
         msgs = read_topic_stream(spark, args.topic, args.topics, fmt="kafka" if args.kafka else "files")

@@ -292,10 +292,13 @@ def holder_report_all(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
 
 def issuer_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                   category: str | None = CATEGORY) -> DataFrame:
-    """Issuer page over summaries stored by a build at ``as_of``."""
+    """Issuer page over the two summaries it reads, stored at cutoff ``as_of``."""
     folder = scratch_folder(spark, "issuer-summaries")
-    B.build_summaries(spark, load_history(spark, root, before=as_of), folder, as_of)
-    return R.issuer_report(Summaries.read(spark, folder), category)
+    history = load_history(spark, root, before=as_of)
+    store.write_summary(A.monthly_summary_all_users(history), "monthly_summary_all_users", folder)
+    store.write_summary(A.quarterly_category_percentile(history), "quarterly_category_percentile", folder)
+    return R.issuer_report(store.read_summary(spark, "monthly_summary_all_users", folder),
+                           store.read_summary(spark, "quarterly_category_percentile", folder), category)
 
 
 # -- batch jobs and checks --------------------------------------------------------------------

@@ -99,21 +99,22 @@ def holder_report_all(summaries: Summaries, log: DataFrame, as_of: dt.date,
     return holder_pages(None, summaries, log, as_of, k, budget)
 
 
-def issuer_report(summaries: Summaries, category: str | None = None) -> DataFrame:
+def issuer_report(monthly_all: DataFrame, percentiles: DataFrame, category: str | None = None) -> DataFrame:
     """One row: monthly totals, monthly averages per active holder and, when a
     category is given, its four percentile series.
 
-    Both inputs are small (one row per month, four per quarter), so they are
-    stacked and gathered by a single global aggregate instead of joined.
+    Inputs are ``monthly_summary_all_users`` and ``quarterly_category_percentile``.
+    Both are small (one row per month, four per quarter), so they are stacked
+    and gathered by a single global aggregate instead of joined.
     """
-    months = I.monthly_average_per_user(summaries.monthly_all).select(
+    months = I.monthly_average_per_user(monthly_all).select(
         F.lit("m").alias("kind"), "month", F.col("total_transaction").cast("double").alias("total"),
         F.col("average_per_user").alias("average"),
         F.lit(None).cast("string").alias("series"), F.lit(None).cast("string").alias("quarter"),
         F.lit(None).cast("double").alias("value"))
     stacked = months
     if category is not None:
-        pct = I.percentile_series(summaries.percentiles, category).select(
+        pct = I.percentile_series(percentiles, category).select(
             F.lit("p").alias("kind"), F.lit(None).cast("string").alias("month"),
             F.lit(None).cast("double").alias("total"), F.lit(None).cast("double").alias("average"),
             "series", "quarter", "value")

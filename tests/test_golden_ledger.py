@@ -149,14 +149,15 @@ def test_holder_pages_and_unknown_holder(spark, ledger):
 
 
 def test_issuer_report(ledger):
-    row = R.issuer_report(ledger["s"], "grocery").first()
+    s = ledger["s"]
+    row = R.issuer_report(s.monthly_all, s.percentiles, "grocery").first()
     assert [(p["month"], p["total"]) for p in row["monthly_totals"]] == [
         ("2016-03", 100.0), ("2016-05", 40.0), ("2016-06", 2655.0)]
     assert [p["average"] for p in row["monthly_averages"]] == [100.0, 40.0, 1327.5]
     assert [(p["series"], p["quarter"]) for p in row["percentiles"]] == [
         ("25th", "2016-Q1"), ("25th", "2016-Q2"), ("50th", "2016-Q1"), ("50th", "2016-Q2"),
         ("75th", "2016-Q1"), ("75th", "2016-Q2"), ("90th", "2016-Q1"), ("90th", "2016-Q2")]
-    assert R.issuer_report(ledger["s"]).first()["percentiles"] == []
+    assert R.issuer_report(s.monthly_all, s.percentiles).first()["percentiles"] == []
 
 
 def test_budget_alerts(ledger):
