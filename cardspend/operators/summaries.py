@@ -109,8 +109,13 @@ def quarterly_category_percentile(history: DataFrame, exact: bool = False,
     else:
         agg = F.percentile_approx(value, list(PERCENTILES), accuracy)
     out = history.groupBy(F.col("trans_type").alias("category"), "quarter").agg(agg.alias("p"))
-    return out.select("category", "quarter",
-                      *[F.col("p")[i].cast("double").alias(n) for i, n in enumerate(PERCENTILE_COLUMNS)])
+
+    def value_of(i):
+        v = F.col("p")[i].cast("double")
+        # cents interpolated at a multiple of 0.05 have at most four decimals;
+        # rounding there removes floating-point noise and nothing else
+        return F.round(v, 4) if exact else v
+    return out.select("category", "quarter", *[value_of(i).alias(n) for i, n in enumerate(PERCENTILE_COLUMNS)])
 
 
 def category_quarter_slice(history: DataFrame, quarter: str, category: str) -> DataFrame:

@@ -1,6 +1,6 @@
 SELECT trans_type AS category, quarter,
-       quantile_cont(CAST(amount AS DOUBLE), 0.25) AS twenty_fifth,
-       quantile_cont(CAST(amount AS DOUBLE), 0.5) AS fiftieth,
-       quantile_cont(CAST(amount AS DOUBLE), 0.75) AS seventy_fifth,
-       quantile_cont(CAST(amount AS DOUBLE), 0.9) AS ninetieth
+       round(quantile_cont(CAST(amount AS DOUBLE), 0.25), 4) AS twenty_fifth,
+       round(quantile_cont(CAST(amount AS DOUBLE), 0.5), 4) AS fiftieth,
+       round(quantile_cont(CAST(amount AS DOUBLE), 0.75), 4) AS seventy_fifth,
+       round(quantile_cont(CAST(amount AS DOUBLE), 0.9), 4) AS ninetieth
 FROM history GROUP BY trans_type, quarter
