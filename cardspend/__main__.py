@@ -3,7 +3,7 @@ live ingestion over a folder of tables.
 
     python -m cardspend build   --tables DIR --out DIR [--as-of 2016-06-15]
     python -m cardspend refresh --tables DIR --out DIR --start 2016-06-08 --as-of 2016-06-15
-    python -m cardspend holder-report --tables DIR --out DIR [--as-of ...]
+    python -m cardspend holder-report --tables DIR --summaries DIR [--log DIR] --out DIR [--as-of ...]
     python -m cardspend issuer-report --summaries DIR --out DIR [--category groceries]
     python -m cardspend ingest  --topic SOURCE --out DIR [--kafka] [--trigger "1 second"]
 """
@@ -16,7 +16,7 @@ import datetime as dt
 from cardspend.plans import batch as B
 from cardspend.plans import from_tables
 from cardspend.plans import reports as R
-from cardspend.plans.inputs import Summaries, history_records, load_history, load_log
+from cardspend.plans.inputs import Summaries, history_records, load_log
 from cardspend.session import build_session
 from cardspend.sources.tables import read_table
 from cardspend.streaming import ingest
@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     build = sub.add_parser("build")
     refresh = sub.add_parser("refresh")
     holder = sub.add_parser("holder-report")
+    holder.add_argument("--summaries", required=True, help="summaries stored by build at --as-of")
+    holder.add_argument("--log", default=None, help="live log stored by ingest; default: the tables' messages")
     for p in (build, refresh, holder):
         p.add_argument("--tables", required=True)
         p.add_argument("--out", required=True)
@@ -58,10 +60,10 @@ def main(argv: list[str] | None = None) -> None:
         B.daily_refresh(spark, from_tables.history_since(spark, args.tables), args.out,
                         args.start, args.as_of).show()
     elif args.command == "holder-report":
-        summaries = Summaries.from_history(load_history(spark, args.tables, before=args.as_of))
+        summaries = Summaries.read(spark, args.summaries)
+        log = ingest.read_log(spark, args.log) if args.log else load_log(spark, args.tables)
         requests = read_table(spark, args.tables, "holder_requests")
-        R.holder_report(requests, summaries, load_log(spark, args.tables), args.as_of) \
-            .write.mode("overwrite").parquet(args.out)
+        R.holder_report(requests, summaries, log, args.as_of).write.mode("overwrite").parquet(args.out)
     elif args.command == "issuer-report":
         summaries = Summaries.read(spark, args.summaries)
         R.issuer_report(summaries.monthly_all, summaries.percentiles, args.category) \
