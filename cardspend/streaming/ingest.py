@@ -92,9 +92,15 @@ def start_archive(messages: DataFrame, path: str, checkpoint: str,
             .trigger(**trigger_args(trigger)).start())
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived messages with their event-date folder."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+def read_archive(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """The archived messages with their event-date folder, optionally only
+    event dates in [start, end]; the bound prunes the date folders."""
+    df = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    if start is not None:
+        df = df.where(F.col("date") >= F.lit(start))
+    if end is not None:
+        df = df.where(F.col("date") <= F.lit(end))
+    return df
 
 
 def start_topic_copy(messages: DataFrame, path: str, checkpoint: str,

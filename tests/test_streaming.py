@@ -62,6 +62,10 @@ def test_log_accumulates_and_drops_late_rows(spark, tmp_path):
     run(ingest.start_archive(msgs, f"{out}/archive", f"{out}/ackpt", "available_now"))
     archive = ingest.read_archive(spark, f"{out}/archive")
     assert archive.count() == 6 and archive.where(F.col("date") == DAY).count() == 6
+    one_day = ingest.read_archive(spark, f"{out}/archive", dt.date(2016, 6, 15), dt.date(2016, 6, 15))
+    assert one_day.count() == 6
+    assert "PartitionFilters: [isnotnull(date" in one_day._jdf.queryExecution().executedPlan().toString()
+    assert ingest.read_archive(spark, f"{out}/archive", dt.date(2016, 6, 16)).count() == 0
 
 
 def test_restart_resumes_without_loss_or_doubling(spark, tmp_path):
