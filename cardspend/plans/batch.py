@@ -110,13 +110,13 @@ def build_summaries(spark: SparkSession, history: DataFrame, root: str, cutoff:
 
 def build_from_records(spark: SparkSession, records: DataFrame, root: str, cutoff: dt.date) -> DataFrame:
     """The nightly job from tagged raw records (``enrich.card_txn_records`` /
-    ``line_records``): judge every record once, store the judged rows (raw
+    ``line_records``): check every record once, store the checked rows (raw
     text kept only for rejected ones), write the quarantine from them, then
     build the summaries of the valid rows dated before ``cutoff``."""
     slim = records.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
-    judged = materialize(spark, slim, "judged-records")
-    history = E.enrich(judged, "drop").where(F.col("date") < F.lit(cutoff))
-    return build_summaries(spark, history, root, cutoff, E.quarantine(judged), stored_input=True)
+    checked = materialize(spark, slim, "checked-records")
+    history = E.enrich(checked, "drop").where(F.col("date") < F.lit(cutoff))
+    return build_summaries(spark, history, root, cutoff, E.quarantine(checked), stored_input=True)
 
 
 def affected_periods(start: dt.date, end: dt.date) -> tuple[dt.date, list[str], list[str]]:

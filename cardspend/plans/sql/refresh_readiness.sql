@@ -4,4 +4,4 @@ FROM (SELECT date, last_arrival,
       FROM (SELECT CAST(date AS DATE) AS date,
                    MAX(strptime(regexp_extract(path, '^archive/card-transactions/([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})/', 1),
                                 '%Y/%m/%d/%H')) AS last_arrival
-            FROM judged WHERE source = 'txn_lines' AND is_valid GROUP BY 1))
+            FROM checked WHERE source = 'txn_lines' AND is_valid GROUP BY 1))

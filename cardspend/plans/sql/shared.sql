@@ -37,7 +37,7 @@ records AS (
         UNION ALL
         SELECT 'txn_messages', NULL, NULL, "partition", "offset", "timestamp", o FROM message_obj)
 ),
-judged AS (
+checked AS (
   SELECT *,
     COALESCE(date IS NOT NULL AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
       AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
@@ -53,7 +53,7 @@ typed AS (
          day_of_week, time, name, trans_type,
          CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount,
          strptime(date || ' ' || time, '%Y-%m-%d %H-%M-%S') AS event_ts
-  FROM judged WHERE is_valid
+  FROM checked WHERE is_valid
 ),
 history AS (SELECT * FROM typed WHERE source IN ('card_txn', 'txn_lines')),
 cut AS (SELECT * FROM history WHERE date < DATE '2016-06-15'),
