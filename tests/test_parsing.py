@@ -133,3 +133,24 @@ def test_number_in_string_field_is_null(spark):
     row = parse_lines(lines_df(spark, [line, JSON.replace('"gift"', '{"k": 1}')])).orderBy("line_no").collect()
     assert row[0]["trans_type"] is None and row[0]["name"] == "u2" and row[0]["is_valid"] is False
     assert row[1]["trans_type"] is None and row[1]["name"] == "Ñavi"
+
+
+def test_history_does_not_depend_on_session_zone(spark):
+    from cardspend.operators.quality import archive_lateness
+    rows = [("2016-06-14", 2, "23-59-59", "n", "c", 1.0), ("2016-03-27", 7, "02-30-00", "n", "c", 2.0)]
+    lines = lines_df(spark, [GOOD.replace("08-00-00", "07-30-00")])
+
+    def snapshot():
+        h = E.enrich(E.card_txn_records(spark.createDataFrame(rows, WIRE)), "drop")
+        a = archive_lateness(parse_lines(lines))
+        return (sorted((r["date"], r["month"], r["quarter"], r["e"]) for r in
+                       h.select("date", "month", "quarter", F.unix_seconds("event_ts").alias("e")).collect()),
+                [(r["date"], r["lines"], r["late_lines"], r["s"]) for r in
+                 a.select("*", F.unix_seconds("last_arrival").alias("s")).collect()])
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc[1] == [(dt.date(2016, 6, 14), 1, 1, 1465894800)]
