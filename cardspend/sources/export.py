@@ -35,10 +35,25 @@ class FileTopic:
     path: str
     topic: str = LIVE_TOPIC
 
+    def next_offset(self, spark: SparkSession) -> int:
+        """One past the largest offset already in the folder (0 when empty)."""
+        try:
+            top = self.read(spark).agg(F.max("offset")).first()[0]
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return 0
+            raise
+        return 0 if top is None else top + 1
+
     def write(self, messages: DataFrame) -> None:
+        """Append messages; each task is a partition and offsets keep increasing
+        across publishes, so (partition, offset) identifies a message."""
+        base = self.next_offset(messages.sparkSession)
+        partition = F.spark_partition_id()
+        row_in_partition = F.monotonically_increasing_id() - F.shiftleft(partition.cast("long"), 33)
         out = messages.select(
-            F.lit(self.topic).alias("topic"), F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+            F.lit(self.topic).alias("topic"), partition.alias("partition"),
+            (F.lit(base) + row_in_partition).alias("offset"), F.current_timestamp().alias("timestamp"),
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
         out.write.mode("append").parquet(self.path)
 

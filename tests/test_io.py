@@ -67,3 +67,13 @@ def test_from_timestamps(spark):
     ts = dt.datetime(2016, 6, 19, 8, 5, 9, tzinfo=dt.timezone.utc)
     row = from_timestamps(spark.createDataFrame([(ts,)], "ts timestamp")).first()
     assert (row["date"], row["time"], row["day_of_week"]) == (dt.date(2016, 6, 19), "08-05-09", 7)
+
+
+def test_repeated_publishes_keep_message_keys_unique(spark, tmp_folder):
+    history = history_of(spark, ODD).repartition(3)
+    topic = export.FileTopic(tmp_folder)
+    for _ in range(2):
+        export.publish_transactions(history, dt.date(2016, 6, 2), topic)
+        export.publish_transactions(history, dt.date(2016, 6, 14), topic)
+    msgs = topic.read(spark)
+    assert msgs.count() == 8 == msgs.select("partition", "offset").distinct().count()

@@ -89,3 +89,10 @@ def test_build_from_records_writes_quarantine(spark, tmp_folder):
     q = spark.read.parquet(f"{tmp_folder}/quarantine").collect()
     assert [(r["source"], r["reason"]) for r in q] == [("card_txn", "bad date")]
     assert "2016-02-30" in q[0]["raw"]
+
+
+def test_refresh_refuses_without_a_build(spark, tmp_folder):
+    assert store.read_cutoff(spark, tmp_folder) is None
+    history = history_of(spark, HISTORY_ROWS)
+    with pytest.raises(ValueError, match="stored cutoff is None"):
+        B.daily_refresh(spark, lambda day: history, tmp_folder, dt.date(2016, 6, 8), dt.date(2016, 6, 15))
