@@ -74,3 +74,19 @@ def test_percentile_error_bound(spark, root):
             v = row[col]
             assert sum(x <= v for x in values) >= (p - 0.01) * n
             assert sum(x >= v for x in values) >= (1 - p - 0.01) * n
+
+
+def test_rank_error_on_a_group_much_larger_than_the_accuracy(spark):
+    from cardspend.operators import summaries as A
+    n = 300_000
+    # made-up amounts: a skewed spread of cents in one category and quarter
+    amounts = spark.range(n).select(
+        F.lit("grocery").alias("trans_type"), F.lit("2016-Q2").alias("quarter"),
+        (F.pmod(F.col("id") * 7919, F.lit(100_003)) / 100 + F.when(F.col("id") % 10 == 0, 500).otherwise(0))
+        .cast("decimal(18,2)").alias("amount"))
+    row = A.quarterly_category_percentile(amounts).first()
+    for p, col in ((0.25, "twenty_fifth"), (0.5, "fiftieth"), (0.75, "seventy_fifth"), (0.9, "ninetieth")):
+        v = row[col]
+        counts = amounts.agg(F.sum(F.when(F.col("amount") <= v, 1).otherwise(0)).alias("le"),
+                             F.sum(F.when(F.col("amount") >= v, 1).otherwise(0)).alias("ge")).first()
+        assert counts["le"] >= (p - 0.01) * n and counts["ge"] >= (1 - p - 0.01) * n

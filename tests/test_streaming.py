@@ -134,3 +134,18 @@ def test_topic_copy_and_spend_resume_after_restart(spark, tmp_path):
     assert copied.count() == 5 and copied.select("partition", "offset").distinct().count() == 5
     spend = {r["name"]: r["sum_today"] for r in as_doubles(live_views.read_spend_today(spark, f"{out}/spend")).collect()}
     assert spend == {"u1": 15.0, "u2": 2.0}
+
+
+def test_replayed_batch_overwrites_and_empty_batch_writes_nothing(spark, tmp_path):
+    path = str(tmp_path / "log")
+    schema = ingest.LOG_SCHEMA
+    first = spark.createDataFrame([("u1", dt.date(2016, 6, 15), "12-00-00", 3, 5, "toy")],
+                                  "name string, date date, time string, day_of_week int, transaction int, trans_type string") \
+        .withColumn("transaction", F.col("transaction").cast("decimal(28,2)"))
+    ingest.upsert_log(first, 0, path)
+    ingest.upsert_log(first.withColumn("transaction", F.lit(12).cast("decimal(28,2)")), 0, path)
+    ingest.upsert_log(first.limit(0), 1, path)
+    rows = ingest.read_log(spark, path).collect()
+    assert [(r["name"], float(r["transaction"])) for r in rows] == [("u1", 12.0)]
+    assert not glob.glob(f"{path}/*/batch_id=1")
+    assert [f.name for f in ingest.read_log(spark, path).schema.fields] == [f.name for f in schema.fields]
