@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -8,9 +7,10 @@ from cardspend.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="cardspend-tests-")
+    # stored intermediates go under spark.checkpoint.dir when the environment
+    # names one; otherwise the library picks a fresh local folder
     session = build_session("local[4]", app_name="cardspend-tests", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
