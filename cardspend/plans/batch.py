@@ -10,6 +10,7 @@ summaries by rewriting only the months and quarters those days touch.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +58,28 @@ def summaries_of(history: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _in_parallel(*steps) -> None:
+    """Run independent write jobs concurrently; Spark schedules them side by side."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def _write_derived(spark: SparkSession, history: DataFrame, root: str) -> None:
-    """Write finer summaries first and derive the rollups from what was written."""
-    store.write_summary(A.day_of_week_summary(history), "day_of_week_summary", root)
-    dow = store.read_summary(spark, "day_of_week_summary", root)
-    store.write_summary(A.daily_from_weekday(dow), "daily_summary", root)
-    daily = store.read_summary(spark, "daily_summary", root)
-    store.write_summary(A.monthly_from_daily(daily), "monthly_summary", root)
-    monthly = store.read_summary(spark, "monthly_summary", root)
-    store.write_summary(A.all_users_from_monthly(monthly), "monthly_summary_all_users", root)
-    store.write_summary(A.user_category_summary(history), "user_category_summary", root)
-    user_cat = store.read_summary(spark, "user_category_summary", root)
-    store.write_summary(A.category_all_from_user(user_cat), "category_summary_all_users", root)
-    store.write_summary(A.quarterly_category_percentile(history), "quarterly_category_percentile", root)
+    """Write the summaries in waves: those read from history first (in
+    parallel), then each rollup from the summary it rolls up."""
+    def read(table):
+        return store.read_summary(spark, table, root)
+    _in_parallel(
+        lambda: store.write_summary(A.day_of_week_summary(history), "day_of_week_summary", root),
+        lambda: store.write_summary(A.user_category_summary(history), "user_category_summary", root),
+        lambda: store.write_summary(A.quarterly_category_percentile(history), "quarterly_category_percentile", root))
+    _in_parallel(
+        lambda: store.write_summary(A.daily_from_weekday(read("day_of_week_summary")), "daily_summary", root),
+        lambda: store.write_summary(A.category_all_from_user(read("user_category_summary")),
+                                    "category_summary_all_users", root))
+    store.write_summary(A.monthly_from_daily(read("daily_summary")), "monthly_summary", root)
+    store.write_summary(A.all_users_from_monthly(read("monthly_summary")), "monthly_summary_all_users", root)
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -155,12 +165,9 @@ def daily_refresh(spark: SparkSession, history_since, root: str, start: dt.date,
     hist = history_since(quarter_start).where(
         (F.col("date") >= F.lit(quarter_start)) & (F.col("date") < F.lit(cutoff)))
     hist = materialize(spark, hist, "refresh-history")
-    in_months = hist.where(F.col("month").isin(months))
-    fresh = summaries_of(in_months)
-    for table in SUMMARY_TABLES:
-        if table != "quarterly_category_percentile":
-            store.write_summary(fresh[table], table, root)
-    pct = A.quarterly_category_percentile(hist.where(F.col("quarter").isin(quarters)))
-    store.write_summary(pct, "quarterly_category_percentile", root)
+    fresh = summaries_of(hist.where(F.col("month").isin(months)))
+    fresh["quarterly_category_percentile"] = A.quarterly_category_percentile(
+        hist.where(F.col("quarter").isin(quarters)))
+    _in_parallel(*[lambda t=table: store.write_summary(fresh[t], t, root) for table in SUMMARY_TABLES])
     store.write_cutoff(spark, root, cutoff)
     return manifest(spark, root)
