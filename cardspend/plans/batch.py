@@ -36,6 +36,13 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize`` several independent DataFrames as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(materialize, spark, df, name) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def write_all(summaries: dict[str, DataFrame], root: str) -> None:
     for table in SUMMARY_TABLES:
         store.write_summary(summaries[table], table, root)

@@ -274,9 +274,9 @@ def _report_inputs(spark, root, as_of):
     """History before ``as_of`` and the day's log, each parsed once and stored
     under the checkpoint folder; the page's summaries are aggregated from the
     stored history, so no part of the page parses the raw input again."""
-    history = B.materialize(spark, load_history(spark, root, before=as_of), "report-history")
-    log = B.materialize(spark, load_log(spark, root), "report-log")
-    return Summaries.from_history(history), log
+    stored = B.materialize_all(spark, {"report-history": load_history(spark, root, before=as_of),
+                                       "report-log": load_log(spark, root)})
+    return Summaries.from_history(stored["report-history"]), stored["report-log"]
 
 
 def holder_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -342,11 +342,12 @@ def summary_reconciliation(spark: SparkSession, root: str, as_of: dt.date = AS_O
     """Check the stored summaries, the live log and the reports against the
     validated input: history is parsed once and stored, the summaries are
     built from it, and every checked sum reads a stored table."""
-    history = B.materialize(spark, load_history(spark, root, before=as_of), "reconcile-history")
+    stored = B.materialize_all(spark, {"reconcile-history": load_history(spark, root, before=as_of),
+                                       "reconcile-log": load_log(spark, root)})
+    history, log = stored["reconcile-history"], stored["reconcile-log"]
     folder = scratch_folder(spark, "reconcile-summaries")
     B.build_summaries(spark, history, folder, as_of, stored_input=True)
     s = Summaries.read(spark, folder)
-    log = B.materialize(spark, load_log(spark, root), "reconcile-log")
     today = L.spend_today(log, as_of, L.known_holders(s.monthly, log, as_of))
     mtd = L.month_to_date(s.monthly, today, as_of)
     cat = C.category_month_to_date(s.user_category, log, as_of)
