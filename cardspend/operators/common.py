@@ -24,8 +24,6 @@ def month_of(day: dt.date) -> str:
     return f"{day:%Y-%m}"
 
 
-def quarter_of(day: dt.date) -> str:
-    return f"{day.year}-Q{(day.month - 1) // 3 + 1}"
 
 
 def add_months(day: dt.date, months: int) -> dt.date:
@@ -34,8 +32,6 @@ def add_months(day: dt.date, months: int) -> dt.date:
     return dt.date(index // 12, index % 12 + 1, 1)
 
 
-def to_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
 def zero_if_null(col):

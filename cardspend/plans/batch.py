@@ -43,9 +43,6 @@ def materialize_all(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[s
         return {name: future.result() for name, future in futures.items()}
 
 
-def write_all(summaries: dict[str, DataFrame], root: str) -> None:
-    for table in SUMMARY_TABLES:
-        store.write_summary(summaries[table], table, root)
 
 
 def summaries_of(history: DataFrame) -> dict[str, DataFrame]:

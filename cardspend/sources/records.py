@@ -22,18 +22,6 @@ LINE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "true"}
 MESSAGE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
-def parse_record(text: Column | str, single_quotes: bool = True) -> Column:
-    """Struct of the six wire fields parsed from one record's text.
-
-    The text is parsed as the only element of a one-element array, so that
-    trailing content, a second object, a bare value or a blank line is
-    rejected instead of silently accepted.
-    """
-    t = F.col(text) if isinstance(text, str) else text
-    options = LINE_OPTIONS if single_quotes else MESSAGE_OPTIONS
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(WIRE), options)
-    one = F.when(F.size(wrapped) == 1, wrapped.getItem(0))
-    return F.struct(*[one.getField(f).alias(f) for f in WIRE_FIELDS])
 
 
 # String fields of the wire record, and the raw-text test that the value of
@@ -48,7 +36,10 @@ def _quoted_value(text: Column, key: str) -> Column:
 def parse_records(df: DataFrame, text: str, keep: list, single_quotes: bool = True) -> DataFrame:
     """``keep`` columns of ``df`` plus the six wire fields parsed from ``text``.
 
-    The text is parsed once into a hidden array column, which a generator
+    The text is parsed as the only element of a one-element array, so that
+    trailing content, a second object, a bare value or a blank line is
+    rejected instead of silently accepted. It is parsed once, into a hidden
+    array column, which a generator
     (``inline_outer``) turns into the six fields: one row for a complete
     record, one row of nulls otherwise. Filters on the fields cannot move
     below a generator, so the JSON parse is never repeated per field. A
@@ -63,7 +54,3 @@ def parse_records(df: DataFrame, text: str, keep: list, single_quotes: bool = Tr
                if f in STRING_FIELDS else F.col(f) for f in WIRE_FIELDS]
     return fields.select(*kept, *checked)
 
-
-def record_columns(struct_col: str) -> list[Column]:
-    """The six wire fields of a parsed struct column, as top-level columns."""
-    return [F.col(f"{struct_col}.{f}").alias(f) for f in WIRE_FIELDS]
