@@ -63,11 +63,10 @@ def main(argv: list[str] | None = None) -> None:
         summaries = Summaries.read(spark, args.summaries)
         log = ingest.read_log(spark, args.log) if args.log else load_log(spark, args.tables)
         requests = read_table(spark, args.tables, "holder_requests")
-        R.holder_report(requests, summaries, log, args.as_of).write.mode("overwrite").parquet(args.out)
+        R.holder_report(requests, summaries, log, args.as_of).write.parquet(args.out)
     elif args.command == "issuer-report":
         summaries = Summaries.read(spark, args.summaries)
-        R.issuer_report(summaries.monthly_all, summaries.percentiles, args.category) \
-            .write.mode("overwrite").json(args.out)
+        R.issuer_report(summaries.monthly_all, summaries.percentiles, args.category).write.json(args.out)
     elif args.command == "ingest":
         msgs = read_topic_stream(spark, args.topic, args.topics, fmt="kafka" if args.kafka else "files")
         queries = [

@@ -116,7 +116,10 @@ def build_summaries(spark: SparkSession, history: DataFrame, root: str, cutoff:
     if not stored_input:
         cut = materialize(spark, cut, "history")
     if quarantine is not None:
-        quarantine.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine")
+        # one partition per cutoff; a rerun at the same cutoff replaces its own rows
+        (quarantine.withColumn("cutoff", F.lit(cutoff)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("cutoff")
+         .parquet(f"{root.rstrip('/')}/quarantine"))
     _write_derived(spark, cut, root)
     store.write_cutoff(spark, root, cutoff)
     return manifest(spark, root)

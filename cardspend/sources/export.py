@@ -25,8 +25,9 @@ def wire_json(history: DataFrame) -> Column:
 
 
 def export_transactions(history: DataFrame, path: str) -> None:
-    """Write one wire record per history row as line-delimited JSON text files."""
-    history.select(wire_json(history).alias("value")).write.mode("overwrite").text(path)
+    """Write one wire record per history row as line-delimited JSON text files
+    into a new folder (an existing folder is an error, never replaced)."""
+    history.select(wire_json(history).alias("value")).write.text(path)
 
 
 @dataclass

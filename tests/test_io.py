@@ -28,8 +28,8 @@ def wire_rows(history):
 
 def test_export_round_trip(spark, tmp_folder):
     history = history_of(spark, ODD)
-    export.export_transactions(history, tmp_folder)
-    back = read_transactions(spark, tmp_folder)
+    export.export_transactions(history, f"{tmp_folder}/export")
+    back = read_transactions(spark, f"{tmp_folder}/export")
     assert back.where(~F.col("is_valid")).count() == 0
     assert sorted(tuple(r) for r in back.select(*WIRE_FIELDS).collect()) == wire_rows(history)
 
