@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
         B.daily_refresh(spark, from_tables.history_since(spark, args.tables), args.out,
                         args.start, args.as_of).show()
     elif args.command == "holder-report":
-        summaries = Summaries.read(spark, args.summaries)
+        summaries = Summaries.read(spark, args.summaries, args.as_of)
         log = ingest.read_log(spark, args.log) if args.log else load_log(spark, args.tables)
         requests = read_table(spark, args.tables, "holder_requests")
         R.holder_report(requests, summaries, log, args.as_of).write.parquet(args.out)

@@ -38,10 +38,19 @@ class Summaries:
                    percentiles=A.quarterly_category_percentile(h))
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "Summaries":
-        """Summaries stored by ``build_summaries`` under ``root``."""
+    def read(cls, spark: SparkSession, root: str, as_of: dt.date | None = None) -> "Summaries":
+        """Summaries stored by ``build_summaries`` under ``root``.
+
+        With ``as_of``, the daily, weekday and category summaries are limited
+        to the months a holder page for that day reads (the series' look-back
+        and the current month), so the read prunes all other month folders.
+        The monthly summary stays whole: its names are the known holders, and
+        the monthly series' own month filter prunes it.
+        """
+        needed = {} if as_of is None else page_months(as_of)
+
         def r(table):
-            return store.read_summary(spark, table, root)
+            return store.read_summary(spark, table, root, periods=needed.get(table))
         return cls(daily=r("daily_summary"), day_of_week=r("day_of_week_summary"),
                    monthly=r("monthly_summary"), monthly_all=r("monthly_summary_all_users"),
                    user_category=r("user_category_summary"),
@@ -49,6 +58,23 @@ class Summaries:
                    percentiles=r("quarterly_category_percentile"))
 
 
+def page_months(as_of: dt.date) -> dict[str, list[str]]:
+    """Months of each per-holder summary that a holder page for ``as_of`` reads."""
+    def months_between(first: dt.date, last: dt.date) -> list[str]:
+        out, day = [], dt.date(first.year, first.month, 1)
+        while day <= last:
+            out.append(f"{day:%Y-%m}")
+            day = dt.date(day.year + day.month // 12, day.month % 12 + 1, 1)
+        return out
+    current = [f"{as_of:%Y-%m}"]
+    return {
+        "daily_summary": months_between(as_of - dt.timedelta(days=7), as_of),
+        "day_of_week_summary": months_between(as_of - dt.timedelta(days=35), as_of),
+        "user_category_summary": current,
+        "category_summary_all_users": current,
+    }
+
+
 def history_records(spark: SparkSession, root: str, before: dt.date | None = None) -> DataFrame:
     """Tagged records of the history table and the archived lines of a table folder.
 

@@ -104,13 +104,20 @@ def write_summary(df: DataFrame, table: str, root: str) -> None:
        .partitionBy(period).parquet(summary_path(root, table)))
 
 
-def read_summary(spark: SparkSession, table: str, root: str, ordered: bool = False) -> DataFrame:
+def read_summary(spark: SparkSession, table: str, root: str, ordered: bool = False,
+                 periods: list[str] | None = None) -> DataFrame:
     """A stored summary with its declared schema, columns in handed-out order.
 
-    ``ordered=True`` sorts rows in the table's read order (keys ascending,
-    newest period first); leave it off for reads that feed further jobs.
+    ``periods`` limits the read to those months (quarters for percentiles);
+    the filter is on the folder column, so other periods are never listed or
+    read. ``ordered=True`` sorts rows in the table's read order (keys
+    ascending, newest period first); leave it off for reads that feed
+    further jobs.
     """
-    df = spark.read.schema(STORED[table]).parquet(summary_path(root, table)).select(*COLUMNS[table])
+    df = spark.read.schema(STORED[table]).parquet(summary_path(root, table))
+    if periods is not None:
+        df = df.where(F.col(SUMMARY_LAYOUT[table][1]).isin(periods))
+    df = df.select(*COLUMNS[table])
     return df.orderBy(*_order_columns(table)) if ordered else df
 
 

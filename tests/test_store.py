@@ -96,3 +96,22 @@ def test_refresh_refuses_without_a_build(spark, tmp_folder):
     history = history_of(spark, HISTORY_ROWS)
     with pytest.raises(ValueError, match="stored cutoff is None"):
         B.daily_refresh(spark, lambda day: history, tmp_folder, dt.date(2016, 6, 8), dt.date(2016, 6, 15))
+
+
+def test_page_reads_prune_month_folders(spark, tmp_folder):
+    from cardspend.plans import reports as R
+    from cardspend.plans.inputs import page_months
+    from tests.ledger import LIVE_ROWS, log_of
+    assert page_months(dt.date(2016, 6, 15))["daily_summary"] == ["2016-06"]
+    assert page_months(dt.date(2016, 6, 3))["day_of_week_summary"] == ["2016-04", "2016-05", "2016-06"]
+    # made-up holder whose only purchase is long before the report day
+    history = history_of(spark, HISTORY_ROWS + [("2015-01-05", 1, "09-00-00", "u5", "toy", 3.0)])
+    as_of = dt.date(2016, 6, 15)
+    B.build_summaries(spark, history, tmp_folder, as_of)
+    pruned = Summaries.read(spark, tmp_folder, as_of)
+    plan = pruned.daily._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "2016-06" in plan
+    log = log_of(spark, LIVE_ROWS)
+    full = sorted(R.holder_report_all(Summaries.read(spark, tmp_folder), log, as_of).collect())
+    assert sorted(R.holder_report_all(pruned, log, as_of).collect()) == full
+    assert "u5" in {r["name"] for r in full}
