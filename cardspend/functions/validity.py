@@ -23,7 +23,7 @@ def parsed_date(date: Column) -> Column:
     return F.when(date.rlike(DATE_PATTERN), F.try_to_date(date, "yyyy-MM-dd"))
 
 
-def _checks(c: dict[str, Column]) -> list[tuple[Column, str]]:
+def _rules(c: dict[str, Column]) -> list[tuple[Column, str]]:
     return [
         (c["date"].isNull(), "missing date"),
         (parsed_date(c["date"]).isNull(), "bad date"),
@@ -46,7 +46,7 @@ def _fields(prefix: str | None) -> dict[str, Column]:
 def invalid_reason(prefix: str | None = None) -> Column:
     """First failed check as short text, or null for a valid record."""
     expr = None
-    for failed, reason in _checks(_fields(prefix)):
+    for failed, reason in _rules(_fields(prefix)):
         expr = (F.when(failed, F.lit(reason)) if expr is None
                 else expr.when(failed, F.lit(reason)))
     return expr
