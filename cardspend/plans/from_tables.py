@@ -135,9 +135,11 @@ def category_quarter_slice(spark: SparkSession, root: str, quarter: str = "2016-
 
 
 def summary_lookup(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 7) -> DataFrame:
-    daily = A.daily_summary(_history_before(spark, root, as_of))
+    start = as_of - dt.timedelta(days=days)
+    # the daily rows of the window only need the history of the window
+    daily = A.daily_summary(load_history(spark, root, before=as_of, since=start))
     names = read_table(spark, root, "holder_requests").select(F.col("name_entered").alias("name"))
-    return as_doubles(store.lookup_summary(daily, names, as_of - dt.timedelta(days=days), as_of))
+    return as_doubles(store.lookup_summary(daily, names, start, as_of))
 
 
 # -- live spend -------------------------------------------------------------------

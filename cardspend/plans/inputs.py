@@ -75,26 +75,33 @@ def page_months(as_of: dt.date) -> dict[str, list[str]]:
     }
 
 
-def history_records(spark: SparkSession, root: str, before: dt.date | None = None) -> DataFrame:
+def history_records(spark: SparkSession, root: str, before: dt.date | None = None,
+                    since: dt.date | None = None) -> DataFrame:
     """Tagged records of the history table and the archived lines of a table folder.
 
-    With ``before``, history-table rows are also bounded by their date text:
-    a valid ``yyyy-MM-dd`` text sorts like its date, so the bound can be
-    pushed into the Parquet scan and skip row groups, and it removes only
-    rows that the date cut would remove anyway.
+    With ``before`` / ``since``, history-table rows are also bounded by their
+    date text: a valid ``yyyy-MM-dd`` text sorts like its date, so the bound
+    can be pushed into the Parquet scan and skip row groups, and it removes
+    only rows that the date cut would remove anyway.
     """
     card = H.read_card_txn(spark, root)
     if before is not None:
         card = card.where(F.col("date") < before.isoformat())
+    if since is not None:
+        card = card.where(F.col("date") >= since.isoformat())
     return E.card_txn_records(card).unionByName(E.line_records(H.read_lines(spark, root)))
 
 
 def load_history(spark: SparkSession, root: str, on_invalid: str = "drop",
-                 before: dt.date | None = None) -> DataFrame:
+                 before: dt.date | None = None, since: dt.date | None = None) -> DataFrame:
     """Enriched history (card_txn plus archived lines) of a table folder,
-    optionally only rows dated before ``before``."""
-    history = E.enrich(history_records(spark, root, before), on_invalid)
-    return history if before is None else history.where(F.col("date") < F.lit(before))
+    optionally only rows dated in [since, before)."""
+    history = E.enrich(history_records(spark, root, before, since), on_invalid)
+    if before is not None:
+        history = history.where(F.col("date") < F.lit(before))
+    if since is not None:
+        history = history.where(F.col("date") >= F.lit(since))
+    return history
 
 
 def live_messages(spark: SparkSession, root: str) -> DataFrame:
