@@ -129,9 +129,23 @@ def quarterly_category_percentile_exact(spark: SparkSession, root: str) -> DataF
     return A.quarterly_category_percentile(load_history(spark, root), exact=True)
 
 
+def _quarter_range(quarter: str) -> tuple[dt.date | None, dt.date | None]:
+    """First day of a ``yyyy-Qn`` quarter and of the next one (None, None if malformed)."""
+    try:
+        year, q = int(quarter[:4]), int(quarter[6:])
+    except ValueError:
+        return None, None
+    if quarter[4:6] != "-Q" or not 1 <= q <= 4:
+        return None, None
+    start = dt.date(year, 3 * q - 2, 1)
+    return start, (dt.date(year + 1, 1, 1) if q == 4 else dt.date(year, 3 * q + 1, 1))
+
+
 def category_quarter_slice(spark: SparkSession, root: str, quarter: str = "2016-Q2",
                            category: str = CATEGORY) -> DataFrame:
-    return as_doubles(A.category_quarter_slice(load_history(spark, root), quarter, category))
+    start, end = _quarter_range(quarter)
+    history = load_history(spark, root, before=end, since=start)
+    return as_doubles(A.category_quarter_slice(history, quarter, category))
 
 
 def summary_lookup(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 7) -> DataFrame:
