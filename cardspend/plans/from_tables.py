@@ -213,8 +213,14 @@ def weekday_series(spark: SparkSession, root: str, as_of: dt.date = AS_OF, weeks
 
 # -- categories ------------------------------------------------------------------------
 
+def _month_history(spark, root, as_of):
+    """History of ``as_of``'s month before ``as_of``: all that the category
+    breakdown of that month reads."""
+    return load_history(spark, root, before=as_of, since=as_of.replace(day=1))
+
+
 def _user_category_and_log(spark, root, as_of):
-    return A.user_category_summary(_history_before(spark, root, as_of)), load_log(spark, root)
+    return A.user_category_summary(_month_history(spark, root, as_of)), load_log(spark, root)
 
 
 def updated_categories(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -250,7 +256,7 @@ def category_average_per_buyer(spark: SparkSession, root: str, as_of: dt.date =
 
 
 def top_categories_vs_peers(spark: SparkSession, root: str, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
-    user_cat = A.user_category_summary(_history_before(spark, root, as_of))
+    user_cat = A.user_category_summary(_month_history(spark, root, as_of))
     mtd = C.category_month_to_date(user_cat, load_log(spark, root), as_of)
     top = C.top_categories(C.rank_categories(mtd), k)
     avg = C.category_average_per_buyer(A.category_all_from_user(user_cat))
