@@ -154,3 +154,11 @@ def test_history_does_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc[1] == [(dt.date(2016, 6, 14), 1, 1, 1465894800)]
+
+
+def test_budget_bands_with_a_per_holder_budget(spark):
+    from cardspend.functions import budget_band
+    df = spark.createDataFrame([(999.99, 2000.0), (1000.0, 2000.0), (1700.0, 2000.0), (2000.0, 2000.0),
+                                (-5.0, 2000.0), (150.0, 300.0), (299.0, 300.0)], "spend double, budget double")
+    bands = [r[0] for r in df.select(budget_band("spend", F.col("budget"))).collect()]
+    assert bands == ["well_under", "on_track", "near_limit", "over_budget", "well_under", "on_track", "near_limit"]
