@@ -24,3 +24,10 @@ def test_every_row_accounted_once(spark, data_root):
         assert q.where(F.col("reason").isNull()).count() == 0
         refs = q.where(F.col("source") != "card_txn")
         assert refs.count() == refs.select("source", "ref").distinct().count()
+
+
+def test_history_fails_on_invalid_rows_by_default(spark, data_root):
+    import pytest
+    from cardspend.plans.inputs import load_history
+    with pytest.raises(Exception, match="invalid transaction record"):
+        load_history(spark, f"{data_root}/sf0.01", on_invalid="fail").count()
