@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardspend.plans import from_tables
+from cardspend.plans.inputs import load_history
 from cardspend.sources.tables import read_table
 
 
@@ -27,7 +29,5 @@ def test_every_row_accounted_once(spark, data_root):
 
 
 def test_history_fails_on_invalid_rows_by_default(spark, data_root):
-    import pytest
-    from cardspend.plans.inputs import load_history
     with pytest.raises(Exception, match="invalid transaction record"):
         load_history(spark, f"{data_root}/sf0.01", on_invalid="fail").count()
