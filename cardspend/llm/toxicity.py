@@ -28,9 +28,11 @@ BUCKETS = 1 << 18
 BLOCK_BYTES = 16 << 20
 # The classifier is fitted on at most this many texts of each kind, drawn by hash.
 MAX_EXAMPLES = 4000
-EPOCHS = 60
-STEP = 0.05
-PULL = 1e-3
+# Words weigh in if their share of toxic texts is this many standard errors from that of others.
+MIN_DEVIATIONS = 5
+EPOCHS = 300
+STEP = 3.0
+DECAY = 1e-4
 
 
 def _word_bucket(chunk: str) -> int:
@@ -59,31 +61,42 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def telling(toxic: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """Which buckets are in toxic texts and in others with clearly different frequency."""
+    a = np.bincount(np.concatenate(toxic), minlength=BUCKETS) / len(toxic)
+    b = np.bincount(np.concatenate(others), minlength=BUCKETS) / len(others)
+    both = (a * len(toxic) + b * len(others)) / (len(toxic) + len(others))
+    return np.abs(a - b) >= MIN_DEVIATIONS * np.sqrt(both * (1 - both) * (1 / len(toxic) + 1 / len(others)) + 1e-9)
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
-    """Weights by bucket, the intercept in bucket 0, minimising the non-negative risk."""
-    rows = [*toxic, *unlabelled]
+    """Weights by bucket, the intercept in bucket 0, by descent on the non-negative risk."""
+    told = telling(toxic, unlabelled)
+    rows = [row[told[row]] for row in (*toxic, *unlabelled)]
     offsets = words.starts(np.array([len(r) for r in rows]))
-    seen, buckets = np.unique(np.concatenate(rows).astype(np.int64), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), np.diff(offsets))
+    buckets, row = np.concatenate(rows).astype(np.int64), np.repeat(np.arange(len(rows)), np.diff(offsets))
     positive = np.arange(len(rows)) < len(toxic)
-    weights, intercept = np.zeros(len(seen)), -1.0
-    first, second, moments = np.zeros(len(seen) + 1), np.zeros(len(seen) + 1), (0.9, 0.999)
-    for epoch in range(1, EPOCHS + 1):
-        p = sigmoid(_sums(offsets, weights[buckets]) + intercept)
-        slope = p * (1 - p)  # of the sigmoid loss, downwards for positives and upwards for negatives
-        negative_risk = p[~positive].mean() - prior * p[positive].mean()
-        as_negative = np.where(positive, -prior * slope / positive.sum(), slope / (~positive).sum())
-        as_positive = np.where(positive, -prior * slope / positive.sum(), 0)
+    model, speed = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for _ in range(EPOCHS):
+        margin = _sums(offsets, model[buckets]) + model[0]
+        p, as_negative_loss = sigmoid(margin), np.logaddexp(0, margin)
+        negative_risk = as_negative_loss[~positive].mean() - prior * as_negative_loss[positive].mean()
+        # slopes of the logistic losses of counting a text as toxic, and as not
+        as_positive = np.where(positive, -prior * (1 - p) / positive.sum(), 0)
+        as_negative = np.where(positive, -prior * p / positive.sum(), p / (~positive).sum())
         pull = as_positive + as_negative if negative_risk >= 0 else -as_negative
-        gradient = np.append(np.bincount(buckets, weights=pull[row], minlength=len(seen)), pull.sum())
-        gradient[:-1] += PULL * weights / len(seen)
-        first = moments[0] * first + (1 - moments[0]) * gradient
-        second = moments[1] * second + (1 - moments[1]) * gradient ** 2
-        change = STEP * (first / (1 - moments[0] ** epoch)) / (np.sqrt(second / (1 - moments[1] ** epoch)) + 1e-6)
-        weights, intercept = weights - change[:-1], intercept - change[-1]
-    model = np.zeros(BUCKETS, dtype=np.float64)
-    model[seen] = weights
-    model[0] = intercept
+        slope = np.bincount(buckets, weights=pull[row], minlength=BUCKETS) + DECAY * model
+        slope[0] = pull.sum() / 10
+        speed = 0.9 * speed - STEP * slope
+        model += speed
+    # the intercept then goes where the same risk, counted in wrong texts, is least
+    margin = _sums(offsets, model[buckets])
+    inside, outside = np.sort(margin[positive]), np.sort(margin[~positive])
+    cuts = np.unique(margin)
+    caught = 1 - np.searchsorted(inside, cuts) / len(inside)
+    flagged = 1 - np.searchsorted(outside, cuts) / len(outside)
+    best = int((prior * (1 - caught) + np.maximum(0, flagged - prior * caught)).argmin())
+    model[0] = -(cuts[best] + cuts[max(0, best - 1)]) / 2
     return model
 
 
@@ -97,9 +110,11 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(examples: DataFrame) -> np.ndarray:
     """Fit on rows (text, toxic): 1 is confirmed toxic, all others count as unlabelled.
 
-    The share of toxic texts among the unlabelled is taken from the labelled rows.
+    The share of toxic texts among the latter is taken from the labelled rows.
     """
-    prior = examples.where("toxic is not null").agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    n = {row["toxic"]: row["count"] for row in examples.groupBy(F.col("toxic").cast("int").alias("toxic")).count().collect()}
+    unlabelled, harmless, confirmed_rows = n.get(None, 0), n.get(0, 0), n.get(1, 0)
+    prior = confirmed_rows / max(1, harmless + confirmed_rows) * unlabelled / max(1, unlabelled + harmless)
     draw = F.xxhash64("text")
     confirmed, others = F.col("toxic") == 1, ~F.coalesce(F.col("toxic") == 1, F.lit(False))
     kinds = [examples.where(kind).select("text", F.col("toxic").cast("int").alias("toxic")).orderBy(draw).limit(MAX_EXAMPLES)
