@@ -125,7 +125,8 @@ def train(examples: DataFrame) -> np.ndarray:
         model = np.zeros(BUCKETS)
         model[0] = 1.0 if is_toxic.any() else -1.0
         return model
-    return fit(list(found["buckets"][is_toxic]), list(found["buckets"][~is_toxic]), prior)
+    buckets = found["buckets"].map(lambda row: np.asarray(row, dtype=np.int64))
+    return fit(list(buckets[is_toxic]), list(buckets[~is_toxic]), prior)
 
 
 def score(documents: DataFrame, model: np.ndarray, text: str = "text") -> DataFrame:
