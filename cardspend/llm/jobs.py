@@ -109,7 +109,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a classifier that never saw a fifth of the labels."""
     documents = table(spark, folder, "documents").select("doc_id", "text") \
         .withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)))
-    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(documents.where(~F.col("held_out")).join(labels, "doc_id", "left"))
+    model = toxicity.train(documents.where(~F.col("held_out")), table(spark, folder, "labels"))
     return toxicity.score(documents, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

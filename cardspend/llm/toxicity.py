@@ -107,19 +107,22 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([table.column("toxic").combine_chunks(), lists], ["toxic", "buckets"])
 
 
-def train(examples: DataFrame) -> np.ndarray:
-    """Fit on rows (text, toxic): 1 is confirmed toxic, all others count as unlabelled.
+def train(documents: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Fit on (doc_id, text): label 1 in (doc_id, toxic) is confirmed toxic, all other texts count as unlabelled.
 
     The share of toxic texts among the latter is taken from the labelled rows.
     """
-    n = {row["toxic"]: row["count"] for row in examples.groupBy(F.col("toxic").cast("int").alias("toxic")).count().collect()}
+    labelled = documents.select("doc_id").join(
+        labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "doc_id", "left")
+    n = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     unlabelled, harmless, confirmed_rows = n.get(None, 0), n.get(0, 0), n.get(1, 0)
     prior = confirmed_rows / max(1, harmless + confirmed_rows) * unlabelled / max(1, unlabelled + harmless)
-    draw = F.xxhash64("text")
     confirmed, others = F.col("toxic") == 1, ~F.coalesce(F.col("toxic") == 1, F.lit(False))
-    kinds = [examples.where(kind).select("text", F.col("toxic").cast("int").alias("toxic")).orderBy(draw).limit(MAX_EXAMPLES)
+    kinds = [labelled.where(kind).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
              for kind in (confirmed, others)]
-    found: pd.DataFrame = kinds[0].unionAll(kinds[1]).mapInArrow(_hashed, "toxic int, buckets array<int>").toPandas()
+    drawn = F.broadcast(kinds[0].unionAll(kinds[1]))  # at most twice MAX_EXAMPLES rows
+    found: pd.DataFrame = documents.join(drawn, "doc_id").select("text", "toxic") \
+        .mapInArrow(_hashed, "toxic int, buckets array<int>").toPandas()
     is_toxic = found["toxic"] == 1
     if not is_toxic.any() or is_toxic.all():
         model = np.zeros(BUCKETS)
