@@ -20,7 +20,7 @@ links lead to) and its number of links, copies included.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +41,8 @@ SKETCH = 128
 BLOCK_BYTES = 16 << 20
 SMALL = 12
 # Sketched similarities have a standard error of 0.05 at the threshold and 0.09 at 0.
-GROUPED = 0.45
-LEAVES = 0.85
+GROUPED = 0.4
+LEAVES = 0.7
 # Rows and bytes of one side of an exact comparison.
 SIDE_ROWS = 1200
 SIDE_BYTES = 16 << 20
@@ -130,17 +130,18 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
     rows = nodes.select(F.struct("node", "low", "high").alias("x"), F.explode("paths").alias("path"))
     links = []
     for level in range(LEVELS):
-        last = level == LEVELS - 1
         rows = rows.withColumn("key", F.get("path", F.lit(level)))
         stats = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("x").alias("pivot")).where("n > 1")
         rows = stored(rows.join(stats, "key").withColumn("alike", _alike("x", "pivot")), "paths")
         near_pivot = rows.where((F.col("alike") >= GROUPED) & (F.col("x.node") != F.col("pivot.node")))
-        links.append(near_pivot.select(F.col("x.node").alias("a"), F.col("pivot.node").alias("b")))
+        links.append(near_pivot.select(F.col("x.node").alias("a"), F.col("pivot.node").alias("b")).distinct())
         rest = rows.where(F.col("alike") < LEAVES)
-        small = (rest if last else rest.where(F.col("n") <= SMALL)).select("key", "x").distinct()
+        small = rest.where(F.col("n") <= SMALL).select("key", "x").distinct()
         pairs = small.join(small.select("key", F.col("x").alias("y")), "key").where("x.node < y.node")
         links.append(pairs.where(_alike("x", "y") >= GROUPED).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-        rows = rest.where(F.col("n") > SMALL).select("x", "path")
+        rows = rest.where(F.col("n") > SMALL).select("key", "x", "path")
+    crowded = rows.select(F.col("key").alias("grp"), "x.*").distinct()
+    links.append(in_cells(crowded, F.ceil(F.count("*") / SIDE_ROWS), _sketched).select("a", "b"))
     found = links[0]
     for more in links[1:]:
         found = found.unionAll(more)
@@ -178,56 +179,65 @@ def roots(linked: np.ndarray) -> np.ndarray:
         root = least
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact links within runs of rows with equal (grp, i, j): between sides i and j, or within one."""
-    def judged(rows: list[dict]) -> Iterator[tuple[bytes, bytes, int]]:
-        sets = [np.frombuffer(r["shingles"], dtype=np.uint32) for r in rows]
-        size = np.array([len(s) for s in sets])
-        shared = _shared(sets)
-        linked = shared >= THRESHOLD * (size[:, None] + size[None, :] - shared) - 1e-6
-        side = np.array([r["side"] for r in rows])
-        if rows[0]["i"] != rows[0]["j"]:
-            linked &= side[:, None] != side[None, :]
-        np.fill_diagonal(linked, False)
-        counts = linked @ np.array([r["copies"] for r in rows])
-        for row, root, n in zip(rows, roots(linked), counts):
-            if n:
-                yield row["node"], rows[root]["node"], int(n)
-
-    def out(found: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.binary()),
-                                           pa.array(columns[2], pa.int64())], ["a", "b", "n_links"])
-
-    held, key, found = [], None, []
-    for batch in batches:
-        for row in batch.to_pylist():
-            now = (row["grp"], row["i"], row["j"])
-            if now != key and held:
-                found.extend(judged(held))
-                held = []
-                if len(found) > 10000:
-                    yield out(found)
-                    found = []
-            key = now
-            held.append(row)
-    if held:
-        found.extend(judged(held))
-    yield out(found)
-
-
-def exact_links(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b, n_links) from comparing all pairs of nodes in each group (node, component)."""
-    members = nodes.join(groups, "node").withColumnRenamed("component", "grp")
-    sizes = members.groupBy("grp").agg(F.greatest(
-        F.ceil(F.count("*") / SIDE_ROWS), F.ceil(F.sum(F.length("shingles")) / SIDE_BYTES)).cast("int").alias("sides"))
-    side = F.pmod(F.xxhash64("node"), F.col("sides")).cast("int")
-    cells = members.join(sizes, "grp").withColumn("side", side) \
+def _spanning(rows: list[dict], linked: np.ndarray) -> Iterator[tuple[bytes, bytes, int]]:
+    """For each linked row: its node, the smallest one that links lead to, and its number of links."""
+    side = np.array([r["side"] for r in rows])
+    if rows[0]["i"] != rows[0]["j"]:
+        linked = linked & (side[:, None] != side[None, :])
+    np.fill_diagonal(linked, False)
+    counts = linked @ np.array([r.get("copies", 1) for r in rows])
+    for row, root, n in zip(rows, roots(linked), counts):
+        if n:
+            yield row["node"], rows[root]["node"], int(n)
+
+
+def _sketched(rows: list[dict]) -> Iterator[tuple[bytes, bytes, int]]:
+    """Links between rows whose sketches are alike."""
+    differing = sum(np.bitwise_count(half[:, None] ^ half[None, :]).astype(np.int16)
+                    for half in (np.array([r[name] for r in rows], dtype=np.int64).view(np.uint64) for name in ("low", "high")))
+    return _spanning(rows, 1 - 2 * differing / SKETCH >= GROUPED)
+
+
+def _exact(rows: list[dict]) -> Iterator[tuple[bytes, bytes, int]]:
+    """Links between rows whose shingles have the threshold's similarity."""
+    sets = [np.frombuffer(r["shingles"], dtype=np.uint32) for r in rows]
+    size, shared = np.array([len(s) for s in sets]), _shared(sets)
+    return _spanning(rows, shared >= THRESHOLD * (size[:, None] + size[None, :] - shared) - 1e-6)
+
+
+def in_cells(members: DataFrame, sides: Column, judge: Callable[[list[dict]], Iterator[tuple]]) -> DataFrame:
+    """(a, b, n_links) from judging all pairs within each ``grp``, in cells of bounded size.
+
+    A group is dealt into ``sides``, an aggregate of its rows, and a cell holds two of them.
+    """
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def out(found: list[tuple]) -> pa.RecordBatch:
+            columns = list(zip(*found)) or [[], [], []]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int64()))],
+                                              ["a", "b", "n_links"])
+
+        held, key, found = [], None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                now = (row["grp"], row["i"], row["j"])
+                if now != key and held:
+                    found.extend(judge(held))
+                    held = []
+                    if len(found) > 10000:
+                        yield out(found)
+                        found = []
+                key = now
+                held.append(row)
+        if held:
+            found.extend(judge(held))
+        yield out(found)
+
+    sizes = members.groupBy("grp").agg(sides.cast("int").alias("sides"))
+    cells = members.join(sizes, "grp").withColumn("side", F.pmod(F.xxhash64("node"), F.col("sides")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1))) \
-        .select("grp", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"),
-                "side", "node", "copies", "shingles")
+        .withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")}).drop("sides", "other")
     return cells.repartition("grp", "i", "j").sortWithinPartitions("grp", "i", "j") \
-        .mapInArrow(_compared, "a binary, b binary, n_links bigint")
+        .mapInArrow(judged, "a binary, b binary, n_links bigint")
 
 
 def classes(documents: DataFrame) -> DataFrame:
@@ -244,7 +254,9 @@ def classes(documents: DataFrame) -> DataFrame:
     groups = components(candidate_links(signed))
     sets = with_words.select("node", "shingles").join(groups.select("node"), "node", "left_semi") \
         .dropDuplicates(["node"]).join(copies, "node")
-    links = stored(exact_links(sets, groups), "links")
+    links = stored(in_cells(
+        sets.join(groups.withColumnRenamed("component", "grp"), "node"),
+        F.greatest(F.ceil(F.count("*") / SIDE_ROWS), F.ceil(F.sum(F.length("shingles")) / SIDE_BYTES)), _exact), "links")
     counted = links.groupBy("a").agg(F.sum("n_links").alias("n_links")).withColumnRenamed("a", "node")
     per_node = copies.join(counted, "node", "left").join(components(links), "node", "left").select(
         "node", F.coalesce("component", "node").alias("class"),
