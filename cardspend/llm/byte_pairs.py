@@ -106,20 +106,21 @@ def fold_merges(word: Column, cells: Column, shift: Column) -> Column:
     return F.when(F.size(word) < 2, word).otherwise(F.aggregate(F.sequence(F.lit(2), F.size(word)), word, merged))
 
 
-def _chunks(texts: pa.ChunkedArray) -> pa.ChunkedArray:
+def _chunks(texts: pa.ChunkedArray) -> pa.Array:
     """Texts cut before each space that another character than white space follows.
 
     No match of the split pattern crosses such a place, so chunks are split apart
     from each other with the same result.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    odd = pc.match_substring_regex(texts, r" ([\s\pZ\x{85}\x00-\x1f]|$)|\x00")
-    if not pc.any(odd).as_py():
-        return pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
-    cut = re.compile(r"(?= [^\s\x00-\x1f])")
-    return pa.chunked_array([pa.array(
-        [cut.split(t) if o else t.replace(" ", "\0 ").split("\0") for t, o in zip(texts.to_pylist(), odd.to_pylist())],
-        pa.large_list(pa.large_string()))])
+    texts = pc.fill_null(texts.cast(pa.large_string()), "").combine_chunks()
+    mark = next(m for m in map(chr, [0, *range(0xE000, 0xF8FF)]) if not pc.any(pc.match_substring(texts, m)).as_py())
+    marked = pc.replace_substring(texts, " ", f"{mark} ")
+    odd = pc.match_substring_regex(texts, r" ([\s\pZ\x{85}\x00-\x1f]|$)").to_numpy(zero_copy_only=False)
+    if odd.any():
+        cut = re.compile(r"(?= [^\s\x00-\x1f])")
+        marked = pc.replace_with_mask(marked, pa.array(odd), pa.array(
+            [cut.sub(mark, texts[i].as_py()) for i in np.flatnonzero(odd)], pa.large_string()))
+    return pc.split_pattern(marked, mark)
 
 
 def _split(batches: Iterator[pa.RecordBatch], text: str, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
@@ -210,10 +211,8 @@ def decoder(ranks: dict[bytes, int]):
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         table = pa.array(pieces, pa.large_binary())
-        found = []
-        for row in ids:
-            taken = table.take(row.values) if row.is_valid else None
-            found.append(None if taken is None else b"".join(taken.to_pylist()))
-        return pa.array(found, pa.binary())
+        # the taken pieces lie one after another in one buffer
+        found = [table.take(row.values).buffers()[2] if row.is_valid else None for row in ids]
+        return pa.array([None if data is None else data.to_pybytes() for data in found], pa.binary())
 
     return decode
