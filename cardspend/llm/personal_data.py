@@ -109,7 +109,7 @@ def segment_features(text: str, start: int, end: int) -> list[int]:
     on += [name for name, holds in (
         ("parentheses", "(" in span), ("at sign", "@" in span), ("has letters", letters), ("spaces", " " in span),
         ("dotted host", re.fullmatch(r"[\w.%+-]+@[\w-]+(\.[\w-]+)+", span)),
-        ("four dotted bytes", re.fullmatch(r"([0-9]{1,3}\.){3}[0-9]{1,3}", span)),
+        ("four dotted bytes", re.fullmatch(r"([0-9]{1,3}\.){3}[0-9]{1,3}", span) and _holds("ip", span)),
         ("hex of 20 or more", re.fullmatch(r"[0-9a-f]{20,}", span)),
         ("letters and digits of 20 or more", letters and n > 2 and re.fullmatch(r"[A-Za-z0-9_-]{20,}", span)),
         ("odd characters", re.search(r"[^\w @.()+-]", span)),
