@@ -112,6 +112,10 @@ def build_summaries(spark: SparkSession, history: DataFrame, root: str, cutoff:
     summaries. Reruns replace every period they cover. Returns the manifest
     of the stored tables.
     """
+    stored_cutoff = store.read_cutoff(spark, root)
+    if stored_cutoff and stored_cutoff > cutoff:
+        raise ValueError(f"{root} holds summaries up to {stored_cutoff}; build those up to {cutoff} in a new folder, "
+                         "since later periods would stay")
     cut = history.where(F.col("date") < F.lit(cutoff))
     if not stored_input:
         cut = materialize(spark, cut, "history")

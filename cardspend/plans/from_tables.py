@@ -334,14 +334,14 @@ def build_summaries(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
 
 
 def history_since(spark: SparkSession, root: str):
-    """History reader for refreshes: prunes the history table by its date text and
-    the archive by arrival folder (a line arrives no earlier than its event day;
-    one day of margin covers clock skew at midnight)."""
+    """History reader for refreshes: prunes the history table by its date text.
+
+    Archived lines are read whole, since a line may land long before or after its event day."""
     def read(day: dt.date) -> DataFrame:
         card = H.read_card_txn(spark, root).where(F.col("date") >= f"{day:%Y-%m-%d}")
         lines = H.read_lines(spark, root)
-        lines = H.read_archive_range(lines, day - dt.timedelta(days=1), dt.date(9999, 12, 30))
-        return E.enrich(E.card_txn_records(card).unionByName(E.line_records(lines)), "drop")
+        return E.enrich(E.card_txn_records(card).unionByName(E.line_records(lines)), "drop") \
+            .where(F.col("date") >= F.lit(day))
     return read
 
 

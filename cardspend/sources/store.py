@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -185,7 +186,12 @@ def write_nonempty_version(batch: DataFrame, batch_id: int, path: str,
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """Newest version of each key of a versioned table."""
     stored = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(stored).parquet(path)
+    try:
+        df = spark.read.schema(stored).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], stored)  # no batch has held a row yet
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values]).select(

@@ -21,7 +21,8 @@ AS_OF = dt.date(2016, 6, 15)
 
 
 def _messages(spark, root, topics="card-transactions"):
-    return read_topic_stream(spark, root, topics, file_pattern="txn_messages.parquet")
+    # the pattern makes the file source take the table as one file and as a folder of files alike
+    return read_topic_stream(spark, f"{root}/txn_messages.parque[t]", topics)
 
 
 def _run(query):
@@ -76,6 +77,7 @@ def live_budget_status_stream(spark: SparkSession, root: str, as_of: dt.date = A
 def live_category_today_stream(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                                out: str | None = None) -> DataFrame:
     folder = out or scratch_folder(spark, "category-today")
+    # late messages of the day count too, so merged purchases stay open for days, not minutes
     _run(ingest.start_live_log(_messages(spark, root), f"{folder}/log", f"{folder}/_checkpoints/log",
-                               "available_now"))
+                               "available_now", lateness="2 days"))
     return as_doubles(live_views.category_today(ingest.read_log(spark, f"{folder}/log"), as_of))
