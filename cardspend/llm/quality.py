@@ -71,9 +71,10 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts, ``base_failed``, ``clean_text`` (without failing lines) and ``kept``."""
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
     with_word = F.filter(lines, lambda line: line.rlike(r"[^ \t-\r]"))
+    # a filter on the result can't cross a generator, and so doesn't split the text again for every word
     counted = (
         documents
-        .withColumn("_words", words_of(F.col(text)))
+        .withColumn("_words", F.explode(F.array(words_of(F.col(text)))))
         .withColumn("_joined", F.array_join("_words", ""))
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("word_chars", F.length("_joined").cast("long"))
