@@ -71,7 +71,7 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts, ``base_failed``, ``clean_text`` (without failing lines) and ``kept``."""
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
     with_word = F.filter(lines, lambda line: line.rlike(r"[^ \t-\r]"))
-    # a filter on the result can't cross a generator, and so doesn't split the text again for every word
+    # a filter on the result can't cross a generator, and so doesn't split or judge the text again
     counted = (
         documents
         .withColumn("_words", F.explode(F.array(words_of(F.col(text)))))
@@ -81,9 +81,13 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("n_symbols", F.length(F.regexp_replace("_joined", LITTER, "")).cast("long"))
         .withColumn("n_dup_lines", F.get(F.transform(
             F.array(with_word), lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")), F.lit(0)))
-        .withColumn("n_repeat_words", _repeated_words(F.col("_words")))
+        .withColumn("_judged", F.explode(F.array(F.struct(
+            _repeated_words(F.col("_words")).alias("repeated"),
+            F.array_join(F.filter(lines, line_passes), "\n").alias("clean")))))
+        .withColumn("n_repeat_words", F.col("_judged.repeated"))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-        .withColumn("clean_text", F.array_join(F.filter(lines, line_passes), "\n")))
-    enough = F.length("clean_text") >= MIN_KEPT_SHARE * F.length(text)
-    return counted.withColumn("kept", ~F.col("base_failed") & F.coalesce(enough, F.lit(False))).drop("_words", "_joined")
+        .withColumn("_enough", F.coalesce(F.length("_judged.clean") >= MIN_KEPT_SHARE * F.length(text), F.lit(False)))
+        .withColumn("clean_text", F.col("_judged.clean")))
+    return counted.withColumn("kept", ~F.col("base_failed") & F.col("_enough")) \
+        .drop("_words", "_joined", "_judged", "_enough")
