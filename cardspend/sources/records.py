@@ -14,43 +14,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardspend.schema import WIRE, WIRE_FIELDS
+from cardspend.schema import WIRE
 
 # NaN and Infinity are not JSON numbers. History lines may use single quotes
 # (Python dict reprs); live messages must be strict JSON.
 LINE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "true"}
 MESSAGE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
+# String fields are read as variants, which know whether the value was a string:
+# as plain strings, a JSON number or object would be taken by its text.
+_READ_AS = T.StructType([
+    T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in WIRE])
+# The record stands before an end mark, which is reached only if the text is closed.
+_ENCLOSED = T.StructType([T.StructField("records", T.ArrayType(_READ_AS)), T.StructField("end", T.IntegerType())])
 
 
-
-# String fields of the wire record, and the raw-text test that the value of
-# such a key is a quoted string (a JSON number or object there is the wrong kind).
-STRING_FIELDS = ("date", "time", "name", "trans_type")
-
-
-def _quoted_value(text: Column, key: str) -> Column:
-    return text.rlike("([\"'])" + key + "\\1\\s*:\\s*[\"']")
+def _string(field: str) -> Column:
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string")).alias(field)
 
 
 def parse_records(df: DataFrame, text: str, keep: list, single_quotes: bool = True) -> DataFrame:
     """``keep`` columns of ``df`` plus the six wire fields parsed from ``text``.
 
-    The text is parsed as the only element of a one-element array, so that
-    trailing content, a second object, a bare value or a blank line is
-    rejected instead of silently accepted. It is parsed once, into a hidden
-    array column, which a generator
-    (``inline_outer``) turns into the six fields: one row for a complete
-    record, one row of nulls otherwise. Filters on the fields cannot move
-    below a generator, so the JSON parse is never repeated per field. A
-    string field whose value is not a quoted string is null.
+    The text is parsed as the only element of an array inside an object, so
+    that trailing content, a stray bracket, a second object, a bare value or a
+    blank line is rejected instead of silently accepted. It is parsed once,
+    into a hidden column, which a generator (``inline_outer``) turns into the
+    six fields: one row for a complete record, one row of nulls otherwise.
+    Filters on the fields cannot move below a generator, so the JSON parse is
+    never repeated per field. A string field whose value is not a quoted
+    string is null.
     """
     options = LINE_OPTIONS if single_quotes else MESSAGE_OPTIONS
-    wrapped = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), T.ArrayType(WIRE), options)
-    staged = df.select(*keep, F.col(text).alias("_text"), wrapped.alias("_parsed"))
-    kept = [c for c in staged.columns if c not in ("_text", "_parsed")]
-    fields = staged.select(*kept, "_text", F.inline_outer(F.when(F.size("_parsed") == 1, F.col("_parsed"))))
-    checked = [F.when(F.col(f).isNull() | _quoted_value(F.col("_text"), f), F.col(f)).alias(f)
-               if f in STRING_FIELDS else F.col(f) for f in WIRE_FIELDS]
-    return fields.select(*kept, *checked)
-
+    enclosed = F.from_json(F.concat(F.lit('{"records":['), F.col(text), F.lit('],"end":1}')), _ENCLOSED, options)
+    staged = df.select(*keep, enclosed.alias("_parsed"))
+    kept = [c for c in staged.columns if c != "_parsed"]
+    complete = (F.col("_parsed.end") == 1) & (F.size("_parsed.records") == 1)
+    fields = staged.select(*kept, F.inline_outer(F.when(complete, F.col("_parsed.records"))))
+    return fields.select(*kept, *[_string(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in WIRE])

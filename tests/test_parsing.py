@@ -31,6 +31,7 @@ def test_single_quoted_and_json_lines_parse(spark):
 
 @pytest.mark.parametrize("line", [
     "", "null", "[]", "# rotated", "{bad", GOOD + " trailing", GOOD + GOOD,
+    GOOD + "]", GOOD + "] junk", GOOD + "],[" + GOOD,
     GOOD.replace("'u2'", "None"),
     '{"date": "2016-06-15", "day_of_week": 3, "time": "12-00-05", "name": "a", "trans_type": "b", "amount": NaN}',
 ])
@@ -46,6 +47,14 @@ def test_wrong_kind_field_is_null_alone(spark):
     assert row["amount"] is None and row["name"] == "u2" and row["is_valid"] is False
 
 
+def test_only_a_quoted_value_of_the_record_itself_is_a_name(spark):
+    number = JSON.replace('"\\u00d1avi"', '5, "shop": {"name": "inner"}')
+    escaped = JSON.replace('"name"', '"n\\u0061me"')
+    rows = parse_lines(lines_df(spark, [number, escaped])).orderBy("line_no").collect()
+    assert rows[0]["name"] is None and rows[0]["trans_type"] == "gift" and not rows[0]["is_valid"]
+    assert rows[1]["name"] == "Ñavi" and rows[1]["is_valid"]
+
+
 @pytest.mark.parametrize("date,time,dow,ok", [
     ("2016-02-29", "23-59-59", 1, True), ("2016-02-30", "08-00-00", 1, False),
     ("2015/06/07", "08-00-00", 1, False), ("2015-6-7", "08-00-00", 1, False),
