@@ -1,6 +1,6 @@
 """Find licence texts by their canonical digest.
 
-Case, punctuation, white space, copyright lines and equivalent spellings are
+Case, punctuation, white space, copyright notices and equivalent spellings are
 normalised away; the SHA-256 of what remains is looked up among those of known
 licences by a hash join. The whole text of a document is looked up, and so is
 each of its lines, which finds notices such as "Released under the MIT License."
@@ -32,11 +32,21 @@ SPELLINGS = {
 # Every licence has one of these words, so that other texts need no digest.
 HINT = r"(?i)licen[cs]|permission|redistribut|public domain|warrant"
 
+# A copyright notice has a sign, a year or a place for one; the word alone also occurs within licences.
+NOTICE = r"(?:\bcopyright\W{0,9}(?:\(c\)|©|(?:19|20)\d\d\b|yyyy\b|year\b)|©|\(c\)\W{0,3}(?:19|20)\d\d\b)"
+# Words that follow a notice in known licences, where it ends even without a line break.
+AFTER_NOTICE = r"\b(?:" + "|".join([
+    "permission is hereby", "permission to use", "redistribution and use", "everyone is permitted", "licensed under",
+    "released under", "this work is", "this software is", "this program is", "this library is", "this program comes",
+    "gnomovision comes", "contributor s"]).replace(" ", r"\W+") + r")\b"
+# Names may go on in the next lines of a paragraph; without such words, a notice ends with its line.
+WHOLE_NOTICE = rf"{NOTICE}(?:(?:.|\n(?!\s*\n)){{0,300}}?(?=\s*{AFTER_NOTICE})|.*)"
+
 
 def canonical(text: Column) -> Column:
-    """Lower-case words of a text without copyright lines, in one spelling."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©).*$|\ball rights reserved\b", " ")
-    plain = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
+    """Lower-case words of a text without copyright notices, in one spelling."""
+    rest = F.regexp_replace(F.lower(text), rf"{WHOLE_NOTICE}|\ball\s+rights\s+reserved\b", " ")
+    plain = F.trim(F.regexp_replace(rest, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SPELLINGS.items():
         plain = F.regexp_replace(plain, rf"\b{spelling}\b", usual)
     return plain

@@ -3,6 +3,8 @@
 import collections
 import os
 import re
+import textwrap
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -138,6 +140,19 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence) for r in found} == {(1, "MIT"), (2, "CC-BY-NC-4.0")}
 
 
+def test_licences_are_found_whatever_their_line_breaks(spark):
+    # the copyright holders are made up for this test
+    with resources.files("cardspend.llm").joinpath("licence_texts/MIT.txt").open(encoding="utf-8") as f:
+        mit = f.read().split("\n---\n")[0]
+    body = mit[mit.index("Permission is hereby"):]
+    one_line = " ".join(f"Copyright (c) 2020 Ann Example {body}".split())
+    texts = [one_line, f"MIT License {one_line}", one_line.replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS"),
+             f"Copyright 2019-2021 Ann Example\nand Bob Example\n\n{body}", *("\n".join(textwrap.wrap(one_line, w)) for w in (24, 50, 72))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.scan(rows, licences.known_licences(spark)).where("line = 0").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, "MIT") for i in range(len(texts))]
+
+
 def test_web_archives_round_trip(spark, tmp_folder):
     long = "<p>" + "long page " * 200
     rows = [(1, "http://a.example/", long), (2, "http://b.example/", long), (3, None, "short"), (4, "http://c.example/", "short"), (5, "http://d.example/", None)]
