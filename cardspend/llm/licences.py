@@ -42,6 +42,8 @@ AFTER_NOTICE = r"\b(?:" + "|".join([
 # Names may go on in the next lines of a paragraph; without such words, a notice ends with its line.
 WHOLE_NOTICE = rf"{NOTICE}(?:(?:.|\n(?!\s*\n)){{0,300}}?(?=\s*{AFTER_NOTICE})|.*)"
 
+TERMS = r"(?s)^.*?\bEND OF TERMS AND CONDITIONS\b"
+
 
 def canonical(text: Column) -> Column:
     """Lower-case words of a text without copyright notices, in one spelling."""
@@ -70,6 +72,8 @@ def known_licences(spark: SparkSession, folder: str | None = None) -> DataFrame:
         read = spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("path"), "value")
     texts = read.select(F.regexp_replace("path", r"\.txt$", "").alias("licence"),
                         F.explode(F.split("value", r"(?m)^---$")).alias("text"))
+    # what follows the terms explains how to apply them, and many copies leave it out
+    texts = texts.select("licence", F.explode(F.array("text", F.regexp_extract("text", TERMS, 0))).alias("text"))
     return texts.select(digest(F.col("text")).alias("digest"), "licence").where("digest is not null") \
         .groupBy("digest").agg(F.min("licence").alias("licence"))
 

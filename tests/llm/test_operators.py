@@ -153,6 +153,20 @@ def test_licences_are_found_whatever_their_line_breaks(spark):
     assert sorted((r.doc_id, r.licence) for r in found) == [(i, "MIT") for i in range(len(texts))]
 
 
+def test_whole_licence_texts_are_found_whatever_their_line_breaks_and_case(spark):
+    rows = []
+    for name in ("Apache-2.0", "CC-BY-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"):
+        file = resources.files("cardspend.llm").joinpath(f"licence_texts/{name}.txt")
+        text = max(file.read_text("utf-8").split("\n---\n"), key=len)
+        assert len(text) > 5000
+        words = text.split()
+        short = text.partition("END OF TERMS AND CONDITIONS")
+        rows += [(name, t) for t in (text, text.upper(), " ".join(words), "\n".join(textwrap.wrap(" ".join(words), 50, break_long_words=False)), short[0] + short[1])]
+    documents = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, name string, text string")
+    found = licences.scan(documents, licences.known_licences(spark)).where("line = 0").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_web_archives_round_trip(spark, tmp_folder):
     long = "<p>" + "long page " * 200
     rows = [(1, "http://a.example/", long), (2, "http://b.example/", long), (3, None, "short"), (4, "http://c.example/", "short"), (5, "http://d.example/", None)]
