@@ -1,7 +1,8 @@
 """Line-first cleaning of documents with Spark SQL functions only.
 
-Each line is judged by itself: symbol litter, table and navigation rows,
-shouting, stuttering and known boilerplate fail. Failing lines are removed; a document that
+Each line is judged: symbol litter, table and navigation rows, shouting,
+stuttering and known boilerplate fail, and so do runs of short lines that end no
+sentence, such as menus with one item per line. Failing lines are removed; a document that
 loses too much of its text that way is rejected, as are documents with too few
 words or with too many words inside repeated eight-word windows.
 
@@ -28,6 +29,17 @@ MAX_LITTER_PER_WORD = 0.3
 BOILERPLATE_WORDS = 20
 BOILERPLATE = (r"(?i)\b(cookies?|all rights reserved|privacy policy|terms of (use|service)|enable javascript|"
                r"subscribe|sign (in|up)|log ?in|share (this|on)|read more|click here|skip to content)\b")
+# A menu item has at most so many characters and four words, and ends no sentence.
+ITEM_CHARS = 40
+ITEM_LINE = r"\A\s*+(?:\S++\s*+){1,4}+\z"
+SENTENCE_END = r"[.!?:;,\u2026\u3002\uff01\uff1f\uff1a\uff1b\uff0c\u3001\u0964\u061f][\"'\u201d\u2019\u00bb)\]]*\s*\z"
+# Of marks for lines (i: like a menu item, b: blank, p: other), all those in runs of four items or more.
+ITEM_RUN = r"(?:(?!\A)\G|(?=ib*+ib*+ib*+i))[ib]"
+# Three or more such items in one line; a slash or middle dot within a word or number sets nothing apart.
+_PART = r"(?:[^\s/\u00b7\u2022\u2219\u22c5|\u203a\u00bb\u2192]|[/\u00b7](?![\s\p{Lu}]))++"
+_ITEM = rf"{_PART}(?:\s++{_PART}){{0,3}}+"
+_BETWEEN = r"\s*+[/\u00b7\u2022\u2219\u22c5|\u203a\u00bb\u2192]\s*+"
+JOINED_ITEMS = rf"\A\s*+(?:{_BETWEEN})?+{_ITEM}(?:{_BETWEEN}{_ITEM}){{2,}}+(?:{_BETWEEN})?+\s*+\z"
 
 
 def words_of(text: Column) -> Column:
@@ -36,13 +48,23 @@ def words_of(text: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """True for a line of prose; blank lines pass."""
+    """True for a line of prose by itself; blank lines pass."""
     n_words = F.size(F.split(F.trim(line), " +"))
     litter = F.length(F.regexp_replace(line, LITTER, ""))
     shouting = line.rlike(r"!!") & (line == F.upper(line)) & (line != F.lower(line))
     furniture = line.rlike(BOILERPLATE) & (n_words <= BOILERPLATE_WORDS)
     stutter = line.rlike(r"(?:^| )(\S+)(?: \1){3}(?: |$)")
-    return ~((litter > MAX_LITTER_PER_WORD * n_words) | shouting | stutter | furniture)
+    joined_items = line.rlike(JOINED_ITEMS) & ~line.rlike(SENTENCE_END)
+    return ~((litter > MAX_LITTER_PER_WORD * n_words) | shouting | stutter | furniture | joined_items)
+
+
+def _clean(lines: Column) -> Column:
+    """The text of the lines that pass and are in no run of menu items."""
+    marks = F.array_join(F.transform(lines, lambda line: F.when(F.length(F.trim(line)) > ITEM_CHARS, "p")
+                                     .when(line.rlike(r"\A\s*+\z"), "b")
+                                     .when(line.rlike(ITEM_LINE) & ~line.rlike(SENTENCE_END), "i").otherwise("p")), "")
+    marks = F.split(F.regexp_replace(marks, ITEM_RUN, "x"), "")
+    return F.array_join(F.zip_with(lines, marks, lambda line, mark: F.when((mark != "x") & line_passes(line), line)), "\n")
 
 
 def _repeated_words(words: Column) -> Column:
@@ -83,7 +105,7 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
             F.array(with_word), lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")), F.lit(0)))
         .withColumn("_judged", F.explode(F.array(F.struct(
             _repeated_words(F.col("_words")).alias("repeated"),
-            F.array_join(F.filter(lines, line_passes), "\n").alias("clean")))))
+            _clean(lines).alias("clean")))))
         .withColumn("n_repeat_words", F.col("_judged.repeated"))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))

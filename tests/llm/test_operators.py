@@ -102,6 +102,19 @@ def test_quality_removes_bad_lines_and_rejects_what_loses_too_much(spark):
     assert not out[2].kept and not out[2].base_failed
 
 
+def test_quality_removes_menus_and_keeps_headings_and_short_prose(spark):
+    items = ["Home", "World News", "Contact", "About our company", "Sport", "Weather", "Travel", "Jobs", "Cars", "Homes", "Food",
+             "Music", "Film", "Books", "Games", "Science", "Health", "Money", "Style", "Opinion", "Archive"]
+    prose = f"A heading\n\nIts subheading\n\n{PROSE}\nHe said no.\nShe left.\n\"Why?\"\nNobody knew.\nThe and/or rule of 12/05/2016\n\nThe end"
+    menus = ["\n".join(items), "\n\n".join(items), " / ".join(items), "/".join(items), " \u00b7 ".join(items), "\r\n".join(items)]
+    rows = [(i, menu) for i, menu in enumerate(menus)] + [(10 + i, f"{menu}\n{PROSE}.") for i, menu in enumerate(menus)] + [(20, prose)]
+    out = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(len(menus)):
+        assert not out[i].kept and out[i].clean_text == ""
+        assert out[10 + i].clean_text == f"{PROSE}."
+    assert out[20].kept and out[20].clean_text == prose
+
+
 def test_near_texts_equal_brute_force(spark, documents):
     rng = np.random.default_rng(2)
     texts = []
