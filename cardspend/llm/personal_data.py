@@ -44,7 +44,8 @@ MAX_ATOMS = 24
 ATOM = re.compile(r"[^\W_]+|.", re.DOTALL)
 # Chunks with a digit or an at sign, joined while single spaces part them.
 STRETCH = re.compile(r"(?<!\S)[^\s0-9@]*[0-9@]\S*(?: [^\s0-9@]*[0-9@]\S*)*")
-STRETCH_ATOMS = 400
+# Features are held for the segments that begin in so many atoms at a time.
+PART_ATOMS = 400
 
 
 def luhn(digits: str) -> bool:
@@ -121,11 +122,15 @@ def segment_features(text: str, start: int, end: int) -> list[int]:
     return [_AT[name] for name in on]
 
 
-def candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Atom boundaries of a stretch, its candidate segments (as atom numbers) and their features."""
-    edges = [start + m.start() for m in ATOM.finditer(text[start:end])] + [end]
+def atom_edges(text: str, start: int, end: int) -> list[int]:
+    """Atom boundaries of a stretch."""
+    return [start + m.start() for m in ATOM.finditer(text[start:end])] + [end]
+
+
+def candidates(text: str, edges: list[int], first: int, last: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Candidate segments (as atom numbers) that begin at the atoms from first to before last, and their features."""
     segments, rows = [], []
-    for i in range(len(edges) - 1):
+    for i in range(first, last):
         if text[edges[i]].isspace():
             continue
         for j in range(i + 1, min(i + MAX_ATOMS, len(edges) - 1) + 1):
@@ -135,29 +140,41 @@ def candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[i
                 row = np.zeros(len(FEATURES))
                 row[segment_features(text, edges[i], edges[j])] = 1
                 rows.append(row)
-    return edges, segments, np.array(rows).reshape(-1, len(FEATURES))
-
-
-def best_segments(n: int, segments: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[int, int, int]]:
-    """Highest-scoring set of disjoint segments (begin, end, kind); unused atoms score 0."""
-    ending: dict[int, list[int]] = {}
-    for at, (_, j) in enumerate(segments):
-        ending.setdefault(j, []).append(at)
-    kinds = scores.argmax(1) if len(scores) else []
-    total, back = [0.0] * (n + 1), [-1] * (n + 1)
-    for j in range(1, n + 1):
-        total[j] = total[j - 1]
-        for at in ending.get(j, ()):
-            value = total[segments[at][0]] + scores[at, kinds[at]]
-            if value > total[j]:
-                total[j], back[j] = value, at
+    return segments, np.array(rows).reshape(-1, len(FEATURES))
+
+
+def best_segments(text: str, edges: list[int], weights: np.ndarray) -> list[tuple[int, int, int]]:
+    """Highest-scoring set of disjoint segments (begin, end, kind) of a stretch; unused atoms score 0.
+
+    Totals are carried on from part to part, so segments may cross the parts.
+    """
+    n = len(edges) - 1
+    total, back = [0.0] + [-np.inf] * n, [None] * (n + 1)
+    settled = 0
+
+    def settle(i: int) -> None:
+        # all segments that end at i have been seen; leaving out the atom before it wins ties
+        if total[i - 1] >= total[i]:
+            total[i], back[i] = total[i - 1], None
+
+    for first in range(0, n, PART_ATOMS):
+        segments, found = candidates(text, edges, first, min(first + PART_ATOMS, n))
+        scores = found @ weights.T
+        for (i, j), kind, score in zip(segments, scores.argmax(1).tolist(), scores.max(1).tolist()):
+            while settled < i:
+                settled += 1
+                settle(settled)
+            if total[i] + score > total[j]:
+                total[j], back[j] = total[i] + score, (i, j, kind)
+    for i in range(settled + 1, n + 1):
+        settle(i)
     chosen, j = [], n
     while j:
-        if back[j] < 0:
+        if back[j] is None:
             j -= 1
         else:
-            chosen.append((*segments[back[j]], int(kinds[back[j]])))
-            j = segments[back[j]][0]
+            chosen.append(back[j])
+            j = back[j][0]
     return chosen[::-1]
 
 
@@ -226,7 +243,8 @@ def train(seed: int = 1, count: int = 250, epochs: int = 12, step: float = 0.3)
     """Weights (kind, feature) that maximise the likelihood of the invented examples."""
     rows = []
     for text, spans in training_examples(seed, count):
-        edges, segments, found = candidates(text, 0, len(text))
+        edges = atom_edges(text, 0, len(text))
+        segments, found = candidates(text, edges, 0, len(edges) - 1)
         gold = np.zeros((len(segments), len(KINDS)))
         for at, (i, j) in enumerate(segments):
             for start, end, kind in spans:
@@ -258,16 +276,8 @@ def find(text: str, weights: np.ndarray) -> list[tuple[int, int, str, bool]]:
         for start, end in [*gaps, (at, stretch.end())]:
             if end - start < 7 or not re.search("[0-9@]", text[start:end]):
                 continue
-            atoms = [start + m.start() for m in ATOM.finditer(text[start:end])] + [end]
-            # very long stretches are read in parts that share no segment across a space
-            cuts = [0]
-            for i in range(1, len(atoms)):
-                if i - cuts[-1] >= STRETCH_ATOMS and (text[atoms[i - 1]].isspace() or i - cuts[-1] >= 2 * STRETCH_ATOMS):
-                    cuts.append(i)
-            for a, b in zip(cuts, [*cuts[1:], len(atoms) - 1]):
-                edges, segments, found = candidates(text, atoms[a], atoms[b])
-                for i, j, kind in best_segments(len(edges) - 1, segments, found @ weights.T) if segments else ():
-                    spans.append((edges[i], edges[j], KINDS[kind], False))
+            edges = atom_edges(text, start, end)
+            spans += [(edges[i], edges[j], KINDS[kind], False) for i, j, kind in best_segments(text, edges, weights)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -80,6 +80,14 @@ def test_personal_data(spark):
     assert clean.startswith("Mail <email>, call <phone> or <phone>; <card>,")
 
 
+def test_personal_data_in_a_very_long_line(spark):
+    # all numbers are made up for this test
+    numbers = [f"(212) 555-{i:04d}" for i in range(100, 500)]
+    text = ", ".join(numbers)
+    row = personal_data.annotate(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [text[s.start:s.end] for s in row.spans] == numbers
+
+
 def test_quality_counts_equal_a_plain_version(documents):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
