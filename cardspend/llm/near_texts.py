@@ -66,7 +66,7 @@ def shingle_sets(texts: pa.ChunkedArray) -> list[np.ndarray]:
         codes, counts = codes[filled], np.bincount(row[filled], minlength=len(counts))
     line = hashes[codes]
     rolled = line.copy()
-    for k in range(1, SHINGLE):
+    for k in range(1, min(SHINGLE, len(line))):
         rolled[:len(line) - k] = rolled[:len(line) - k] * _ODD + line[k:]
     rolled = (_mix(rolled) >> np.uint64(32)).astype(np.uint32)
     sets = []

@@ -145,6 +145,17 @@ def test_near_texts_equal_brute_force(spark, documents):
     assert near_texts.classes(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_words", [1, 2, 3, 4])
+def test_shingles_of_a_single_short_text(n_words):
+    sets = near_texts.shingle_sets(pa.chunked_array([[" ".join("abcd"[:n_words])]]))
+    assert [len(s) for s in sets] == [1]
+
+
+def test_near_texts_of_a_single_short_row(spark):
+    row = near_texts.classes(spark.createDataFrame([(7, "two words")], "doc_id long, text string")).first()
+    assert (row.class_id, row.n_links, row.kept) == (7, 0, True)
+
+
 def test_mixing_reaches_the_weights_and_repeats_itself(spark):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"),
                                     F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 3 == 1, "b").alias("source"))
