@@ -92,12 +92,17 @@ def decode_block(payload: bytes, states: bytes, at: bytes, n: int, frequency: np
 def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(offsets, ids) of chunks without white space, which no token crosses.
 
-    Chunks are encoded together, set apart by a control character that none of them has.
+    Chunks are encoded together, set apart by a control character that none of them has,
+    or one by one if they have them all.
     """
-    mark = next(m for m in map(chr, range(1, 9)) if not any(m in c for c in chunks)
-                and len(tokenizer.encode(m, add_special_tokens=False).ids) == 1)
-    mark_id = tokenizer.encode(mark, add_special_tokens=False).ids[0]
+    mark = next((m for m in map(chr, range(1, 9)) if not any(m in c for c in chunks)
+                 and len(tokenizer.encode(m, add_special_tokens=False).ids) == 1), None)
     step = 2000
+    if mark is None:
+        single = [np.array(e.ids, dtype=np.int32) for i in range(0, len(chunks), step)
+                  for e in tokenizer.encode_batch(chunks[i:i + step], add_special_tokens=False)]
+        return np.cumsum([0, *map(len, single)]), np.concatenate(single)
+    mark_id = tokenizer.encode(mark, add_special_tokens=False).ids[0]
     texts = ["".join(f"{c} {mark} " for c in chunks[i:i + step]) for i in range(0, len(chunks), step)]
     ids = np.concatenate([np.array(tokenizer.encode(t, add_special_tokens=False).ids, dtype=np.int32) for t in texts]
                          or [np.zeros(0, np.int32)])

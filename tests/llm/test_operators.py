@@ -58,6 +58,18 @@ def test_token_files_give_back_all_ids_in_order(spark, documents, tokenizers_fol
         at += len(row.ids)
 
 
+def test_token_files_of_texts_with_every_separator(spark, tokenizers_folder, tmp_folder):
+    # deliberately damaged text, made up for this test
+    texts = ["".join(map(chr, range(1, 9))) + "abc def", "plain words", "", "a\x01b \x02"]
+    path = f"{tokenizers_folder}/word_bpe_49k.json"
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    with open(path, encoding="utf-8") as f:
+        token_files.write(rows, tmp_folder, f.read(), 2)
+    library = Tokenizer.from_file(path)
+    found = {r.doc_id: r.ids for r in token_files.read(spark, tmp_folder).collect()}
+    assert found == {i: library.encode(t, add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
+
+
 def test_block_decodes_from_every_checkpoint():
     ids = np.random.default_rng(1).zipf(1.3, 600_000) % 5000
     frequency = token_files.scaled(np.bincount(ids))
