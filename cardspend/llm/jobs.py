@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardspend.llm import (byte_pairs, licences, mixing, near_texts, near_vectors, personal_data, quality, token_files,
-                           toxicity, warc)
+from cardspend.llm import (byte_pairs, licences, mixing, near_texts, near_vectors, neighbour_graph, personal_data,
+                           quality, token_files, toxicity, warc)
 from cardspend.session import scratch_folder
 
 END_ID = 2
@@ -112,3 +112,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents.where(~F.col("held_out")), table(spark, folder, "labels"))
     return toxicity.score(documents, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all embeddings."""
+    return neighbour_graph.search(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
