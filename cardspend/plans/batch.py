@@ -62,28 +62,29 @@ def summaries_of(history: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _in_parallel(*steps) -> None:
-    """Run independent write jobs concurrently; Spark schedules them side by side."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        for future in [pool.submit(step) for step in steps]:
-            future.result()
+def _staged(spark: SparkSession, frames: dict[str, DataFrame], root: str, parts: int) -> dict[str, dict[str, str]]:
+    """Write independent summaries as concurrent jobs; Spark schedules them side by side."""
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {table: pool.submit(store.stage_summary, df, table, root, parts) for table, df in frames.items()}
+        return {table: future.result() for table, future in futures.items()}
 
 
-def _write_derived(spark: SparkSession, history: DataFrame, root: str) -> None:
-    """Write the summaries in waves: those read from history first (in
-    parallel), then each rollup from the summary it rolls up."""
+def _stage_all(spark: SparkSession, history: DataFrame, root: str, parts: int) -> dict[str, dict[str, str]]:
+    """Write the summaries in waves: those read from history first, then each
+    rollup from the summary it rolls up."""
+    builds = {}
+
     def read(table):
-        return store.read_summary(spark, table, root)
-    _in_parallel(
-        lambda: store.write_summary(A.day_of_week_summary(history), "day_of_week_summary", root),
-        lambda: store.write_summary(A.user_category_summary(history), "user_category_summary", root),
-        lambda: store.write_summary(A.quarterly_category_percentile(history), "quarterly_category_percentile", root))
-    _in_parallel(
-        lambda: store.write_summary(A.daily_from_weekday(read("day_of_week_summary")), "daily_summary", root),
-        lambda: store.write_summary(A.category_all_from_user(read("user_category_summary")),
-                                    "category_summary_all_users", root))
-    store.write_summary(A.monthly_from_daily(read("daily_summary")), "monthly_summary", root)
-    store.write_summary(A.all_users_from_monthly(read("monthly_summary")), "monthly_summary_all_users", root)
+        return store.read_staged(spark, table, root, builds[table]).select(*store.COLUMNS[table])
+    builds |= _staged(spark, {
+        "day_of_week_summary": A.day_of_week_summary(history), "user_category_summary": A.user_category_summary(history),
+        "quarterly_category_percentile": A.quarterly_category_percentile(history)}, root, parts)
+    builds |= _staged(spark, {
+        "daily_summary": A.daily_from_weekday(read("day_of_week_summary")),
+        "category_summary_all_users": A.category_all_from_user(read("user_category_summary"))}, root, parts)
+    builds |= _staged(spark, {"monthly_summary": A.monthly_from_daily(read("daily_summary"))}, root, parts)
+    builds |= _staged(spark, {"monthly_summary_all_users": A.all_users_from_monthly(read("monthly_summary"))}, root, parts)
+    return builds
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -102,20 +103,17 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_summaries(spark: SparkSession, history: DataFrame, root: str, cutoff: dt.date,
-                    quarantine: DataFrame | None = None, stored_input: bool = False) -> DataFrame:
+                    quarantine: DataFrame | None = None, stored_input: bool = False, parts: int = 1) -> DataFrame:
     """Build and store the seven summaries of history dated before ``cutoff``.
 
     ``history`` is the enriched history; it is written once under the
     checkpoint folder and read back for the three passes, unless
     ``stored_input`` says it already is a stored table. When ``quarantine``
     is given its rows are written to ``<root>/quarantine`` beside the
-    summaries. Reruns replace every period they cover. Returns the manifest
-    of the stored tables.
+    summaries. A build replaces the tables whole, in one step, so months that
+    have gone from history go from them too. ``parts`` splits holders among
+    files, for lookups. Returns the manifest of the stored tables.
     """
-    stored_cutoff = store.read_cutoff(spark, root)
-    if stored_cutoff and stored_cutoff > cutoff:
-        raise ValueError(f"{root} holds summaries up to {stored_cutoff}; build those up to {cutoff} in a new folder, "
-                         "since later periods would stay")
     cut = history.where(F.col("date") < F.lit(cutoff))
     if not stored_input:
         cut = materialize(spark, cut, "history")
@@ -124,8 +122,7 @@ def build_summaries(spark: SparkSession, history: DataFrame, root: str, cutoff:
         (quarantine.withColumn("cutoff", F.lit(cutoff)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("cutoff")
          .parquet(f"{root.rstrip('/')}/quarantine"))
-    _write_derived(spark, cut, root)
-    store.write_cutoff(spark, root, cutoff)
+    store.publish(spark, root, _stage_all(spark, cut, root, parts), cutoff, replace_all=True, parts=parts)
     return manifest(spark, root)
 
 
@@ -140,20 +137,21 @@ def build_from_records(spark: SparkSession, records: DataFrame, root: str, cutof
     return build_summaries(spark, history, root, cutoff, E.quarantine(checked), stored_input=True)
 
 
-def affected_periods(start: dt.date, end: dt.date) -> tuple[dt.date, list[str], list[str]]:
-    """First day of the earliest quarter touched by days [start, end), and the
-    month and quarter labels of those days."""
-    months, quarters = [], []
-    day = start
-    while day < end:
-        m, q = f"{day:%Y-%m}", f"{day.year}-Q{(day.month - 1) // 3 + 1}"
-        if m not in months:
-            months.append(m)
-        if q not in quarters:
-            quarters.append(q)
-        day += dt.timedelta(days=1)
-    quarter_start = dt.date(start.year, 3 * ((start.month - 1) // 3) + 1, 1)
-    return quarter_start, months, quarters
+def _quarter(day: dt.date) -> str:
+    return f"{day.year}-Q{(day.month - 1) // 3 + 1}"
+
+
+def rewrite_months(spark: SparkSession, history_since, root: str, months: list[dt.date], cutoff: dt.date) -> None:
+    """Recompute the months that hold the given days, and their quarters, from whole periods of history
+    before ``cutoff``; publish them together with the new cutoff."""
+    first = min(months)
+    quarter_start = dt.date(first.year, 3 * ((first.month - 1) // 3) + 1, 1)
+    hist = history_since(quarter_start).where(
+        (F.col("date") >= F.lit(quarter_start)) & (F.col("date") < F.lit(cutoff)))
+    hist = materialize(spark, hist.where(F.col("quarter").isin(sorted({_quarter(m) for m in months}))), "refresh-history")
+    fresh = summaries_of(hist.where(F.col("month").isin(sorted({f"{m:%Y-%m}" for m in months}))))
+    fresh["quarterly_category_percentile"] = A.quarterly_category_percentile(hist)
+    store.publish(spark, root, _staged(spark, fresh, root, store.read_state(spark, root).parts), cutoff)
 
 
 def daily_refresh(spark: SparkSession, history_since, root: str, start: dt.date,
@@ -164,21 +162,12 @@ def daily_refresh(spark: SparkSession, history_since, root: str, start: dt.date,
     row dated on or after ``day`` (it may prune sources by arrival date).
     Only the months and quarters touched by days [start, cutoff) are
     recomputed, from whole periods, and replaced; the stored cutoff must equal
-    ``start`` and is advanced last. Running the same refresh again is refused
+    ``start`` and advances with them. Running the same refresh again is refused
     by the cutoff check and changes nothing.
     """
-    stored = store.read_cutoff(spark, root)
-    if stored != start:
-        raise ValueError(f"stored cutoff is {stored}, refresh expects {start}; nothing changed")
+    store.check_cutoff(spark, root, start)
     if cutoff <= start:
         raise ValueError("the new cutoff must be after the stored one")
-    quarter_start, months, quarters = affected_periods(start, cutoff)
-    hist = history_since(quarter_start).where(
-        (F.col("date") >= F.lit(quarter_start)) & (F.col("date") < F.lit(cutoff)))
-    hist = materialize(spark, hist, "refresh-history")
-    fresh = summaries_of(hist.where(F.col("month").isin(months)))
-    fresh["quarterly_category_percentile"] = A.quarterly_category_percentile(
-        hist.where(F.col("quarter").isin(quarters)))
-    _in_parallel(*[lambda t=table: store.write_summary(fresh[t], t, root) for table in SUMMARY_TABLES])
-    store.write_cutoff(spark, root, cutoff)
+    days = [start + dt.timedelta(days=i) for i in range((cutoff - start).days)]
+    rewrite_months(spark, history_since, root, days, cutoff)
     return manifest(spark, root)

@@ -1,9 +1,16 @@
 """The summary store and versioned live tables, on plain Parquet folders.
 
 Summaries are partitioned by their period (month, or quarter for
-percentiles) and written with dynamic partition overwrite: a write replaces
-exactly the periods present in its input and leaves the others alone, so a
-rerun never duplicates rows. The input must therefore hold complete periods.
+percentiles), and those with a row per holder also into parts by name. A write
+goes to new folders and then publishes a state: which folder holds each period
+of each table, and the cutoff. It replaces exactly the periods present in its
+input, which must be complete, so a rerun never duplicates rows. Readers see
+the state before or after a write, never half of one, and several tables can
+change at once. Replaced folders stay, since readers may still use them;
+``current_folders`` tells which are in use.
+
+    <root>/<table>/build=<id>/month=yyyy-MM/part=<n>/
+    <root>/state/<number>.json
 
 Live tables are written by streaming micro-batches as versions, one folder
 per batch id; replaying a batch id overwrites its own folder. Readers take
@@ -13,6 +20,9 @@ the newest version of each key.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +31,7 @@ from pyspark.sql import types as T
 
 from cardspend.functions.calendar import month_label
 from cardspend.schema import SUMMARY_LAYOUT
+from cardspend.sources.files import Folder
 
 TOTAL = T.DecimalType(28, 2)
 AMOUNT = T.DecimalType(18, 2)
@@ -83,14 +94,52 @@ def _order_columns(table: str):
     return [F.col(c[1:]).desc() if c.startswith("-") else F.col(c) for c in READ_ORDER[table]]
 
 
-def summary_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table}"
+@dataclass(frozen=True)
+class State:
+    """What a summary store holds: the build of each period by table, the history cutoff it covers (None before
+    a full build), and into how many parts holders are split."""
+    number: int = 0
+    cutoff: str | None = None
+    parts: int = 1
+    tables: dict[str, dict[str, str]] = field(default_factory=dict)
 
 
-def write_summary(df: DataFrame, table: str, root: str) -> None:
-    """Persist a summary by key, replacing only the periods present in ``df``.
+def read_state(spark: SparkSession, root: str) -> State:
+    folder = Folder(spark, root)
+    names = [n for n in folder.names("state") if n.endswith(".json")]
+    return State(**json.loads(folder.read(f"state/{names[-1]}"))) if names else State()
+
+
+def publish(spark: SparkSession, root: str, builds: dict[str, dict[str, str]], cutoff: dt.date | None = None,
+            replace_all: bool = False, parts: int | None = None) -> None:
+    """Make staged periods current, all at once.
+
+    Other periods stay, unless ``replace_all``; a missing ``cutoff`` leaves the stored one.
+    """
+    while True:
+        old = read_state(spark, root)
+        tables = builds if replace_all else old.tables | {t: old.tables.get(t, {}) | new for t, new in builds.items()}
+        state = State(old.number + 1, cutoff.isoformat() if cutoff else old.cutoff, parts or old.parts, tables)
+        try:
+            return Folder(spark, root).write_new(f"state/{state.number:09}.json", json.dumps(vars(state)))
+        except FileExistsError:  # another job published meanwhile
+            continue
+
+
+def current_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders that the current state uses; a storage's own clean-up may remove older others."""
+    return [f"{table}/build={build}/{SUMMARY_LAYOUT[table][1]}={period}"
+            for table, builds in read_state(spark, root).tables.items() for period, build in builds.items()]
+
+
+def holder_part(name, parts: int):
+    return F.pmod(F.xxhash64(name), F.lit(parts)).cast("int")
+
 
-    Rows are range-partitioned on (period, keys) and sorted, so each task
+def stage_summary(df: DataFrame, table: str, root: str, parts: int = 1) -> dict[str, str]:
+    """Write a summary to new folders that no reader sees yet; returns the build of each period.
+
+    Rows are range-partitioned on (period, part, keys) and sorted, so each task
     writes few files, each file covers a narrow key range, and Parquet
     statistics let key lookups skip most row groups.
     """
@@ -99,10 +148,31 @@ def write_summary(df: DataFrame, table: str, root: str) -> None:
         df = df.withColumn(period, month_label("date"))
     schema = STORED[table]
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    order = [period] + [k for k in keys if k != period]
+    df = df.withColumn("part", holder_part("name", parts) if "name" in keys else F.lit(0))
+    order = [period, "part"] + [k for k in keys if k != period]
+    build = uuid.uuid4().hex
+    path = f"{root.rstrip('/')}/{table}/build={build}"
     (df.repartitionByRange(*order).sortWithinPartitions(*order)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(period).parquet(summary_path(root, table)))
+       .write.mode("errorifexists").partitionBy(period, "part").parquet(path))
+    names = Folder(df.sparkSession, path).names()
+    return {n.removeprefix(f"{period}="): build for n in names if n.startswith(f"{period}=")}
+
+
+def read_staged(spark: SparkSession, table: str, root: str, builds: dict[str, str]) -> DataFrame:
+    """The rows of some periods, with all stored columns and their part."""
+    period = SUMMARY_LAYOUT[table][1]
+    schema = T.StructType(STORED[table].fields + [T.StructField("part", T.IntegerType()), T.StructField("build", T.StringType())])
+    if not builds:
+        return spark.createDataFrame([], schema)
+    base = f"{root.rstrip('/')}/{table}"
+    return spark.read.schema(schema).option("basePath", base).parquet(
+        *[f"{base}/build={build}/{period}={p}" for p, build in sorted(builds.items())])
+
+
+def write_summary(df: DataFrame, table: str, root: str) -> None:
+    """Persist a summary by key, replacing only the periods present in ``df``."""
+    parts = read_state(df.sparkSession, root).parts
+    publish(df.sparkSession, root, {table: stage_summary(df, table, root, parts)})
 
 
 def read_summary(spark: SparkSession, table: str, root: str, ordered: bool = False,
@@ -115,7 +185,8 @@ def read_summary(spark: SparkSession, table: str, root: str, ordered: bool = Fal
     ascending, newest period first); leave it off for reads that feed
     further jobs.
     """
-    df = spark.read.schema(STORED[table]).parquet(summary_path(root, table))
+    builds = read_state(spark, root).tables.get(table, {})
+    df = read_staged(spark, table, root, builds)
     if periods is not None:
         df = df.where(F.col(SUMMARY_LAYOUT[table][1]).isin(periods))
     df = df.select(*COLUMNS[table])
@@ -140,24 +211,30 @@ def lookup_summary(summary: DataFrame, names: DataFrame | None = None,
     return out
 
 
-CUTOFF = _fields(("cutoff", T.DateType()))
+def lookup_stored(spark: SparkSession, table: str, root: str, names: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Rows of a stored summary with a date for many holders, ``start <= date < end``.
 
-
-def write_cutoff(spark: SparkSession, root: str, cutoff: dt.date) -> None:
-    """Record the history cutoff the stored summaries cover; written last."""
-    spark.createDataFrame([(cutoff,)], CUTOFF).coalesce(1).write.mode("overwrite").json(
-        f"{root.rstrip('/')}/_cutoff")
+    Only the months of the range are opened, and of these only the parts that
+    hold one of the names; the part numbers, never the names, pass the driver.
+    """
+    state = read_state(spark, root)
+    months = {f"{start + dt.timedelta(days=i):%Y-%m}" for i in range((end - start).days)}
+    parts = [r[0] for r in names.where(F.col("name").isNotNull()).select(holder_part("name", state.parts)).distinct().collect()]
+    stored = read_staged(spark, table, root, {p: b for p, b in state.tables.get(table, {}).items() if p in months})
+    return lookup_summary(stored.where(F.col("part").isin(parts)).select(*COLUMNS[table]), names, start, end)
 
 
 def read_cutoff(spark: SparkSession, root: str) -> dt.date | None:
-    """The recorded cutoff, or None when no build has completed."""
-    try:
-        rows = spark.read.schema(CUTOFF).json(f"{root.rstrip('/')}/_cutoff").take(1)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return rows[0]["cutoff"] if rows else None
+    """The history cutoff that the stored summaries cover, or None when no build has completed."""
+    cutoff = read_state(spark, root).cutoff
+    return dt.date.fromisoformat(cutoff) if cutoff else None
+
+
+def check_cutoff(spark: SparkSession, root: str, expected: dt.date) -> None:
+    """Stop if the stored summaries cover history up to another day."""
+    stored = read_cutoff(spark, root)
+    if stored != expected:
+        raise ValueError(f"stored cutoff is {stored}, expected {expected}; nothing changed")
 
 
 def write_version(batch: DataFrame, batch_id: int, path: str, partition_cols: tuple[str, ...] = ()) -> None:

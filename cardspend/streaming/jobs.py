@@ -14,7 +14,8 @@ from cardspend.operators import summaries as A
 from cardspend.plans.inputs import load_history
 from cardspend.session import scratch_folder
 from cardspend.sources import store
-from cardspend.streaming import ingest, live_views
+from cardspend.schema import TXN_LINES
+from cardspend.streaming import ingest, live_views, purchases
 from cardspend.streaming.topic import read_topic_stream
 
 AS_OF = dt.date(2016, 6, 15)
@@ -76,8 +77,15 @@ def live_budget_status_stream(spark: SparkSession, root: str, as_of: dt.date = A
 
 def live_category_today_stream(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                                out: str | None = None) -> DataFrame:
-    folder = out or scratch_folder(spark, "category-today")
-    # late messages of the day count too, so merged purchases stay open for days, not minutes
-    _run(ingest.start_live_log(_messages(spark, root), f"{folder}/log", f"{folder}/_checkpoints/log",
-                               "available_now", lateness="2 days"))
-    return as_doubles(live_views.category_today(ingest.read_log(spark, f"{folder}/log"), as_of))
+    log = purchases.log_table(spark, out or scratch_folder(spark, "category-today"))
+    _run(purchases.start_log(_messages(spark, root), log, "available_now"))
+    today = purchases.log_rows(log.read(as_of, as_of + dt.timedelta(days=1)))
+    return as_doubles(live_views.category_today(today, as_of))
+
+
+def live_spend_by_day_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Spend, month to date and budget status of each holder and day, over the archive and the live topic."""
+    table = purchases.spend_table(spark, out or scratch_folder(spark, "spend-by-day"))
+    lines = spark.readStream.schema(TXN_LINES).parquet(f"{root}/txn_lines.parque[t]")
+    _run(purchases.start_spend_by_day(lines, _messages(spark, root), table, "available_now"))
+    return as_doubles(purchases.spend_by_day(table.read()))
