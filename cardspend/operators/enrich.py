@@ -47,8 +47,10 @@ def message_records(messages: DataFrame) -> DataFrame:
         F.col("value").alias("raw")], single_quotes=False).withColumn("reason", _parsed_reason())
 
 
-def typed(records: DataFrame) -> DataFrame:
-    """Typed history columns of records that passed validation."""
+def typed(records: DataFrame, *others) -> DataFrame:
+    """Typed history columns of records that passed validation, and ``others``.
+
+    For other records, each column may be null or hold what could be read."""
     d = parsed_date(F.col("date"))
     text = F.col("date")
     # a valid date is yyyy-MM-dd text, so its labels come straight from the text
@@ -59,7 +61,7 @@ def typed(records: DataFrame) -> DataFrame:
         F.col("source"), d.alias("date"), month.alias("month"),
         quarter.alias("quarter"), F.col("day_of_week"), F.col("time"),
         F.col("name"), F.col("trans_type"), cents("amount").alias("amount"),
-        event_time(d, F.col("time")).alias("event_ts"))
+        event_time(d, F.col("time")).alias("event_ts"), *others)
 
 
 def enrich(records: DataFrame, on_invalid: str = "fail") -> DataFrame:

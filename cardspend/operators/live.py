@@ -17,12 +17,12 @@ from cardspend.operators.common import month_of, zero_if_null
 LOG_KEYS = ["name", "date", "time"]
 
 
-def live_rows(parsed: DataFrame) -> DataFrame:
-    """Valid parsed messages as typed rows with cent amounts and event time."""
+def live_rows(parsed: DataFrame, *others: str) -> DataFrame:
+    """Valid parsed messages as typed rows with cent amounts and event time, and ``others`` of their columns."""
     d = parsed_date(F.col("date"))
     return parsed.where(F.col("is_valid")).select(
         "name", d.alias("date"), "time", "day_of_week", "trans_type",
-        cents("amount").alias("amount"), event_time(d, F.col("time")).alias("event_ts"))
+        cents("amount").alias("amount"), event_time(d, F.col("time")).alias("event_ts"), *others)
 
 
 def largest_purchase(amount: str = "amount") -> Column:

@@ -141,9 +141,10 @@ def _quarter(day: dt.date) -> str:
     return f"{day.year}-Q{(day.month - 1) // 3 + 1}"
 
 
-def rewrite_months(spark: SparkSession, history_since, root: str, months: list[dt.date], cutoff: dt.date) -> None:
+def rewrite_months(spark: SparkSession, history_since, root: str, months: list[dt.date], cutoff: dt.date,
+                   notes: dict | None = None) -> None:
     """Recompute the months that hold the given days, and their quarters, from whole periods of history
-    before ``cutoff``; publish them together with the new cutoff."""
+    before ``cutoff``; publish them together with the new cutoff and ``notes``."""
     first = min(months)
     quarter_start = dt.date(first.year, 3 * ((first.month - 1) // 3) + 1, 1)
     hist = history_since(quarter_start).where(
@@ -151,7 +152,8 @@ def rewrite_months(spark: SparkSession, history_since, root: str, months: list[d
     hist = materialize(spark, hist.where(F.col("quarter").isin(sorted({_quarter(m) for m in months}))), "refresh-history")
     fresh = summaries_of(hist.where(F.col("month").isin(sorted({f"{m:%Y-%m}" for m in months}))))
     fresh["quarterly_category_percentile"] = A.quarterly_category_percentile(hist)
-    store.publish(spark, root, _staged(spark, fresh, root, store.read_state(spark, root).parts), cutoff)
+    store.publish(spark, root, _staged(spark, fresh, root, store.read_state(spark, root).parts), cutoff,
+                  notes=notes)
 
 
 def daily_refresh(spark: SparkSession, history_since, root: str, start: dt.date,

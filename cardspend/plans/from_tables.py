@@ -20,6 +20,7 @@ from cardspend.operators import enrich as E
 from cardspend.operators import issuer as I
 from cardspend.operators import live as L
 from cardspend.operators import quality as Q
+from cardspend.operators import requests as RQ
 from cardspend.operators import series as SR
 from cardspend.operators import summaries as A
 from cardspend.plans import batch as B
@@ -148,12 +149,17 @@ def category_quarter_slice(spark: SparkSession, root: str, quarter: str = "2016-
     return as_doubles(A.category_quarter_slice(history, quarter, category))
 
 
-def summary_lookup(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 7) -> DataFrame:
+def summary_lookup(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 7, parts: int = 16,
+                   out: str | None = None) -> DataFrame:
+    """Daily rows of the requested holders, read from a stored summary split into ``parts`` by holder.
+
+    Only the months of the look-back are stored; they are all that a lookup opens."""
     start = as_of - dt.timedelta(days=days)
-    # the daily rows of the window only need the history of the window
-    daily = A.daily_summary(load_history(spark, root, before=as_of, since=start))
+    folder = out or scratch_folder(spark, "daily-summary")
+    daily = A.daily_summary(load_history(spark, root, before=as_of, since=start.replace(day=1)))
+    store.publish(spark, folder, {"daily_summary": store.stage_summary(daily, "daily_summary", folder, parts)}, as_of, parts=parts)
     names = read_table(spark, root, "holder_requests").select(F.col("name_entered").alias("name"))
-    return as_doubles(store.lookup_summary(daily, names, start, as_of))
+    return as_doubles(store.lookup_stored(spark, "daily_summary", folder, names, start, as_of))
 
 
 # -- live spend -------------------------------------------------------------------
@@ -181,6 +187,22 @@ def budget_alerts(spark: SparkSession, root: str, as_of: dt.date = AS_OF, budget
     return as_doubles(L.budget_alerts(L.month_to_date(monthly, today, as_of), budget))
 
 
+def spend_at_request(spark: SparkSession, root: str, as_of: dt.date = AS_OF, budget: float = 2000,
+                     summaries: str | None = None) -> DataFrame:
+    """Each request's spend and budget status when it was made.
+
+    ``summaries`` is a summary store at cutoff ``as_of``; without one, the month's summary is stored first."""
+    if summaries is None:
+        summaries = scratch_folder(spark, "month-summary")
+        monthly = A.monthly_summary(_month_history(spark, root, as_of))
+        store.publish(spark, summaries, {"monthly_summary": store.stage_summary(monthly, "monthly_summary", summaries)}, as_of)
+    store.check_cutoff(spark, summaries, as_of)
+    monthly = store.read_summary(spark, "monthly_summary", summaries, periods=[f"{as_of:%Y-%m}"])
+    parsed = M.parse_messages(live_messages(spark, root))
+    purchases = B.materialize(spark, L.live_rows(parsed, "timestamp").select("name", "date", "timestamp", "amount"), "purchases")
+    return as_doubles(RQ.spend_at_request(read_table(spark, root, "holder_requests"), purchases, monthly, as_of, budget))
+
+
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_message_report(M.parse_messages(live_messages(spark, root)))
 

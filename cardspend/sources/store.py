@@ -102,6 +102,7 @@ class State:
     cutoff: str | None = None
     parts: int = 1
     tables: dict[str, dict[str, str]] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 def read_state(spark: SparkSession, root: str) -> State:
@@ -111,15 +112,16 @@ def read_state(spark: SparkSession, root: str) -> State:
 
 
 def publish(spark: SparkSession, root: str, builds: dict[str, dict[str, str]], cutoff: dt.date | None = None,
-            replace_all: bool = False, parts: int | None = None) -> None:
+            replace_all: bool = False, parts: int | None = None, notes: dict | None = None) -> None:
     """Make staged periods current, all at once.
 
-    Other periods stay, unless ``replace_all``; a missing ``cutoff`` leaves the stored one.
+    Other periods and notes stay, unless ``replace_all``; a missing ``cutoff`` leaves the stored one.
     """
     while True:
         old = read_state(spark, root)
         tables = builds if replace_all else old.tables | {t: old.tables.get(t, {}) | new for t, new in builds.items()}
-        state = State(old.number + 1, cutoff.isoformat() if cutoff else old.cutoff, parts or old.parts, tables)
+        state = State(old.number + 1, cutoff.isoformat() if cutoff else old.cutoff, parts or old.parts, tables,
+                      ({} if replace_all else old.notes) | (notes or {}))
         try:
             return Folder(spark, root).write_new(f"state/{state.number:09}.json", json.dumps(vars(state)))
         except FileExistsError:  # another job published meanwhile

@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardspend.operators import as_doubles
 from cardspend.operators import summaries as A
@@ -21,12 +22,14 @@ from cardspend.streaming.topic import read_topic_stream
 AS_OF = dt.date(2016, 6, 15)
 
 
-def _messages(spark, root, topics="card-transactions"):
+def messages(spark: SparkSession, root: str, topics: str = "card-transactions") -> DataFrame:
+    """The folder's messages as a stream."""
     # the pattern makes the file source take the table as one file and as a folder of files alike
     return read_topic_stream(spark, f"{root}/txn_messages.parque[t]", topics)
 
 
-def _run(query):
+def run(query: StreamingQuery) -> None:
+    """Wait until a query has drained its sources; raise what stopped it, if anything did."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -34,16 +37,16 @@ def _run(query):
 
 def live_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = out or scratch_folder(spark, "live-log")
-    msgs = _messages(spark, root)
-    _run(ingest.start_quarantine(msgs, f"{folder}/quarantine", f"{folder}/_checkpoints/quarantine",
+    msgs = messages(spark, root)
+    run(ingest.start_quarantine(msgs, f"{folder}/quarantine", f"{folder}/_checkpoints/quarantine",
                                  "available_now"))
-    _run(ingest.start_live_log(msgs, f"{folder}/log", f"{folder}/_checkpoints/log", "available_now"))
+    run(ingest.start_live_log(msgs, f"{folder}/log", f"{folder}/_checkpoints/log", "available_now"))
     return as_doubles(ingest.read_log(spark, f"{folder}/log"))
 
 
 def archive_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = out or scratch_folder(spark, "archive")
-    _run(ingest.start_archive(_messages(spark, root), f"{folder}/archive",
+    run(ingest.start_archive(messages(spark, root), f"{folder}/archive",
                               f"{folder}/_checkpoints/archive", "available_now"))
     return ingest.read_archive(spark, f"{folder}/archive")
 
@@ -51,15 +54,15 @@ def archive_messages(spark: SparkSession, root: str, out: str | None = None) ->
 def read_topic(spark: SparkSession, root: str, topics: str = "card-transactions",
                out: str | None = None) -> DataFrame:
     folder = out or scratch_folder(spark, "topic-copy")
-    _run(ingest.start_topic_copy(_messages(spark, root, topics), f"{folder}/messages",
+    run(ingest.start_topic_copy(messages(spark, root, topics), f"{folder}/messages",
                                  f"{folder}/_checkpoints/messages", "available_now"))
-    return spark.read.schema(_messages(spark, root, topics).schema).parquet(f"{folder}/messages")
+    return spark.read.schema(messages(spark, root, topics).schema).parquet(f"{folder}/messages")
 
 
 def live_spend_today_stream(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                             out: str | None = None) -> DataFrame:
     folder = out or scratch_folder(spark, "spend-today")
-    _run(live_views.start_spend_today(_messages(spark, root), as_of, f"{folder}/spend_today",
+    run(live_views.start_spend_today(messages(spark, root), as_of, f"{folder}/spend_today",
                                       f"{folder}/_checkpoints/spend_today", "available_now"))
     return as_doubles(live_views.read_spend_today(spark, f"{folder}/spend_today"))
 
@@ -70,7 +73,7 @@ def live_budget_status_stream(spark: SparkSession, root: str, as_of: dt.date = A
     history = load_history(spark, root).where(F.col("date") < F.lit(as_of))
     store.write_summary(A.monthly_summary(history), "monthly_summary", f"{folder}/summaries")
     monthly = store.read_summary(spark, "monthly_summary", f"{folder}/summaries")
-    _run(live_views.start_budget_status(_messages(spark, root), monthly, as_of, f"{folder}/status",
+    run(live_views.start_budget_status(messages(spark, root), monthly, as_of, f"{folder}/status",
                                         f"{folder}/_checkpoints/status", trigger="available_now"))
     return as_doubles(live_views.read_budget_status(spark, f"{folder}/status"))
 
@@ -78,7 +81,7 @@ def live_budget_status_stream(spark: SparkSession, root: str, as_of: dt.date = A
 def live_category_today_stream(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                                out: str | None = None) -> DataFrame:
     log = purchases.log_table(spark, out or scratch_folder(spark, "category-today"))
-    _run(purchases.start_log(_messages(spark, root), log, "available_now"))
+    run(purchases.start_log(messages(spark, root), log, "available_now"))
     today = purchases.log_rows(log.read(as_of, as_of + dt.timedelta(days=1)))
     return as_doubles(live_views.category_today(today, as_of))
 
@@ -87,5 +90,5 @@ def live_spend_by_day_stream(spark: SparkSession, root: str, out: str | None = N
     """Spend, month to date and budget status of each holder and day, over the archive and the live topic."""
     table = purchases.spend_table(spark, out or scratch_folder(spark, "spend-by-day"))
     lines = spark.readStream.schema(TXN_LINES).parquet(f"{root}/txn_lines.parque[t]")
-    _run(purchases.start_spend_by_day(lines, _messages(spark, root), table, "available_now"))
+    run(purchases.start_spend_by_day(lines, messages(spark, root), table, "available_now"))
     return as_doubles(purchases.spend_by_day(table.read()))

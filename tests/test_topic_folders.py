@@ -37,8 +37,8 @@ def test_refresh_reads_a_line_that_landed_months_early(spark, tmp_folder):
     assert read.select(F.col("date").cast("string")).collect() == [("2016-06-10",)]
 
 
-def test_build_refuses_a_folder_with_a_later_cutoff(spark, data_root, tmp_folder):
-    source = f"{data_root}/sf0.001"
-    from_tables.build_summaries(spark, source, dt.date(2016, 6, 15), tmp_folder)
-    with pytest.raises(ValueError, match="new folder"):
-        from_tables.build_summaries(spark, source, dt.date(2016, 4, 1), tmp_folder)
+def test_a_rebuild_at_an_earlier_cutoff_equals_a_fresh_build(spark, data_root, tmp_path):
+    source, again, fresh = f"{data_root}/sf0.001", str(tmp_path / "again"), str(tmp_path / "fresh")
+    from_tables.build_summaries(spark, source, dt.date(2016, 6, 15), again)
+    manifests = [sorted(from_tables.build_summaries(spark, source, dt.date(2016, 4, 1), out).collect()) for out in (again, fresh)]
+    assert manifests[0] == manifests[1]
