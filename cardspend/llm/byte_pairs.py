@@ -32,7 +32,7 @@ from cardspend.llm import words
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Text bytes whose distinct words are encoded together.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 # The fold takes time quadratic in a word's length, so longer ones (an endless
 # run of letters, say) go to the tokenizer library's linear merge instead.

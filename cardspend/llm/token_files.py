@@ -33,7 +33,7 @@ LANES = 1024
 SCALE_BITS = 20
 BLOCK_TOKENS = 1 << 20
 CHECKPOINT_STEPS = 256
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20  # of text whose distinct words are encoded together
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _SCALE = np.uint64(SCALE_BITS)
@@ -186,7 +186,9 @@ def write(documents: DataFrame, path: str, tokenizer_json: str, end_id: int) ->
         if held:
             yield block(held)
 
-    tokens.mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks")
+    # a stored table is read back in any order
+    in_order = tokens.repartitionByRange(partitions, "part", "before").sortWithinPartitions("part", "before")
+    in_order.mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks")
     spark.createDataFrame([(frequency.tolist(),)], "frequency array<bigint>").write.parquet(f"{path}/frequencies")
 
 

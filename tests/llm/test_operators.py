@@ -58,6 +58,17 @@ def test_token_files_give_back_all_ids_in_order(spark, documents, tokenizers_fol
         at += len(row.ids)
 
 
+def test_token_blocks_ascend_by_document(spark, tokenizers_folder, tmp_folder, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_TOKENS", 300)
+    rows = spark.range(500).selectExpr("id * 7 % 500 as doc_id", "repeat('some words ', int(id * 13 % 40)) as text").repartition(9)
+    with open(f"{tokenizers_folder}/word_bpe_49k.json", encoding="utf-8") as f:
+        token_files.write(rows, tmp_folder, f.read(), 2)
+    files = sorted(os.listdir(f"{tmp_folder}/blocks"))
+    blocks = [r for name in files if name.endswith(".parquet") for r in spark.read.parquet(f"{tmp_folder}/blocks/{name}").collect()]
+    assert [i for r in blocks for i in r.doc_ids] == list(range(500))
+    assert [r.starts[0] for r in blocks] == [sum(b.n_tokens for b in blocks[:i]) for i in range(len(blocks))]
+
+
 def test_token_files_of_texts_with_every_separator(spark, tokenizers_folder, tmp_folder):
     # deliberately damaged text, made up for this test
     texts = ["".join(map(chr, range(1, 9))) + "abc def", "plain words", "", "a\x01b \x02"]
