@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 
 from cardspend.operators import as_doubles
 from cardspend.operators import categories as C
+from cardspend.operators import copies as CP
 from cardspend.operators import enrich as E
+from cardspend.operators import forecast as FC
+from cardspend.operators import holder_sums as HS
 from cardspend.operators import issuer as I
 from cardspend.operators import live as L
+from cardspend.operators import names as N
 from cardspend.operators import quality as Q
 from cardspend.operators import requests as RQ
+from cardspend.operators import segments as SG
 from cardspend.operators import series as SR
 from cardspend.operators import summaries as A
 from cardspend.plans import batch as B
@@ -43,12 +48,16 @@ def _history_before(spark, root, as_of):
     return load_history(spark, root, before=as_of)
 
 
-def _live_state(spark, root, as_of):
-    """Monthly summary before ``as_of``, the log and spend today of known holders."""
-    monthly = A.monthly_summary(_history_before(spark, root, as_of))
-    log = load_log(spark, root)
-    today = L.spend_today(log, as_of, L.known_holders(monthly, log, as_of))
-    return monthly, log, today
+def _sums(spark, root, as_of, periods):
+    """Today's spend and the sums of some periods of every known holder, from one pass over each table."""
+    live = L.live_rows(M.parse_messages(live_messages(spark, root)))
+    return HS.holder_sums(_history_before(spark, root, as_of), live, as_of, periods)
+
+
+def _month_to_date(spark, root, as_of):
+    month = {"before": HS.between(as_of.replace(day=1), as_of)}
+    return _sums(spark, root, as_of, month).select(
+        "name", "sum_today", (F.col("before") + F.col("sum_today")).cast(HS.SUM).alias("sum_this_month"))
 
 
 # -- parsing and validation ---------------------------------------------------
@@ -169,22 +178,19 @@ def coalesce_same_second(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_today(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return as_doubles(_live_state(spark, root, as_of)[2])
+    return as_doubles(_sums(spark, root, as_of, {}))
 
 
 def month_to_date(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    monthly, _, today = _live_state(spark, root, as_of)
-    return as_doubles(L.month_to_date(monthly, today, as_of))
+    return as_doubles(_month_to_date(spark, root, as_of))
 
 
 def budget_status(spark: SparkSession, root: str, as_of: dt.date = AS_OF, budget: float = 2000) -> DataFrame:
-    monthly, _, today = _live_state(spark, root, as_of)
-    return as_doubles(L.budget_status(L.month_to_date(monthly, today, as_of), budget))
+    return as_doubles(L.budget_status(_month_to_date(spark, root, as_of), budget))
 
 
 def budget_alerts(spark: SparkSession, root: str, as_of: dt.date = AS_OF, budget: float = 2000) -> DataFrame:
-    monthly, _, today = _live_state(spark, root, as_of)
-    return as_doubles(L.budget_alerts(L.month_to_date(monthly, today, as_of), budget))
+    return as_doubles(L.budget_alerts(_month_to_date(spark, root, as_of), budget))
 
 
 def spend_at_request(spark: SparkSession, root: str, as_of: dt.date = AS_OF, budget: float = 2000,
@@ -214,23 +220,65 @@ def archive_lateness(spark: SparkSession, root: str) -> DataFrame:
 # -- series -------------------------------------------------------------------------
 
 def daily_series(spark: SparkSession, root: str, as_of: dt.date = AS_OF, days: int = 7) -> DataFrame:
-    daily = A.daily_summary(_history_before(spark, root, as_of))
-    log = load_log(spark, root)
-    # the names of any summary of history before as_of are the history holders
-    today = L.spend_today(log, as_of, L.known_holders(daily, log, as_of))
-    return as_doubles(SR.daily_series(daily, today, as_of, days))
+    *earlier, today = SR.daily_points(as_of, days)
+    sums = _sums(spark, root, as_of, {f"p{i}": F.col("date") == F.lit(d) for i, d in enumerate(earlier)})
+    return as_doubles(HS.series(sums, "date", {d: f"p{i}" for i, d in enumerate(earlier)} | {today: "sum_today"}))
 
 
 def monthly_series(spark: SparkSession, root: str, as_of: dt.date = AS_OF, months: int = 3) -> DataFrame:
-    monthly, log, today = _live_state(spark, root, as_of)
-    return as_doubles(SR.monthly_series(monthly, L.month_to_date(monthly, today, as_of), as_of, months))
+    points = SR.monthly_points(as_of, months)
+    first = [dt.date.fromisoformat(f"{m}-01") for m in points] + [as_of]
+    sums = _sums(spark, root, as_of, {f"p{i}": HS.between(first[i], first[i + 1]) for i in range(months + 1)})
+    sums = sums.withColumn(f"p{months}", (F.col(f"p{months}") + F.col("sum_today")).cast(HS.SUM))
+    return as_doubles(HS.series(sums, "month", {m: f"p{i}" for i, m in enumerate(points)}))
+
+
+def _weekday_sums(spark, root, as_of, weeks):
+    """Sums of the same weekday in earlier weeks, of rows filed under that weekday, with their dates."""
+    earlier = SR.weekday_points(as_of, weeks)[:-1]
+    filed = F.col("day_of_week") == as_of.isoweekday()
+    names = [f"p{i}" for i in range(weeks)]
+    return _sums(spark, root, as_of, {n: filed & (F.col("date") == F.lit(d)) for n, d in zip(names, earlier)}), dict(zip(earlier, names))
 
 
 def weekday_series(spark: SparkSession, root: str, as_of: dt.date = AS_OF, weeks: int = 5) -> DataFrame:
-    dow = A.day_of_week_summary(_history_before(spark, root, as_of))
-    log = load_log(spark, root)
-    today = L.spend_today(log, as_of, L.known_holders(dow, log, as_of))
-    return as_doubles(SR.weekday_series(dow, today, as_of, weeks))
+    sums, earlier = _weekday_sums(spark, root, as_of, weeks)
+    return as_doubles(HS.series(sums, "date", earlier | {as_of: "sum_today"}))
+
+
+def holder_anomalies(spark: SparkSession, root: str, as_of: dt.date = AS_OF, factor: float = 3, weeks: int = 5) -> DataFrame:
+    """Holders whose spend today is far above their mean for the weekday."""
+    sums, earlier = _weekday_sums(spark, root, as_of, weeks)
+    return HS.anomalies(sums, list(earlier.values()), factor)
+
+
+# -- holders ------------------------------------------------------------------------------
+
+def month_end_forecast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2016, 5, 15), budget: float = 2000) -> DataFrame:
+    """What each holder will have spent by month end, forecast at ``as_of``."""
+    observed = FC.observed_months(_history_before(spark, root, as_of), as_of)
+    return FC.month_end_forecast(B.materialize(spark, observed, "observed-months"), as_of, budget)
+
+
+def holder_segments(spark: SparkSession, root: str, as_of: dt.date = AS_OF, k: int = 5, out: str | None = None) -> DataFrame:
+    """Segment of each holder; the segments' sizes and mean shares are written to ``<out>/segments``."""
+    history = B.materialize(spark, _history_before(spark, root, as_of).select("name", "trans_type", "amount"), "category-spend")
+    found = SG.segment(B.materialize(spark, SG.category_shares(history), "shares"), k)
+    SG.segment_means(found).write.parquet(f"{out or scratch_folder(spark, 'holder-segments')}/segments")
+    return found.select("name", "segment")
+
+
+def resolve_holder_names(spark: SparkSession, root: str) -> DataFrame:
+    """The holder that each spelling of a name means."""
+    messages = M.parse_messages(live_messages(spark, root)).where("is_valid")
+    bought = load_history(spark, root).select("name").unionByName(messages.select("name"))
+    asked = read_table(spark, root, "holder_requests").select("name_entered", F.lit(0).cast("long"))
+    return N.resolve_names(bought.select(F.col("name").alias("spelling"), F.lit(1).cast("long").alias("purchases")).union(asked))
+
+
+def overstated_spend(spark: SparkSession, root: str) -> DataFrame:
+    """How much repeated records add to each holder's months."""
+    return as_doubles(CP.overstated_spend(history_records(spark, root).unionByName(E.message_records(live_messages(spark, root)))))
 
 
 # -- categories ------------------------------------------------------------------------
