@@ -23,10 +23,9 @@ MESSAGE_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "fals
 
 # String fields are read as variants, which know whether the value was a string:
 # as plain strings, a JSON number or object would be taken by its text.
-_READ_AS = T.StructType([
-    T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in WIRE])
+_READ_AS = [T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in WIRE]
 # The record stands before an end mark, which is reached only if the text is closed.
-_ENCLOSED = T.StructType([T.StructField("records", T.ArrayType(_READ_AS)), T.StructField("end", T.IntegerType())])
+_ENCLOSED = T.ArrayType(T.StructType([*_READ_AS, T.StructField("end_mark", T.LongType())]))
 
 
 def _string(field: str) -> Column:
@@ -36,9 +35,10 @@ def _string(field: str) -> Column:
 def parse_records(df: DataFrame, text: str, keep: list, single_quotes: bool = True) -> DataFrame:
     """``keep`` columns of ``df`` plus the six wire fields parsed from ``text``.
 
-    The text is parsed as the only element of an array inside an object, so
-    that trailing content, a stray bracket, a second object, a bare value or a
-    blank line is rejected instead of silently accepted. It is parsed once,
+    The text is parsed as the first of two array elements; the second holds a
+    hash of the text, which no text can contain by intent or accident. So
+    trailing content, a stray bracket, a second object, a bare value or a
+    blank line is rejected instead of silently accepted. The text is parsed once,
     into a hidden column, which a generator (``inline_outer``) turns into the
     six fields: one row for a complete record, one row of nulls otherwise.
     Filters on the fields cannot move below a generator, so the JSON parse is
@@ -46,9 +46,10 @@ def parse_records(df: DataFrame, text: str, keep: list, single_quotes: bool = Tr
     string is null.
     """
     options = LINE_OPTIONS if single_quotes else MESSAGE_OPTIONS
-    enclosed = F.from_json(F.concat(F.lit('{"records":['), F.col(text), F.lit('],"end":1}')), _ENCLOSED, options)
-    staged = df.select(*keep, enclosed.alias("_parsed"))
-    kept = [c for c in staged.columns if c != "_parsed"]
-    complete = (F.col("_parsed.end") == 1) & (F.size("_parsed.records") == 1)
-    fields = staged.select(*kept, F.inline_outer(F.when(complete, F.col("_parsed.records"))))
+    mark = F.xxhash64(text)
+    enclosed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(',{"end_mark":'), mark.cast("string"), F.lit("}]")), _ENCLOSED, options)
+    staged = df.select(*keep, enclosed.alias("_parsed"), mark.alias("_mark"))
+    kept = [c for c in staged.columns if c not in ("_parsed", "_mark")]
+    complete = (F.size("_parsed") == 2) & (F.col("_parsed")[1]["end_mark"] == F.col("_mark"))
+    fields = staged.select(*kept, F.inline_outer(F.when(complete, F.slice("_parsed", 1, 1))))
     return fields.select(*kept, *[_string(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in WIRE])

@@ -171,3 +171,14 @@ def test_budget_bands_with_a_per_holder_budget(spark):
                                 (-5.0, 2000.0), (150.0, 300.0), (299.0, 300.0)], "spend double, budget double")
     bands = [r[0] for r in df.select(budget_band("spend", F.col("budget"))).collect()]
     assert bands == ["well_under", "on_track", "near_limit", "over_budget", "well_under", "on_track", "near_limit"]
+
+
+def test_texts_that_close_the_record_early_are_no_records(spark):
+    """Made-up texts that hold one complete object and then more."""
+    from cardspend.sources.records import parse_records
+    record = '{"date":"2016-06-15","day_of_week":3,"time":"12-00-00","name":"u1","trans_type":"toy","amount":5}'
+    ends = ["", "]", "]}", '],"end":1}', '],"end":1,"x":[', ',{"end_mark":1}', ',{"end_mark":1}]', ",", ",null", " x", ', {"a":"']
+    texts = spark.createDataFrame([(i, record + end) for i, end in enumerate(ends)] + [(99, None), (98, "null"), (97, f"[{record}]")], "i int, t string")
+    found = parse_records(texts, "t", ["i"], single_quotes=False).collect()
+    assert len(found) == len(ends) + 3
+    assert [r.i for r in found if r["name"] is not None] == [0]
