@@ -10,14 +10,17 @@ pairs left are ranked again by exact cosine in double precision.
 Lists are compared in blocks of bounded size, and a block returns counts and a
 spanning forest of its links, never all pairs.
 
-* Vectors that are null, empty, zero, of another length than most, or hold null
-  or non-finite components link with nothing.
+* Vectors that are null, empty or zero, or hold null or non-finite components,
+  link with nothing.
+* Vectors link with others of their length only. Each length that occurs more than
+  once has its own centres and lists.
 * Repeated rows link with each other; ids may repeat. Other columns are left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -154,19 +157,11 @@ def _compared(batches: Iterator[pa.RecordBatch], centres: np.ndarray, books: np.
     yield out(judged(held) if held else [])
 
 
-def classes(embeddings: DataFrame) -> DataFrame:
-    """One row (vec_id, n_links, component_id, kept) per vector (vec_id, embedding)."""
-    vectors = stored(embeddings.select("vec_id", "embedding").mapInArrow(_usable, "vec_id bigint, vector binary")
-                     .withColumn("uid", F.monotonically_increasing_id()), "vectors")
-    width = vectors.where("vector is not null").groupBy(F.length("vector").alias("bytes")).count() \
-        .orderBy(F.desc("count"), F.desc("bytes")).first()
-    if width is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    usable = vectors.where(F.length("vector") == width["bytes"])
+def _links(usable: DataFrame, width: int, count: int) -> DataFrame:
+    """(a, b, n_links) of ``count`` usable vectors of ``width`` bytes: counts and a spanning forest of their links."""
     drawn = usable.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()
-    sample = _unit(drawn, width["bytes"] // 8)
-    lists = int(min(MAX_LISTS, len(sample), max(1, LISTS_PER_ROOT * width["count"] ** 0.5)))
+    sample = _unit(drawn, width // 8)
+    lists = int(min(MAX_LISTS, len(sample), max(1, LISTS_PER_ROOT * count ** 0.5)))
     centres, books = fit(sample, lists)
     probes = min(PROBES, len(centres))
 
@@ -196,8 +191,19 @@ def classes(embeddings: DataFrame) -> DataFrame:
         .withColumn("i", part("members")).withColumn("j", every("visitors")).select(columns)
     visitors = visits.join(sides, "list").withColumn("member", F.lit(False)) \
         .withColumn("j", part("visitors")).withColumn("i", every("members")).select(columns)
-    links = stored(members.unionAll(visitors).repartition("list", "i", "j").sortWithinPartitions("list", "i", "j")
+    return stored(members.unionAll(visitors).repartition("list", "i", "j").sortWithinPartitions("list", "i", "j")
                    .mapInArrow(lambda b: _compared(b, centres, books), "a bigint, b bigint, n_links bigint"), "links")
+
+
+def classes(embeddings: DataFrame) -> DataFrame:
+    """One row (vec_id, n_links, component_id, kept) per vector (vec_id, embedding)."""
+    vectors = stored(embeddings.select("vec_id", "embedding").mapInArrow(_usable, "vec_id bigint, vector binary")
+                     .withColumn("uid", F.monotonically_increasing_id()), "vectors")
+    widths = vectors.where("vector is not null").groupBy(F.length("vector").alias("bytes")).count().where("count > 1").collect()
+    if not widths:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                              F.lit(True).alias("kept"))
+    links = reduce(DataFrame.unionAll, [_links(vectors.where(F.length("vector") == w["bytes"]), w["bytes"], w["count"]) for w in widths])
     counts = links.groupBy(F.col("a").alias("uid")).agg(F.sum("n_links").alias("n_links"))
     found = vectors.select("uid", "vec_id").join(counts, "uid", "left") \
         .join(components(links).withColumnRenamed("node", "uid"), "uid", "left") \

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardspend.llm import hard_negatives, neighbour_graph
+from cardspend.llm import hard_negatives, near_vectors, neighbour_graph
 
 SCHEMA = "vec_id long, embedding array<float>, label int, rank string"
 ODD = [(9001, None, 1, "x"), (9002, [], 1, "x"), (9003, [0.0] * 8, 1, "x"), (9004, [1.0, None] * 4, 2, "x"),
@@ -83,3 +83,11 @@ def test_hard_negatives_equal_a_plain_version(spark, vectors, monkeypatch):
 
 def test_no_rows_give_no_negatives(spark):
     assert hard_negatives.mine(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_near_vectors_of_every_length_link(spark):
+    rows = [(i, [float(i), 1.0] + [0.0] * 6, 0, "") for i in range(0, 60, 20)] + [(i, [1.0, 2.0, 3.0], 0, "") for i in (100, 101)] + \
+        [(102, [-1.0, 2.0, 3.0], 0, ""), (103, [5.0], 0, ""), (104, [1.0, 2.0], 0, "")]
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: (0, 0, True), 20: (1, 20, True), 40: (1, 20, False), 100: (1, 100, True), 101: (1, 100, False),
+                     102: (0, 102, True), 103: (0, 103, True), 104: (0, 104, True)}
