@@ -3,7 +3,8 @@
 Each task dictionary-codes its documents, so that a word is encoded once for a
 block of texts. Spark's higher-order functions then fold the ranked merges over
 the byte arrays of these distinct words, looking ranks up in a literal table.
-No rows are shuffled. Decoding concatenates the byte strings of the ids.
+Blocks are shuffled once in between, so that a core never runs the Python workers
+of both steps beside the fold. Decoding concatenates the byte strings of the ids.
 
 * A null or empty text gives an empty list of ids.
 * Repeated rows stay; each is encoded by itself.
@@ -197,7 +198,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
         lambda batches: _split(batches, text, ranks),
         "rows binary, codes binary, counts binary, words array<array<bigint>>, "
         "long_at array<bigint>, long_ids array<array<bigint>>")
-    folded = blocks.withColumn("words", F.transform("words", lambda w: fold_merges(w, _literal(cells), _literal(shift))))
+    folded = blocks.repartition("codes").withColumn("words", F.transform("words", lambda w: fold_merges(w, _literal(cells), _literal(shift))))
     kept = [field for field in documents.schema if field.name != text]
     return folded.mapInArrow(_join, T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 
