@@ -44,10 +44,14 @@ class Summaries:
         With ``as_of``, the daily, weekday and category summaries are limited
         to the months a holder page for that day reads (the series' look-back
         and the current month), so the read prunes all other month folders.
+        Summaries that cover history up to another day are refused.
         The monthly summary stays whole: its names are the known holders, and
         the monthly series' own month filter prunes it.
         """
-        needed = {} if as_of is None else page_months(as_of)
+        needed = {}
+        if as_of is not None:
+            store.check_cutoff(spark, root, as_of)
+            needed = page_months(as_of)
 
         def r(table):
             return store.read_summary(spark, table, root, periods=needed.get(table))
