@@ -23,6 +23,7 @@ from cardspend.operators import holder_sums as HS
 from cardspend.operators import issuer as I
 from cardspend.operators import live as L
 from cardspend.operators import names as N
+from cardspend.operators import pages as P
 from cardspend.operators import quality as Q
 from cardspend.operators import requests as RQ
 from cardspend.operators import segments as SG
@@ -326,7 +327,7 @@ def category_average_per_buyer(spark: SparkSession, root: str, as_of: dt.date =
 
 
 def top_categories_vs_peers(spark: SparkSession, root: str, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
-    user_cat = A.user_category_summary(_month_history(spark, root, as_of))
+    user_cat = B.materialize(spark, A.user_category_summary(_month_history(spark, root, as_of)), "user-categories")
     mtd = C.category_month_to_date(user_cat, load_log(spark, root), as_of)
     top = C.top_categories(C.rank_categories(mtd), k)
     avg = C.category_average_per_buyer(A.category_all_from_user(user_cat))
@@ -362,35 +363,44 @@ def refresh_readiness(spark: SparkSession, root: str, quiet_hours: int = 24) ->
 
 # -- reports --------------------------------------------------------------------------------
 
-def _report_inputs(spark, root, as_of):
-    """History before ``as_of`` and the day's log, each parsed once and stored
-    under the checkpoint folder; the page's summaries are aggregated from the
-    stored history, so no part of the page parses the raw input again."""
-    stored = B.materialize_all(spark, {"report-history": load_history(spark, root, before=as_of),
-                                       "report-log": load_log(spark, root)})
-    return Summaries.from_history(stored["report-history"]), stored["report-log"]
+def _page_sums(spark, root, as_of):
+    """All holders' sums for their pages and the peers' averages, stored: one pass over history and messages,
+    and a row for each holder and category."""
+    rows = R.history_rows(_history_before(spark, root, as_of), load_log(spark, root), as_of)
+    sums = B.materialize(spark, P.page_sums(rows, as_of), "page-sums")
+    return sums, B.materialize(spark, P.peer_averages(sums), "peer-averages")
 
 
-def holder_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    summaries, log = _report_inputs(spark, root, as_of)
+def holder_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, summaries: str | None = None) -> DataFrame:
+    """The page of each request's holder, from the summaries stored in ``summaries`` at cutoff ``as_of`` if given."""
     requests = read_table(spark, root, "holder_requests")
-    return R.holder_report(requests, summaries, log, as_of)
+    if summaries is not None:
+        return R.holder_report(requests, Summaries.read(spark, summaries, as_of), load_log(spark, root), as_of)
+    return R.report_from_sums(requests, *_page_sums(spark, root, as_of), as_of)
 
 
-def holder_report_all(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    summaries, log = _report_inputs(spark, root, as_of)
-    return R.holder_report_all(summaries, log, as_of)
+def holder_report_all(spark: SparkSession, root: str, as_of: dt.date = AS_OF, summaries: str | None = None) -> DataFrame:
+    """The page of every known holder, from the summaries stored in ``summaries`` at cutoff ``as_of`` if given."""
+    if summaries is not None:
+        return R.holder_report_all(Summaries.read(spark, summaries, as_of), load_log(spark, root), as_of)
+    return P.pages(*_page_sums(spark, root, as_of), as_of)
 
 
-def issuer_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
-                  category: str | None = CATEGORY) -> DataFrame:
-    """Issuer page over the two summaries it reads, stored at cutoff ``as_of``."""
-    folder = scratch_folder(spark, "issuer-summaries")
-    history = load_history(spark, root, before=as_of)
-    store.write_summary(A.monthly_summary_all_users(history), "monthly_summary_all_users", folder)
-    store.write_summary(A.quarterly_category_percentile(history), "quarterly_category_percentile", folder)
-    return R.issuer_report(store.read_summary(spark, "monthly_summary_all_users", folder),
-                           store.read_summary(spark, "quarterly_category_percentile", folder), category)
+def issuer_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, category: str | None = CATEGORY,
+                  summaries: str | None = None) -> DataFrame:
+    """The issuer page, from the two summaries it reads.
+
+    ``summaries`` is a summary store at cutoff ``as_of``; without one, both are stored first, from one parse of history."""
+    if summaries is None:
+        summaries = scratch_folder(spark, "issuer-summaries")
+        history = B.materialize(spark, _history_before(spark, root, as_of).select(
+            "name", "month", "quarter", "trans_type", "amount"), "issuer-history")
+        made = {"monthly_summary_all_users": A.monthly_summary_all_users(history),
+                "quarterly_category_percentile": A.quarterly_category_percentile(history)}
+        store.publish(spark, summaries, {t: store.stage_summary(df, t, summaries) for t, df in made.items()}, as_of)
+    store.check_cutoff(spark, summaries, as_of)
+    return R.issuer_report(store.read_summary(spark, "monthly_summary_all_users", summaries),
+                           store.read_summary(spark, "quarterly_category_percentile", summaries), category)
 
 
 # -- batch jobs and checks --------------------------------------------------------------------

@@ -2,8 +2,7 @@
 
 A holder page holds today's spend, month to date, budget status, three
 gap-filled series and the top categories against peers. It is computed for
-a DataFrame of names at once: every series and the category list become
-sorted arrays of structs per holder. Each array has a fixed, small length
+a DataFrame of names at once. Each array of a page has a fixed, small length
 (8, 4, 6 points, at most k categories), so no group grows with the data.
 """
 
@@ -13,82 +12,45 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardspend.functions.budget import DEFAULT_CUTS
 from cardspend.operators import categories as C
 from cardspend.operators import issuer as I
-from cardspend.operators import live as L
-from cardspend.operators import series as SR
+from cardspend.operators import pages as P
 from cardspend.operators.common import month_of
 from cardspend.plans.inputs import Summaries
 
-CATEGORY_ITEM = T.StructType([
-    T.StructField("rank", T.IntegerType()), T.StructField("trans_type", T.StringType()),
-    T.StructField("total_transaction", T.DoubleType()), T.StructField("share", T.DoubleType()),
-    T.StructField("peer_average", T.DoubleType()),
-])
 
-
-def _series_array(series: DataFrame, period: str, alias: str) -> DataFrame:
-    item = F.struct(F.col(period).alias(period), F.col("total").cast("double").alias("total"))
-    return series.groupBy("name").agg(F.sort_array(F.collect_list(item)).alias(alias))
+def _asked(requests: DataFrame) -> DataFrame:
+    """Requests with a non-empty name, the name as entered."""
+    return requests.where(F.col("name_entered").isNotNull() & (F.col("name_entered") != "")) \
+        .select("request_id", F.col("name_entered").alias("name"))
 
 
 def holder_pages(names: DataFrame | None, summaries: Summaries, log: DataFrame, as_of: dt.date,
                  k: int = 5, budget: float = 2000, cuts: tuple[float, float] = DEFAULT_CUTS) -> DataFrame:
     """One page per distinct name of ``names``; unknown names get zeros and no categories.
 
-    With ``names=None`` the pages of every known holder are built, and the
-    inputs are used whole instead of being narrowed by semi joins.
+    With ``names=None`` the pages of every known holder are built: history before
+    ``as_of`` or log up to it.
     """
-    if names is None:
-        holders = L.known_holders(summaries.monthly, log, as_of)
-
-        def only(df):
-            return df
-    else:
+    parts = {"daily": summaries.daily, "weekday": summaries.day_of_week, "monthly": summaries.monthly,
+             "category": summaries.user_category}
+    rows = P.page_rows(log.where(F.col("date") <= F.lit(as_of)), "live", "transaction")
+    for kind, summary in parts.items():
+        rows = rows.unionByName(P.page_rows(summary, kind))
+    if names is not None:
         holders = names.select("name").where(F.col("name").isNotNull()).distinct()
-
-        def only(df):
-            return df.join(holders, "name", "left_semi")
-    log_h = only(log)
-    today = L.spend_today(log_h, as_of, holders)
-    monthly_h = only(summaries.monthly)
-    mtd = L.month_to_date(monthly_h, today, as_of)
-    status = L.budget_status(mtd, budget, cuts)
-
-    daily = SR.daily_series(only(summaries.daily), today, as_of)
-    monthly = SR.monthly_series(monthly_h, mtd, as_of)
-    weekday = SR.weekday_series(only(summaries.day_of_week), today, as_of)
-
-    cat_mtd = C.category_month_to_date(only(summaries.user_category), log_h, as_of)
-    ranked = C.ranked_with_share(cat_mtd).where(F.col("rank") <= k)
-    peers = (C.category_average_per_buyer(summaries.category_all)
-             .where(F.col("month") == month_of(as_of))
-             .select("trans_type", F.col("average_per_buyer").alias("peer_average")))
-    cat_item = F.struct(F.col("rank"), F.col("trans_type"),
-                        F.col("total_transaction").cast("double").alias("total_transaction"),
-                        F.col("share"), F.col("peer_average"))
-    cats = (ranked.join(peers, "trans_type", "left").groupBy("name")
-            .agg(F.sort_array(F.collect_list(cat_item)).alias("categories")))
-
-    page = (status.join(_series_array(daily, "date", "daily"), "name")
-            .join(_series_array(monthly, "month", "monthly"), "name")
-            .join(_series_array(weekday, "date", "weekday"), "name")
-            .join(cats, "name", "left"))
-    return page.select(
-        "name", F.col("sum_today").cast("double").alias("sum_today"),
-        F.col("sum_this_month").cast("double").alias("sum_this_month"), "status",
-        "daily", "monthly", "weekday",
-        F.coalesce(F.col("categories"), F.array().cast(T.ArrayType(CATEGORY_ITEM))).alias("categories"))
+        rows = rows.join(holders, "name", "left_semi").unionByName(P.page_rows(holders, "asked", None))
+    peers = C.category_average_per_buyer(summaries.category_all).where(F.col("month") == month_of(as_of)) \
+        .select("trans_type", F.col("average_per_buyer").alias("peer_average"))
+    return P.pages(P.page_sums(rows, as_of), peers, as_of, k, budget, cuts)
 
 
 def holder_report(requests: DataFrame, summaries: Summaries, log: DataFrame, as_of: dt.date,
                   k: int = 5, budget: float = 2000) -> DataFrame:
     """One page per request with a non-empty name, the name matched exactly."""
-    asked = (requests.where(F.col("name_entered").isNotNull() & (F.col("name_entered") != ""))
-             .select("request_id", F.col("name_entered").alias("name")))
+    asked = _asked(requests)
     pages = holder_pages(asked, summaries, log, as_of, k, budget)
     return asked.join(pages, "name").select("request_id", *pages.columns)
 
@@ -99,6 +61,22 @@ def holder_report_all(summaries: Summaries, log: DataFrame, as_of: dt.date,
     return holder_pages(None, summaries, log, as_of, k, budget)
 
 
+def history_rows(history: DataFrame, log: DataFrame, as_of: dt.date) -> DataFrame:
+    """What pages read when no summaries are stored: history before ``as_of`` and the log up to it."""
+    return P.page_rows(history.where(F.col("date") < F.lit(as_of)), "history", "amount") \
+        .unionByName(P.page_rows(log.where(F.col("date") <= F.lit(as_of)), "live", "transaction"))
+
+
+def report_from_sums(requests: DataFrame, sums: DataFrame, peers: DataFrame, as_of: dt.date,
+                     k: int = 5, budget: float = 2000) -> DataFrame:
+    """``holder_report`` from the stored ``page_sums`` of all holders."""
+    asked = _asked(requests)
+    holders = asked.select("name").distinct()
+    unknown = P.page_sums(P.page_rows(holders.join(sums, "name", "left_anti"), "asked", None), as_of)
+    pages = P.pages(sums.join(holders, "name", "left_semi").unionByName(unknown), peers, as_of, k, budget)
+    return asked.join(pages, "name").select("request_id", *pages.columns)
+
+
 def issuer_report(monthly_all: DataFrame, percentiles: DataFrame, category: str | None = None) -> DataFrame:
     """One row: monthly totals, monthly averages per active holder and, when a
     category is given, its four percentile series.

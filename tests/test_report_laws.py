@@ -90,3 +90,15 @@ def test_rank_error_on_a_group_much_larger_than_the_accuracy(spark):
         counts = amounts.agg(F.sum(F.when(F.col("amount") <= v, 1).otherwise(0)).alias("le"),
                              F.sum(F.when(F.col("amount") >= v, 1).otherwise(0)).alias("ge")).first()
         assert counts["le"] >= (p - 0.01) * n and counts["ge"] >= (1 - p - 0.01) * n
+
+
+def test_reports_from_stored_summaries_equal_those_from_history(spark, root, pages, tmp_folder):
+    from_tables.build_summaries(spark, root, out=tmp_folder)
+    stored = {r["name"]: r for r in from_tables.holder_report_all(spark, root, summaries=tmp_folder).collect()}
+    assert stored == pages
+    asked = sorted(from_tables.holder_report(spark, root, summaries=tmp_folder).collect())
+    assert asked == sorted(from_tables.holder_report(spark, root).collect())
+    issuer = from_tables.issuer_report(spark, root, summaries=tmp_folder).first()
+    assert issuer["monthly_totals"] == from_tables.issuer_report(spark, root).first()["monthly_totals"]
+    with pytest.raises(ValueError, match="cutoff"):
+        from_tables.holder_report_all(spark, root, as_of=from_tables.AS_OF.replace(day=10), summaries=tmp_folder)
