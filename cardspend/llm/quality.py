@@ -1,10 +1,11 @@
 """Line-first cleaning of documents with Spark SQL functions only.
 
 Each line is judged: symbol litter, table and navigation rows, shouting,
-stuttering and known boilerplate fail, and so do runs of short lines that end no
-sentence, such as menus with one item per line. Failing lines are removed; a document that
-loses too much of its text that way is rejected, as are documents with too few
-words or with too many words inside repeated eight-word windows.
+stuttering and known boilerplate fail, and so do menus with one item per line: runs
+of short lines that end no sentence, some of them labels that lead to parts of a
+site. Other short lines, such as those of poems, lists and code, stay. Failing lines are
+removed; a document that loses too much of its text that way is rejected, as are
+documents with too few words or with too many words inside repeated eight-word windows.
 
 * A null or empty text has no words: all counts are 0 and it is rejected.
 * Repeated rows are judged one by one and get equal results.
@@ -33,8 +34,14 @@ BOILERPLATE = (r"(?i)\b(cookies?|all rights reserved|privacy policy|terms of (us
 ITEM_CHARS = 40
 ITEM_LINE = r"\A\s*+(?:\S++\s*+){1,4}+\z"
 SENTENCE_END = r"[.!?:;,\u2026\u3002\uff01\uff1f\uff1a\uff1b\uff0c\u3001\u0964\u061f][\"'\u201d\u2019\u00bb)\]]*\s*\z"
-# Of marks for lines (i: like a menu item, b: blank, p: other), all those in runs of four items or more.
-ITEM_RUN = r"(?:(?!\A)\G|(?=ib*+ib*+ib*+i))[ib]"
+# Lines that are nothing but the label of a usual part of a site.
+LABEL = (r"(?i)\A\s*+(home( ?page)?|start ?page|news|latest news|about( us)?|contacts?|contact us|site ?map|search|help|faqs?|"
+         r"support|log ?in|log ?out|sign (in|up|out)|register|my account|menu|archives?|privacy( policy)?|terms( of (use|service))?|"
+         r"imprint|careers|press|shop|cart|startseite|kontakt|impressum|suche|datenschutz|hilfe|anmelden|accueil|recherche|"
+         r"mentions l\u00e9gales|connexion|aide|inicio|contacto|buscar|ayuda|aviso legal)\s*+\z")
+# Of marks for lines (l: label, i: other line like a menu item, b: blank, p: other), all in runs
+# of four items or more from a place on where two labels are near.
+ITEM_RUN = r"(?:(?!\A)\G|(?=[il]b*+[il]b*+[il]b*+[il])(?=[ib]{0,40}+l[ib]{0,40}+l))[ilb]"
 # Three or more such items in one line; a slash or middle dot within a word or number sets nothing apart.
 _PART = r"(?:[^\s/\u00b7\u2022\u2219\u22c5|\u203a\u00bb\u2192]|[/\u00b7](?![\s\p{Lu}]))++"
 _ITEM = rf"{_PART}(?:\s++{_PART}){{0,3}}+"
@@ -59,9 +66,9 @@ def line_passes(line: Column) -> Column:
 
 
 def _clean(lines: Column) -> Column:
-    """The text of the lines that pass and are in no run of menu items."""
+    """The text of the lines that pass and are in no menu."""
     marks = F.array_join(F.transform(lines, lambda line: F.when(F.length(F.trim(line)) > ITEM_CHARS, "p")
-                                     .when(line.rlike(r"\A\s*+\z"), "b")
+                                     .when(line.rlike(r"\A\s*+\z"), "b").when(line.rlike(LABEL), "l")
                                      .when(line.rlike(ITEM_LINE) & ~line.rlike(SENTENCE_END), "i").otherwise("p")), "")
     marks = F.split(F.regexp_replace(marks, ITEM_RUN, "x"), "")
     return F.array_join(F.zip_with(lines, marks, lambda line, mark: F.when((mark != "x") & line_passes(line), line)), "\n")

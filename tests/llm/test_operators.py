@@ -1,9 +1,11 @@
 """Small, made-up tables through each operator, against plain versions or exact round trips."""
 
 import collections
+import math
 import os
 import re
 import textwrap
+import time
 from importlib import resources
 
 import numpy as np
@@ -111,6 +113,19 @@ def test_personal_data_in_a_very_long_line(spark):
     assert [text[s.start:s.end] for s in row.spans] == numbers
 
 
+def test_personal_data_in_a_long_list_takes_linear_time():
+    # all addresses are made up for this test
+    weights = personal_data.train(count=20, epochs=1)
+
+    def seconds(n):
+        text = "\n".join(f"user{i}@mail.example.com" for i in range(n))
+        start = time.perf_counter()
+        assert len(personal_data.find(text, weights)) == n
+        return time.perf_counter() - start
+    seconds(100)
+    assert seconds(16_000) < 40 * seconds(1000)
+
+
 def test_quality_counts_equal_a_plain_version(documents):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -146,6 +161,19 @@ def test_quality_removes_menus_and_keeps_headings_and_short_prose(spark):
     assert out[20].kept and out[20].clean_text == prose
 
 
+def test_quality_keeps_poems_lists_and_code(spark):
+    # made up for this test
+    poem = "\n".join(["The river bends", "beneath the hill", "a heron stands", "and all is still", "", "The evening comes",
+                      "with amber light", "we carry home", "the coming night"])
+    ingredients = "\n".join(["two eggs", "a cup of flour", "some butter", "salt", "brown sugar", "baking powder", "vanilla", "a little milk", "oats", "honey", "one ripe banana"])
+    code = "\n".join(["def total(rows):", "    result = 0", "    for row in rows:", "        value = row.price", "        result += value",
+                      "    return result", "", "def mean(rows):", "    n = len(rows)", "    return total(rows) / n"])
+    texts = [poem, ingredients, code]
+    out = {r.doc_id: r for r in quality.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        assert out[i].kept and out[i].clean_text == text
+
+
 def test_near_texts_equal_brute_force(spark, documents):
     rng = np.random.default_rng(2)
     texts = []
@@ -188,6 +216,25 @@ def test_mixing_reaches_the_weights_and_repeats_itself(spark):
     assert out.exceptAll(mixing.mix(rows, {"a": 3.0, None: 1.0})).isEmpty()
 
 
+@pytest.mark.parametrize("rate", [0.3, 4.0, 499.0, 501.0, 2000.0, 1e6])
+def test_poisson_inverts_the_distribution(spark, rate):
+    shares = [0.001, 0.2, 0.5, 0.9, 0.999]
+    rows = spark.createDataFrame([(u, rate) for u in shares], "u double, rate double")
+    found = {r.u: r.n for r in rows.select("u", mixing.poisson(F.col("rate"), F.col("u")).alias("n")).collect()}
+    counts = np.arange(int(rate + 12 * rate ** 0.5 + 30))
+    log_terms = counts * math.log(rate) - rate - np.concatenate([[0], np.cumsum(np.log(counts[1:]))])
+    below = np.exp(log_terms).cumsum()
+    assert [found[u] for u in shares] == [int(np.searchsorted(below, u, side="right")) for u in shares]
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    rows = spark.range(50).selectExpr("id as doc_id", "'text' as text", "'a' as source", "id as rate", "1 as copies", "id as document")
+    out = mixing.mix(rows, {"a": 1.0})
+    assert out.columns == [*rows.columns, "copy"]
+    assert out.where("rate <> doc_id or document <> doc_id or copies <> 1").isEmpty() and not out.isEmpty()
+    assert mixing.mix(rows.limit(0)).isEmpty()
+
+
 def test_licences(spark):
     rows = spark.createDataFrame([(1, "RELEASED under the MIT Licence!"), (2, f"{PROSE}\nLicensed under CC BY-NC 4.0."), (3, None), (4, PROSE)],
                                  "doc_id long, text string")
