@@ -266,13 +266,22 @@ def find(text: str, weights: np.ndarray) -> list[tuple[int, int, str, bool]]:
     """All spans (start, end, kind, from a pattern) of one text, by start, then kind."""
     base = base_spans(text)
     spans = [(*span, True) for span in base]
-    taken = sorted((start, end) for start, end, _ in base)
+    taken: list[list[int]] = []  # what patterns found, as disjoint parts of the text in order
+    for start, end in sorted((start, end) for start, end, _ in base):
+        if taken and start <= taken[-1][1]:
+            taken[-1][1] = max(taken[-1][1], end)
+        else:
+            taken.append([start, end])
+    first = 0
     for stretch in STRETCH.finditer(text):
         at = stretch.start()
-        gaps = []
-        for start, end in [t for t in taken if t[0] < stretch.end() and t[1] > at] if taken else []:
-            gaps.append((at, start))
-            at = max(at, end)
+        while first < len(taken) and taken[first][1] <= at:
+            first += 1
+        gaps, within = [], first
+        while within < len(taken) and taken[within][0] < stretch.end():
+            gaps.append((at, taken[within][0]))
+            at = max(at, taken[within][1])
+            within += 1
         for start, end in [*gaps, (at, stretch.end())]:
             if end - start < 7 or not re.search("[0-9@]", text[start:end]):
                 continue
