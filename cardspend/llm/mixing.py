@@ -10,7 +10,7 @@ over all partitions.
   characters, but are repeated at their source's rate.
 * Repeated rows draw the same number, so they are repeated alike.
 * Sources without a given weight, or with weight 0, are left out.
-* Other columns pass through.
+* Other columns pass through; a column named ``copy`` is replaced.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardspend.llm.storage import stored
+
 # Present shares are raised to this power when no weights are given, which
 # lifts small sources without making all equal.
 SMOOTHING = 0.7
@@ -44,36 +46,41 @@ def target_rates(documents: DataFrame, weights: dict[str | None, float] | None =
 def poisson(rate: Column, uniform: Column) -> Column:
     """The smallest count whose cumulative Poisson probability exceeds ``uniform``.
 
-    Sums the distribution's terms up to ten standard deviations above the mean,
-    past which a double holds no probability. Rates over 500 are drawn from the
-    normal approximation, since their terms underflow.
+    Sums the distribution's terms from ten standard deviations below the mean to ten
+    above it; a double holds no probability beyond them. Each term follows from the
+    one before. The first is exp(-rate) at count 0 for rates up to 500; for larger ones,
+    where that underflows, Stirling's series gives its logarithm.
     """
-    terms = F.sequence(F.lit(1), F.ceil(rate + 10 * F.sqrt(rate) + 20).cast("int"))
-    start = F.struct(F.exp(-rate).alias("term"), F.exp(-rate).alias("below"), F.lit(0).alias("count"))
+    margin = 10 * F.sqrt(rate) + 20
+    first = F.when(rate > 500, F.floor(rate - margin)).otherwise(0).cast("int")
+    log_term = first * F.log(rate / first) + first - rate - F.log(2 * math.pi * first) / 2 \
+        - 1 / (12 * first) + 1 / (360 * F.pow(first.cast("double"), 3))
+    term = F.exp(F.when(first > 0, log_term).otherwise(-rate))
+    start = F.struct(term.alias("term"), term.alias("below"), first.alias("count"))
 
     def step(at: Column, k: Column) -> Column:
         term = at["term"] * rate / k
         return F.struct(term.alias("term"), (at["below"] + term).alias("below"),
                         (at["count"] + (at["below"] <= uniform).cast("int")).alias("count"))
 
-    # two uniforms out of one: its leading and its remaining digits
-    fine = uniform * 65536 - F.floor(uniform * 65536)
-    normal = F.sqrt(-2 * F.log(F.greatest(uniform, F.lit(1e-12)))) * F.cos(2 * math.pi * fine)
-    return F.when(rate > 500, F.greatest(F.round(rate + F.sqrt(rate) * normal), F.lit(0)).cast("int")) \
-        .otherwise(F.aggregate(terms, start, step, lambda at: at["count"]))
+    return F.aggregate(F.sequence(first + 1, F.ceil(rate + margin).cast("int")), start, step, lambda at: at["count"])
 
 
 def mix(documents: DataFrame, weights: dict[str | None, float] | None = None, seed: int = 0,
         source: str = "source", text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Documents repeated to the target weights, in random order, numbered by ``copy`` from 1."""
-    rates = target_rates(documents, weights, source, text)
+    """Documents repeated to the target weights, in random order, numbered by ``copy`` from 1.
+
+    The rates, a row for each source, are stored first: Spark then knows their size, and
+    broadcasts them instead of shuffling texts by source."""
+    rates = stored(target_rates(documents, weights, source, text), "rates")
     draw = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     uniform = F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))
-    repeated = (
-        documents.join(rates, F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
-        .withColumn("_copies", poisson(F.col("rate"), uniform)).where("_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies", "rate"))
-    order = F.xxhash64(F.lit(seed + 1), F.col(key), F.col("copy"))
+    # the document travels as one column, so that no name of it can clash
+    drawn = documents.select(F.struct(*[c for c in documents.columns if c != "copy"]).alias("document"),
+                             F.col(source).alias("of"), uniform.alias("uniform"))
+    repeated = drawn.join(rates, F.col("of").eqNullSafe(F.col("_source"))) \
+        .withColumn("copies", poisson(F.col("rate"), F.col("uniform"))).where("copies > 0") \
+        .select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return repeated.withColumn("_order", order).repartition(partitions, "_order") \
-        .sortWithinPartitions("_order").drop("_order")
+    return repeated.withColumn("order", F.xxhash64(F.lit(seed + 1), F.col("document")[key], F.col("copy"))) \
+        .repartition(partitions, "order").sortWithinPartitions("order").select("document.*", "copy")
