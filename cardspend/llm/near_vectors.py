@@ -7,8 +7,9 @@ lookups estimate its cosine to every member; the member's stored coding error
 bounds the estimate, so no pair above the threshold is lost within a list. The
 pairs left are ranked again by exact cosine in double precision.
 
-Lists are compared in blocks of bounded size, and a block returns counts and a
-spanning forest of its links, never all pairs.
+Equal vectors are one node that knows how many they are, so a crowd of copies is
+compared once. Lists are compared in blocks of bounded size, and a block returns
+counts and a spanning forest of its links, never all pairs.
 
 * Vectors that are null, empty or zero, or hold null or non-finite components,
   link with nothing.
@@ -24,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +94,7 @@ def _unit(batch: pa.RecordBatch, width: int) -> np.ndarray:
 
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as the bytes of doubles; null for those that can't be compared."""
+    """Vectors as the bytes of doubles, with a digest of these; null for those that can't be compared."""
     for batch in batches:
         vectors = []
         for value in batch.column("embedding"):
@@ -100,7 +102,9 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             largest = np.abs(x).max() if len(x) else 0
             # scaling first keeps the norm of huge and tiny components finite
             vectors.append((x / largest).tobytes() if np.isfinite(largest) and largest > 0 and np.isfinite(x).all() else None)
-        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(vectors, pa.binary())], ["vec_id", "vector"])
+        digests = [None if v is None else xxhash.xxh3_128_digest(v) for v in vectors]
+        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(digests, pa.binary()), pa.array(vectors, pa.binary())],
+                                         ["vec_id", "digest", "vector"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch], centres: np.ndarray, books: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -113,7 +117,7 @@ def _compared(batches: Iterator[pa.RecordBatch], centres: np.ndarray, books: np.
             return []
         x = np.frombuffer(b"".join(r["vector"] for r in rows), dtype=np.float64).reshape(-1, width)
         x = x / np.linalg.norm(x, axis=1)[:, None]
-        ids = np.array([r["uid"] for r in rows])
+        ids, copies = np.array([r["uid"] for r in rows]), np.array([r["copies"] for r in rows])
         visitors, members = np.flatnonzero(~member), np.flatnonzero(member)
         centre = centres[rows[0]["list"]]
         codes = np.frombuffer(b"".join(rows[i]["code"] for i in members), dtype=np.uint8).reshape(len(members), -1)
@@ -131,7 +135,8 @@ def _compared(batches: Iterator[pa.RecordBatch], centres: np.ndarray, books: np.
         own = np.array([rows[i]["home"] for i in visitors])
         visits = np.array([rows[i]["probes"] for i in members])
         once = ~(visits[b] == own[a][:, None]).any(1)
-        counts = np.bincount(visitors[a], minlength=len(rows)) + np.bincount(members[b[once]], minlength=len(rows))
+        counts = np.bincount(visitors[a], copies[members[b]], len(rows)) \
+            + np.bincount(members[b[once]], copies[visitors[a[once]]], len(rows))
         # one vector may stand on both sides
         _, same = np.unique(ids, return_inverse=True)
         linked = np.zeros((same.max() + 1,) * 2, dtype=bool)
@@ -158,7 +163,7 @@ def _compared(batches: Iterator[pa.RecordBatch], centres: np.ndarray, books: np.
 
 
 def _links(usable: DataFrame, width: int, count: int) -> DataFrame:
-    """(a, b, n_links) of ``count`` usable vectors of ``width`` bytes: counts and a spanning forest of their links."""
+    """(a, b, n_links) of ``count`` distinct vectors of ``width`` bytes: counts and a spanning forest of their links."""
     drawn = usable.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()
     sample = _unit(drawn, width // 8)
     lists = int(min(MAX_LISTS, len(sample), max(1, LISTS_PER_ROOT * count ** 0.5)))
@@ -174,19 +179,19 @@ def _links(usable: DataFrame, width: int, count: int) -> DataFrame:
                 code = np.stack([_nearest(left[:, m], books[m])[:, 0] for m in range(len(books))], axis=1)
                 error = np.sqrt(((left - books[np.arange(len(books)), code]) ** 2).sum((1, 2)))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("uid"), batch.column("vector"), pa.array(near[:, 0], pa.int32()),
+                    batch.column("uid"), batch.column("copies"), batch.column("vector"), pa.array(near[:, 0], pa.int32()),
                     pa.array(near.tolist(), pa.list_(pa.int32())), pa.array([c.tobytes() for c in code.astype(np.uint8)], pa.binary()),
-                    pa.array(error)], ["uid", "vector", "home", "probes", "code", "error"])
+                    pa.array(error)], ["uid", "copies", "vector", "home", "probes", "code", "error"])
 
-    index = stored(usable.select("uid", "vector").mapInArrow(
-        coded, "uid bigint, vector binary, home int, probes array<int>, code binary, error double"), "index")
+    index = stored(usable.select("uid", "copies", "vector").mapInArrow(
+        coded, "uid bigint, copies bigint, vector binary, home int, probes array<int>, code binary, error double"), "index")
     visits = index.withColumn("list", F.explode("probes"))
     sides = index.groupBy(F.col("home").alias("list")).agg(F.ceil(F.count("*") / SIDE_ROWS).cast("int").alias("members")) \
         .join(visits.groupBy("list").agg(F.ceil(F.count("*") / SIDE_ROWS).cast("int").alias("visitors")), "list")
     sides = F.broadcast(sides)  # at most MAX_LISTS rows
     part = lambda n: F.pmod(F.xxhash64("uid"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["list", "i", "j", "member", "uid", "vector", "home", "probes", "code", "error"]
+    columns = ["list", "i", "j", "member", "uid", "copies", "vector", "home", "probes", "code", "error"]
     members = index.withColumn("list", F.col("home")).join(sides, "list").withColumn("member", F.lit(True)) \
         .withColumn("i", part("members")).withColumn("j", every("visitors")).select(columns)
     visitors = visits.join(sides, "list").withColumn("member", F.lit(False)) \
@@ -197,18 +202,21 @@ def _links(usable: DataFrame, width: int, count: int) -> DataFrame:
 
 def classes(embeddings: DataFrame) -> DataFrame:
     """One row (vec_id, n_links, component_id, kept) per vector (vec_id, embedding)."""
-    vectors = stored(embeddings.select("vec_id", "embedding").mapInArrow(_usable, "vec_id bigint, vector binary")
-                     .withColumn("uid", F.monotonically_increasing_id()), "vectors")
-    widths = vectors.where("vector is not null").groupBy(F.length("vector").alias("bytes")).count().where("count > 1").collect()
-    if not widths:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    links = reduce(DataFrame.unionAll, [_links(vectors.where(F.length("vector") == w["bytes"]), w["bytes"], w["count"]) for w in widths])
+    spark = embeddings.sparkSession
+    vectors = stored(embeddings.select("vec_id", "embedding").mapInArrow(
+        _usable, "vec_id bigint, digest binary, vector binary"), "vectors")
+    nodes = stored(vectors.where("vector is not null").groupBy("digest", "vector").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("first")).withColumn("uid", F.monotonically_increasing_id()), "distinct")
+    widths = nodes.groupBy(F.length("vector").alias("bytes")).count().where("count > 1").collect()
+    links = reduce(DataFrame.unionAll, [_links(nodes.where(F.length("vector") == w["bytes"]), w["bytes"], w["count"]) for w in widths],
+                   spark.createDataFrame([], "a bigint, b bigint, n_links bigint"))
     counts = links.groupBy(F.col("a").alias("uid")).agg(F.sum("n_links").alias("n_links"))
-    found = vectors.select("uid", "vec_id").join(counts, "uid", "left") \
+    found = nodes.select("uid", "digest", "copies", "first").join(counts, "uid", "left") \
         .join(components(links).withColumnRenamed("node", "uid"), "uid", "left") \
         .withColumn("component", F.coalesce("component", "uid"))
-    smallest = found.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    return found.join(smallest, "component").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id",
-        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    smallest = found.groupBy("component").agg(F.min("first").alias("component_id"))
+    classed = found.join(smallest, "component").select(
+        "digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    alone = vectors.where("digest is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return vectors.select("vec_id", "digest").join(classed, "digest").select("vec_id", "n_links", "component_id").unionAll(alone) \
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

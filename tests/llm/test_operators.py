@@ -294,6 +294,17 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(out[i].n_links == 0 and out[i].kept for i in range(1000, 1004))
 
 
+def test_copies_of_vectors_count_as_links(spark):
+    near, far = [1.0, 0.1, 0.0], [0.0, 0.0, 1.0]
+    rows = [(i, near) for i in range(5, 3000)] + [(3, [1.0, 0.0, 0.0]), (1, far), (2, far), (0, None), (4, [1.0])]
+    out = near_vectors.classes(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = {tuple(r)[:-1]: r.n for r in out.groupBy("n_links", "component_id").agg(F.count("*").alias("n")).collect()}
+    assert found == {(2995, 3): 2996, (1, 1): 2, (0, 0): 1, (0, 4): 1}
+    only_copies = near_vectors.classes(spark.createDataFrame([(2, far), (1, far)], "vec_id long, embedding array<double>"))
+    assert sorted(tuple(r) for r in only_copies.collect()) == [(1, 1, 1, True), (2, 1, 1, False)]
+    assert near_vectors.classes(out.select("vec_id", F.array(F.lit(1.0)).alias("embedding")).limit(0)).isEmpty()
+
+
 def test_toxicity_ranks_toxic_texts_higher():
     rng = np.random.default_rng(4)
     # "vile" stands for any insult
