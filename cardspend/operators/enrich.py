@@ -64,6 +64,16 @@ def typed(records: DataFrame, *others) -> DataFrame:
         event_time(d, F.col("time")).alias("event_ts"), *others)
 
 
+def checked(records: DataFrame, *others) -> DataFrame:
+    """Typed history columns of valid records; key, text and reason of rejected ones; and ``others``."""
+    valid = F.col("reason").isNull()
+    values = [c for c in HISTORY_COLUMNS if c != "source"]
+    rows = typed(records, "ref", "raw", "reason", *others)
+    added = rows.columns[len(HISTORY_COLUMNS) + 3:]
+    return rows.select("source", *[F.when(valid, F.col(c)).alias(c) for c in values],
+                       *[F.when(~valid, F.col(c)).alias(c) for c in ("ref", "raw", "reason")], *added)
+
+
 def enrich(records: DataFrame, on_invalid: str = "fail") -> DataFrame:
     """History with month, quarter, cent amounts and event time.
 

@@ -75,10 +75,17 @@ def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
     return as_doubles(load_history(spark, root, on_invalid="drop"))
 
 
-def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
-    return E.quarantine(E.card_txn_records(H.read_card_txn(spark, root)),
-                        E.line_records(H.read_lines(spark, root)),
-                        E.message_records(live_messages(spark, root)))
+def quarantine_invalid_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Check every history row, archived line and live message once and store them under ``out``.
+
+    Valid ones lie typed in ``outcome=valid``, rejected ones beside them in ``outcome=quarantine``
+    with their text and the reason. Returns the rejected."""
+    folder = out or scratch_folder(spark, "checked")
+    records = history_records(spark, root).unionByName(E.message_records(live_messages(spark, root)))
+    outcome = F.when(F.col("reason").isNotNull(), "quarantine").otherwise("valid").alias("outcome")
+    checked = E.checked(records, outcome)
+    checked.write.partitionBy("outcome").parquet(folder)
+    return spark.read.schema(checked.schema).parquet(folder).where("outcome = 'quarantine'").select(*E.QUARANTINE_COLUMNS)
 
 
 def broker_time_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -31,3 +31,14 @@ def test_every_row_accounted_once(spark, data_root):
 def test_history_fails_on_invalid_rows_by_default(spark, data_root):
     with pytest.raises(Exception, match="invalid transaction record"):
         load_history(spark, f"{data_root}/sf0.01", on_invalid="fail").count()
+
+
+def test_quarantine_is_stored_beside_the_valid_rows(spark, data_root, tmp_folder):
+    root = f"{data_root}/sf0.01"
+    rejected = from_tables.quarantine_invalid_rows(spark, root, f"{tmp_folder}/checked")
+    stored = spark.read.parquet(f"{tmp_folder}/checked")
+    assert {f for f in os.listdir(f"{tmp_folder}/checked") if "=" in f} == {"outcome=valid", "outcome=quarantine"}
+    assert stored.where("outcome = 'quarantine'").count() == rejected.count()
+    valid = stored.where("outcome = 'valid' and source <> 'txn_messages'").select("source", "date", "time", "name", "amount")
+    expected = load_history(spark, root).select(*valid.columns)
+    assert valid.exceptAll(expected).isEmpty() and expected.exceptAll(valid).isEmpty()
