@@ -1,6 +1,9 @@
 """Small, made-up tables through each operator, against plain versions or exact round trips."""
 
+import base64
 import collections
+import gzip
+import hashlib
 import math
 import os
 import re
@@ -282,6 +285,46 @@ def test_web_archives_round_trip(spark, tmp_folder):
     assert [r.page_id for r in read.where("record_type = 'revisit'").collect()] == [1]
 
 
+def test_ordinary_web_archives_are_read(spark, tmp_folder):
+    # made-up records, as other tools write them
+    def record(kind, block, **headers):
+        lines = [f"WARC-Type: {kind}", f"Content-Length: {len(block)}", *(f"{k.replace('_', '-')}: {v}" for k, v in headers.items())]
+        return b"WARC/1.0\r\n" + "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    packed = gzip.compress(b"<p>packed")
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n" \
+        + b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    plain = b"HTTP/1.1 200 OK\r\n\r\n<p>plain"
+    http = {"Content_Type": "application/http; msgtype=response"}
+    records = [record("warcinfo", b"software: test"), record("request", b"GET / HTTP/1.1\r\n\r\n", Content_Type="application/http"),
+               record("response", chunked, WARC_Target_URI="<http://a.example/>", **http),
+               record("response", plain, warc_target_uri="http://b.example/", WARC_Payload_Digest="sha1:" + "A" * 32, **http),
+               record("resource", b"text" * 50_000, WARC_Target_URI="http://c.example/")]
+    files = {"a.warc": b"".join(records), "b.warc.gz": b"".join(map(gzip.compress, records)), "c.warc.gz": gzip.compress(b"".join(records))}
+    for name, content in files.items():
+        with open(f"{tmp_folder}/{name}", "wb") as f:
+            f.write(content)
+    warc.register(spark)
+    read = spark.read.format("warc").option("path", tmp_folder).load()
+    found = collections.Counter((r.record_type, r.url, r.payload_digest, r.payload and bytes(r.payload)) for r in read.collect())
+    assert found == {("warcinfo", None, None, None): 3, ("request", None, None, None): 3,
+                     ("response", "http://a.example/", None, b"<p>packed"): 3,
+                     ("response", "http://b.example/", "00" * 20, b"<p>plain"): 3, ("resource", "http://c.example/", None, b"text" * 50_000): 3}
+    assert read.where("record_type = 'resource'").count() == 3
+    headers = spark.read.format("warc").option("path", tmp_folder).option("payload", "false").load()
+    assert headers.where("payload is null").count() == 15
+
+
+def test_written_archives_follow_the_standard(spark, tmp_folder):
+    warc.register(spark)
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>a page")], "page_id long, url string, html string")
+    warc.records(pages).coalesce(1).write.format("warc").mode("append").option("path", tmp_folder).save()
+    name, = [f for f in os.listdir(tmp_folder) if f.endswith(".warc.gz")]
+    with gzip.open(f"{tmp_folder}/{name}") as f:  # any gzip reader opens it
+        head, http, body = f.read().removesuffix(b"\r\n\r\n").split(b"\r\n\r\n")
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    assert body == b"<p>a page" and f"WARC-Payload-Digest: sha1:{digest}" in head.decode().split("\r\n")
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     x = np.repeat(rng.normal(size=(60, 16)), 5, axis=0) + 0.12 * rng.normal(size=(300, 16))
