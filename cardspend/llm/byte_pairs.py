@@ -1,10 +1,11 @@
 """Byte-level BPE: texts to token ids and back.
 
-Each task dictionary-codes its documents, so that a word is encoded once for a
-block of texts. Spark's higher-order functions then fold the ranked merges over
-the byte arrays of these distinct words, looking ranks up in a literal table.
-Blocks are shuffled once in between, so that a core never runs the Python workers
-of both steps beside the fold. Decoding concatenates the byte strings of the ids.
+Each task dictionary-codes its documents in blocks and stores them. The distinct
+words of all blocks are then shuffled by hash, so that a word is encoded once for
+the whole corpus, not once for each block: Spark's higher-order functions fold the
+ranked merges over the byte arrays of these words, looking ranks up in a literal
+table. The ids go back to the blocks that asked for them. Decoding concatenates
+the byte strings of the ids.
 
 * A null or empty text gives an empty list of ids.
 * Repeated rows stay; each is encoded by itself.
@@ -16,6 +17,8 @@ from __future__ import annotations
 
 import base64
 import re
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,18 +26,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardspend.llm import words
+from cardspend.llm.storage import stored
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Text bytes whose distinct words are encoded together.
+# Text bytes that share one list of distinct words.
 BLOCK_BYTES = 8 << 20
 
+# Distinct words folded together in one task; beyond it, a word may be folded again.
+WORDS_FOLDED = 1 << 17
+
+SEPARATOR = b"\xff"  # between words; never part of UTF-8
+DOCUMENTS = -1  # the part of a block that holds its documents
+
 # The fold takes time quadratic in a word's length, so longer ones (an endless
 # run of letters, say) go to the tokenizer library's linear merge instead.
 LONGEST_FOLDED = 200
@@ -124,11 +135,18 @@ def _chunks(texts: pa.ChunkedArray) -> pa.Array:
     return pc.split_pattern(marked, mark)
 
 
-def _split(batches: Iterator[pa.RecordBatch], text: str, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """One row for each block: its documents, word codes and distinct words as ids of their bytes."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed; their lowest bytes come first, then the next ones, since most numbers are small."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def _split(batches: Iterator[pa.RecordBatch], text: str, n_parts: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: a row with the documents and word codes of each, then its distinct words in parts by hash."""
     pattern = regex.compile(SPLIT_PATTERN)
-    first_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-    library = None
     for table in words.blocks(batches, text, BLOCK_BYTES):
         per_text, chunk_codes, chunks = words.coded(_chunks(table.column(text)))
         known: dict[str, int] = {}
@@ -140,67 +158,129 @@ def _split(batches: Iterator[pa.RecordBatch], text: str, ranks: dict[bytes, int]
         codes, chunk_sizes = words.gather(words.starts(np.array(sizes)), np.array(parts, dtype=np.int32), chunk_codes)
         running = words.starts(chunk_sizes)
         counts = np.diff(running[words.starts(per_text)])
-        encoded = [w.encode() for w in known]
-        folded = [b"" if len(w) > LONGEST_FOLDED else w for w in encoded]
-        offsets = words.starts(np.array([len(w) for w in folded]))
-        symbols = first_ids[np.frombuffer(b"".join(folded), dtype=np.uint8)]
-        long_ids = {}
-        for i, word in enumerate(encoded):
-            if len(word) > LONGEST_FOLDED:
-                library = library or tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                                       special_tokens={})
-                long_ids[i] = library.encode_ordinary(word.decode())
+        encoded = np.array([w.encode() for w in known], dtype=object)
+        part = np.array([zlib.crc32(w) for w in encoded], dtype=np.int64) % n_parts
+        order = np.argsort(part, kind="stable")
+        used, begins = np.unique(part[order], return_index=True)
+        lists = [SEPARATOR.join(group) for group in np.split(encoded[order], begins[1:])] if len(used) else []
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, (rest := table.drop_columns([text])).schema) as out:
             out.write_table(rest)
+        nothing = [None] * len(used)
         yield pa.RecordBatch.from_arrays([
-            pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-            pa.array([codes.astype(np.int32).tobytes()], pa.binary()),
-            pa.array([counts.astype(np.int64).tobytes()], pa.binary()),
+            pa.array([uuid.uuid4().hex] * (len(used) + 1)),
+            pa.array([DOCUMENTS, *used], pa.int32()),
+            pa.array([None, *lists], pa.binary()),
+            pa.array([sink.getvalue().to_pybytes(), *nothing], pa.binary()),
+            *[pa.array([_pack(numbers), *nothing], pa.binary()) for numbers in (codes, counts, part)],
+        ], ["block", "part", "words", "rows", "codes", "counts", "parts"])
+
+
+def _distinct(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """Distinct words of many lists, as ids of their bytes, and each list as codes of these."""
+    first_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+    library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def row(known: dict[bytes, int], lists: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+        long_ids = {i: library.encode_ordinary(w.decode()) for i, w in enumerate(known) if len(w) > LONGEST_FOLDED}
+        folded = [b"" if i in long_ids else w for i, w in enumerate(known)]
+        offsets = words.starts(np.array([len(w) for w in folded]))
+        symbols = first_ids[np.frombuffer(b"".join(folded), dtype=np.uint8)]
+        block, part, codes = zip(*lists)
+        return pa.RecordBatch.from_arrays([
+            pa.array([block], pa.list_(pa.string())), pa.array([part], pa.list_(pa.int32())),
+            pa.array([codes], pa.list_(pa.binary())),
             pa.ListArray.from_arrays(pa.array([0, len(folded)], pa.int32()),
                                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(symbols, pa.int64()))),
             pa.array([list(long_ids)], pa.list_(pa.int64())),
             pa.array([list(long_ids.values())], pa.list_(pa.list_(pa.int64()))),
-        ], ["rows", "codes", "counts", "words", "long_at", "long_ids"])
+        ], ["block", "part", "codes", "words", "long_at", "long_ids"])
+
+    known, lists, size = {}, [], 0
+    for batch in batches:
+        for block, part, joined in zip(*(batch.column(name).to_pylist() for name in ("block", "part", "words"))):
+            codes = np.array([known.setdefault(w, len(known)) for w in joined.split(SEPARATOR)], dtype=np.int32)
+            lists.append((block, part, _pack(codes)))
+            size += len(joined)
+            if len(known) >= WORDS_FOLDED or size >= BLOCK_BYTES * 4:
+                yield row(known, lists)
+                known, lists, size = {}, [], 0
+    if lists:
+        yield row(known, lists)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of the words of each list, and how many each word has."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            block, part, lists, pieces, long_at, long_ids = (column[i] for column in batch.columns)
+            values = pieces.values.flatten().to_numpy().astype(np.int32)
+            offsets = words.starts(pc.list_value_length(pieces.values).to_numpy(zero_copy_only=False))
+            if len(long_at):
+                ids = np.split(values, offsets[1:-1])
+                for at, found in zip(long_at.as_py(), long_ids.as_py()):
+                    ids[at] = np.array(found, dtype=np.int32)
+                values, offsets = np.concatenate(ids), words.starts(np.array([len(x) for x in ids]))
+            found = [words.gather(offsets, values, _unpack(codes)) for codes in lists.as_py()]
+            yield pa.RecordBatch.from_arrays(
+                [block.values, part.values, *[pa.array([_pack(x[k]) for x in found], pa.binary()) for k in (0, 1)]],
+                ["block", "part", "ids", "sizes"])
 
 
 def _join(batches: Iterator[pa.RecordBatch], rows_out: int = 512) -> Iterator[pa.RecordBatch]:
     """The documents of each block with the ids of their words one after another."""
-    for block in batches:
-        for i in range(block.num_rows):
-            row = block.slice(i, 1)
-            with pa.ipc.open_stream(pa.py_buffer(row.column(0)[0].as_py())) as source:
-                documents = source.read_all().combine_chunks()
-            codes = np.frombuffer(row.column(1)[0].as_py(), dtype=np.int32)
-            begins = words.starts(np.frombuffer(row.column(2)[0].as_py(), dtype=np.int64))
-            pieces = row.column(3).flatten()
-            values = pieces.flatten().to_numpy().astype(np.int32)
-            offsets = words.starts(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))
-            if len(row.column(4)[0]):
-                lists = np.split(values, offsets[1:-1])
-                for at, ids in zip(row.column(4)[0].as_py(), row.column(5)[0].as_py()):
-                    lists[at] = np.array(ids, dtype=np.int32)
-                values, offsets = np.concatenate(lists), words.starts(np.array([len(x) for x in lists]))
-            for start in range(0, len(documents), rows_out):
-                part = documents.slice(start, rows_out)
-                bounds = begins[start:start + len(part) + 1]
-                ids, sizes = words.gather(offsets, values, codes[bounds[0]:bounds[-1]])
-                ends = words.starts(sizes)[bounds - bounds[0]]
-                yield from part.append_column("token_ids", pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))).combine_chunks().to_batches()
+    def finished(block: dict, answers: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        with pa.ipc.open_stream(pa.py_buffer(block["rows"])) as source:
+            documents = source.read_all().combine_chunks()
+        order = np.argsort(_unpack(block["parts"]), kind="stable")
+        place = np.empty(len(order), dtype=np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        codes, begins = place[_unpack(block["codes"])], words.starts(_unpack(block["counts"]))
+        none = np.zeros(0, dtype=np.int32)
+        values, sizes = (np.concatenate([none, *[a[k] for a in answers]]) for k in (0, 1))
+        offsets = words.starts(sizes)
+        for start in range(0, len(documents), rows_out):
+            part = documents.slice(start, rows_out)
+            bounds = begins[start:start + len(part) + 1]
+            ids, n_ids = words.gather(offsets, values, codes[bounds[0]:bounds[-1]])
+            ends = words.starts(n_ids)[bounds - bounds[0]]
+            yield from part.append_column("token_ids", pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))).combine_chunks().to_batches()
+
+    block, answers = None, []
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+            if row["part"] != DOCUMENTS:
+                answers.append((_unpack(row["ids"]), _unpack(row["sizes"])))
+                continue
+            if block:
+                yield from finished(block, answers)
+            block, answers = row, []
+    if block:
+        yield from finished(block, answers)
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Replace the text column by ``token_ids``, the ids of the whole text, without special tokens."""
     cells, shift = rank_table(merges(ranks), len(ranks))
+    n_parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stored(documents.mapInArrow(
+        lambda batches: _split(batches, text, n_parts),
+        "block string, part int, words binary, rows binary, codes binary, counts binary, parts binary"), "text-blocks")
+
+    lists = blocks.where(F.col("part") != DOCUMENTS).select("block", "part", "words").repartition("part").sortWithinPartitions("part")
+    folded = lists.mapInArrow(
+        lambda batches: _distinct(batches, ranks),
+        "block array<string>, part array<int>, codes array<binary>, words array<array<bigint>>, "
+        "long_at array<bigint>, long_ids array<array<bigint>>"
+    ).withColumn("words", F.transform("words", lambda w: fold_merges(w, _literal(cells), _literal(shift))))
+    answers = folded.mapInArrow(_answer, "block string, part int, ids binary, sizes binary")
 
-    blocks = documents.mapInArrow(
-        lambda batches: _split(batches, text, ranks),
-        "rows binary, codes binary, counts binary, words array<array<bigint>>, "
-        "long_at array<bigint>, long_ids array<array<bigint>>")
-    folded = blocks.repartition("codes").withColumn("words", F.transform("words", lambda w: fold_merges(w, _literal(cells), _literal(shift))))
     kept = [field for field in documents.schema if field.name != text]
-    return folded.mapInArrow(_join, T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+    return blocks.where(F.col("part") == DOCUMENTS).drop("words").unionByName(answers, allowMissingColumns=True) \
+        .repartition("block").sortWithinPartitions("block", "part") \
+        .mapInArrow(_join, T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decoder(ranks: dict[bytes, int]):
