@@ -16,6 +16,7 @@ the byte strings of the ids.
 from __future__ import annotations
 
 import base64
+import functools
 import re
 import uuid
 import zlib
@@ -38,10 +39,12 @@ from cardspend.llm.storage import stored
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Text bytes that share one list of distinct words.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 
-# Distinct words folded together in one task; beyond it, a word may be folded again.
-WORDS_FOLDED = 1 << 17
+# Parts with this many distinct words are folded together. A part whose lists have
+# more bytes than the second number is cut, and some of its words are folded again.
+WORDS_FOLDED = 1 << 14
+LISTS_BYTES = 16 << 20
 
 SEPARATOR = b"\xff"  # between words; never part of UTF-8
 DOCUMENTS = -1  # the part of a block that holds its documents
@@ -174,15 +177,19 @@ def _split(batches: Iterator[pa.RecordBatch], text: str, n_parts: int) -> Iterat
             pa.array([sink.getvalue().to_pybytes(), *nothing], pa.binary()),
             *[pa.array([_pack(numbers), *nothing], pa.binary()) for numbers in (codes, counts, part)],
         ], ["block", "part", "words", "rows", "codes", "counts", "parts"])
+    pa.default_memory_pool().release_unused()  # this worker may wait beside those of later stages
 
 
 def _distinct(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     """Distinct words of many lists, as ids of their bytes, and each list as codes of these."""
     first_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-    library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @functools.cache
+    def library() -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def row(known: dict[bytes, int], lists: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
-        long_ids = {i: library.encode_ordinary(w.decode()) for i, w in enumerate(known) if len(w) > LONGEST_FOLDED}
+        long_ids = {i: library().encode_ordinary(w.decode()) for i, w in enumerate(known) if len(w) > LONGEST_FOLDED}
         folded = [b"" if i in long_ids else w for i, w in enumerate(known)]
         offsets = words.starts(np.array([len(w) for w in folded]))
         symbols = first_ids[np.frombuffer(b"".join(folded), dtype=np.uint8)]
@@ -199,12 +206,13 @@ def _distinct(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Ite
     known, lists, size = {}, [], 0
     for batch in batches:
         for block, part, joined in zip(*(batch.column(name).to_pylist() for name in ("block", "part", "words"))):
+            # words of another part are other words, so none is folded again after a cut between parts
+            if len(known) >= WORDS_FOLDED and part != lists[-1][1] or size >= LISTS_BYTES:
+                yield row(known, lists)
+                known, lists, size = {}, [], 0
             codes = np.array([known.setdefault(w, len(known)) for w in joined.split(SEPARATOR)], dtype=np.int32)
             lists.append((block, part, _pack(codes)))
             size += len(joined)
-            if len(known) >= WORDS_FOLDED or size >= BLOCK_BYTES * 4:
-                yield row(known, lists)
-                known, lists, size = {}, [], 0
     if lists:
         yield row(known, lists)
 
@@ -278,8 +286,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
     answers = folded.mapInArrow(_answer, "block string, part int, ids binary, sizes binary")
 
     kept = [field for field in documents.schema if field.name != text]
+    # a fixed number of partitions, since merged ones would hold many blocks in memory
     return blocks.where(F.col("part") == DOCUMENTS).drop("words").unionByName(answers, allowMissingColumns=True) \
-        .repartition("block").sortWithinPartitions("block", "part") \
+        .repartition(n_parts, "block").sortWithinPartitions("block", "part") \
         .mapInArrow(_join, T.StructType([*kept, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 
 
