@@ -26,8 +26,10 @@ from cardspend.operators import names as N
 from cardspend.operators import pages as P
 from cardspend.operators import quality as Q
 from cardspend.operators import requests as RQ
+from cardspend.operators import retention as RT
 from cardspend.operators import segments as SG
 from cardspend.operators import series as SR
+from cardspend.operators import statements as ST
 from cardspend.operators import summaries as A
 from cardspend.plans import batch as B
 from cardspend.plans import reports as R
@@ -410,6 +412,14 @@ def issuer_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF, catego
                            store.read_summary(spark, "quarterly_category_percentile", summaries), category)
 
 
+def statement_corrections(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return as_doubles(ST.statement_corrections(history_records(spark, root, before=as_of.replace(day=1)), as_of))
+
+
+def holder_retention(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return as_doubles(RT.holder_retention(load_history(spark, root, before=as_of.replace(day=1)), as_of))
+
+
 # -- batch jobs and checks --------------------------------------------------------------------
 
 def build_summaries(spark: SparkSession, root: str, as_of: dt.date = AS_OF,

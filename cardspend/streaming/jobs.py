@@ -92,3 +92,10 @@ def live_spend_by_day_stream(spark: SparkSession, root: str, out: str | None = N
     lines = spark.readStream.schema(TXN_LINES).parquet(f"{root}/txn_lines.parque[t]")
     run(purchases.start_spend_by_day(lines, messages(spark, root), table, "available_now"))
     return as_doubles(purchases.spend_by_day(table.read()))
+
+
+def live_purchase_bursts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Many purchases by one holder in quick succession, over the live topic."""
+    log = purchases.log_table(spark, out or scratch_folder(spark, "purchase-bursts"))
+    run(purchases.start_log(messages(spark, root), log, "available_now"))
+    return as_doubles(purchases.bursts(log.read()))
