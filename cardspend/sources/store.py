@@ -141,9 +141,9 @@ def holder_part(name, parts: int):
 def stage_summary(df: DataFrame, table: str, root: str, parts: int = 1) -> dict[str, str]:
     """Write a summary to new folders that no reader sees yet; returns the build of each period.
 
-    Rows are range-partitioned on (period, part, keys) and sorted, so each task
-    writes few files, each file covers a narrow key range, and Parquet
-    statistics let key lookups skip most row groups.
+    Rows are gathered by period and part, in tasks of like size, so each task
+    writes few files. Files are sorted by key, so Parquet statistics let key lookups
+    skip most row groups. Nothing is sampled: ``df`` is computed once.
     """
     keys, period = SUMMARY_LAYOUT[table]
     if period not in df.columns:
@@ -154,7 +154,7 @@ def stage_summary(df: DataFrame, table: str, root: str, parts: int = 1) -> dict[
     order = [period, "part"] + [k for k in keys if k != period]
     build = uuid.uuid4().hex
     path = f"{root.rstrip('/')}/{table}/build={build}"
-    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    (df.hint("rebalance", F.col(period), F.col("part")).sortWithinPartitions(*order)
        .write.mode("errorifexists").partitionBy(period, "part").parquet(path))
     names = Folder(df.sparkSession, path).names()
     return {n.removeprefix(f"{period}="): build for n in names if n.startswith(f"{period}=")}

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardspend.functions import cents, iso_weekday, quarter_label, weekday_name
+from cardspend.functions.amounts import fits_cents
 from cardspend.functions.calendar import utc_date, utc_hyphen_time
+from cardspend.functions.validity import parsed_date
 from cardspend.operators import enrich as E
 from cardspend.operators.series import monthly_points
 from cardspend.schema import WIRE
@@ -182,3 +184,11 @@ def test_texts_that_close_the_record_early_are_no_records(spark):
     found = parse_records(texts, "t", ["i"], single_quotes=False).collect()
     assert len(found) == len(ends) + 3
     assert [r.i for r in found if r["name"] is not None] == [0]
+
+
+def test_dates_and_amounts_at_the_edges(spark):
+    rows = [("2016-02-29", 9999999999999998.0), ("2015-02-29", 1e16), ("2016-06-15\n", -1e16), (" 2016-06-15", float("nan")), ("2016-6-15", 0.0)]
+    found = spark.createDataFrame(rows, "date string, amount double").select(
+        parsed_date(F.col("date")).alias("date"), fits_cents(F.col("amount")).alias("fits"), cents("amount").isNotNull().alias("has_cents")).collect()
+    assert [r.date for r in found] == [dt.date(2016, 2, 29), None, None, None, None]
+    assert [r.fits for r in found] == [r.has_cents for r in found] == [True, False, False, False, True]

@@ -115,3 +115,17 @@ def test_page_reads_prune_month_folders(spark, tmp_folder):
     full = sorted(R.holder_report_all(Summaries.read(spark, tmp_folder), log, as_of).collect())
     assert sorted(R.holder_report_all(pruned, log, as_of).collect()) == full
     assert "u5" in {r["name"] for r in full}
+
+
+def test_a_summary_is_computed_once_when_stored(spark, tmp_folder):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+    rows = [(f"u{i}", f"2016-{1 + i % 3:02}", i) for i in range(60)]
+    monthly = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4).map(counted), "name string, month string, total_transaction long") \
+        .withColumn("maximum_transaction", F.col("total_transaction"))
+    builds = store.stage_summary(monthly, "monthly_summary", tmp_folder)
+    assert computed.value == len(rows)
+    assert store.read_staged(spark, "monthly_summary", tmp_folder, builds).count() == 60
