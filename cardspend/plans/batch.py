@@ -116,7 +116,7 @@ def build_summaries(spark: SparkSession, history: DataFrame, root: str, cutoff:
     """
     cut = history.where(F.col("date") < F.lit(cutoff))
     if not stored_input:
-        cut = materialize(spark, cut, "history")
+        cut = materialize(spark, cut.select(*A.INPUT_COLUMNS), "history")
     if quarantine is not None:
         # one partition per cutoff; a rerun at the same cutoff replaces its own rows
         (quarantine.withColumn("cutoff", F.lit(cutoff)).write.mode("overwrite")
@@ -128,12 +128,11 @@ def build_summaries(spark: SparkSession, history: DataFrame, root: str, cutoff:
 
 def build_from_records(spark: SparkSession, records: DataFrame, root: str, cutoff: dt.date) -> DataFrame:
     """The nightly job from tagged raw records (``enrich.card_txn_records`` /
-    ``line_records``): check every record once, store the checked rows (raw
-    text kept only for rejected ones), write the quarantine from them, then
-    build the summaries of the valid rows dated before ``cutoff``."""
-    slim = records.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
-    checked = materialize(spark, slim, "checked-records")
-    history = E.enrich(checked, "drop").where(F.col("date") < F.lit(cutoff))
+    ``line_records``): check and type every record once, store the columns that
+    summaries read (key and text only of rejected ones), write the quarantine
+    from them, then build the summaries of the valid rows dated before ``cutoff``."""
+    checked = materialize(spark, E.checked(records).select(*A.INPUT_COLUMNS, *E.QUARANTINE_COLUMNS), "checked-records")
+    history = checked.where(F.col("reason").isNull()).select(*A.INPUT_COLUMNS)
     return build_summaries(spark, history, root, cutoff, E.quarantine(checked), stored_input=True)
 
 
