@@ -148,7 +148,8 @@ def rewrite_months(spark: SparkSession, history_since, root: str, months: list[d
     quarter_start = dt.date(first.year, 3 * ((first.month - 1) // 3) + 1, 1)
     hist = history_since(quarter_start).where(
         (F.col("date") >= F.lit(quarter_start)) & (F.col("date") < F.lit(cutoff)))
-    hist = materialize(spark, hist.where(F.col("quarter").isin(sorted({_quarter(m) for m in months}))), "refresh-history")
+    hist = hist.where(F.col("quarter").isin(sorted({_quarter(m) for m in months})))
+    hist = materialize(spark, hist.select(*A.INPUT_COLUMNS), "refresh-history")
     fresh = summaries_of(hist.where(F.col("month").isin(sorted({f"{m:%Y-%m}" for m in months}))))
     fresh["quarterly_category_percentile"] = A.quarterly_category_percentile(hist)
     store.publish(spark, root, _staged(spark, fresh, root, store.read_state(spark, root).parts), cutoff,

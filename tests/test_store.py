@@ -129,3 +129,14 @@ def test_a_summary_is_computed_once_when_stored(spark, tmp_folder):
     builds = store.stage_summary(monthly, "monthly_summary", tmp_folder)
     assert computed.value == len(rows)
     assert store.read_staged(spark, "monthly_summary", tmp_folder, builds).count() == 60
+
+
+def test_a_refresh_stores_only_what_summaries_read(spark, tmp_folder, monkeypatch):
+    stored = {}
+    materialize = B.materialize
+    monkeypatch.setattr(B, "materialize", lambda s, df, purpose: stored.setdefault(purpose, df.columns) and materialize(s, df, purpose))
+    history = history_of(spark, [("2016-05-02", 1, "09-00-00", "ann", "toys", 5.0), ("2016-06-02", 4, "09-00-00", "ann", "toys", 7.0)])
+    B.build_summaries(spark, history, tmp_folder, dt.date(2016, 6, 1))
+    B.daily_refresh(spark, lambda day: history, tmp_folder, dt.date(2016, 6, 1), dt.date(2016, 6, 3))
+    assert stored == {"history": A.INPUT_COLUMNS, "refresh-history": A.INPUT_COLUMNS}
+    assert store.read_summary(spark, "daily_summary", tmp_folder).count() == 2
