@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardspend.plans import from_tables
@@ -42,3 +43,12 @@ def test_quarantine_is_stored_beside_the_valid_rows(spark, data_root, tmp_folder
     valid = stored.where("outcome = 'valid' and source <> 'txn_messages'").select("source", "date", "time", "name", "amount")
     expected = load_history(spark, root).select(*valid.columns)
     assert valid.exceptAll(expected).isEmpty() and expected.exceptAll(valid).isEmpty()
+
+
+def test_checked_rows_are_written_without_sorting_them(spark, data_root, tmp_folder, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(key), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **o: seen.append(spark.conf.get(key)) or write(self, *a, **o))
+    from_tables.quarantine_invalid_rows(spark, f"{data_root}/sf0.001", f"{tmp_folder}/checked")
+    assert seen == ["2"]  # an open file for each outcome
+    assert spark.conf.get(key) == before
