@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 CATEGORIES = 20
 
 
+def category_spend(history: DataFrame) -> DataFrame:
+    """(name, trans_type, amount): what each holder spent in each category, by purchases above 0."""
+    return history.where(F.col("amount") > 0).groupBy("name", "trans_type").agg(F.sum("amount").alias("amount"))
+
+
 def category_shares(history: DataFrame, categories: int = CATEGORIES) -> DataFrame:
-    """(name, shares) of each holder's purchases above 0: one share for each of the largest categories, one for the rest."""
+    """(name, shares) of each holder's purchases above 0: one share for each of the largest categories, one for the rest.
+
+    ``history`` is read twice; stored ``category_spend`` gives the same shares from fewer rows."""
     bought = history.where(F.col("amount") > 0)
     largest = bought.groupBy("trans_type").agg(F.sum("amount").alias("total")).orderBy(F.desc("total"), "trans_type").limit(categories)
     names = [r["trans_type"] for r in largest.collect()]  # a fixed number

@@ -73,3 +73,11 @@ def test_each_table_is_scanned_once(spark, data_root, job):
     plan = getattr(from_tables, job)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     for table in ("card_txn", "txn_lines", "txn_messages"):
         assert len(re.findall(rf"FileScan parquet .*{table}\.parquet", plan)) == 1, table
+
+
+def test_shares_follow_from_spend_by_category(spark):
+    rows = [("2016-05-02", 1, "09-00-00", f"u{i % 3}", f"c{i % 5}", i - 4.5) for i in range(60)]
+    history = history_of(spark, rows)
+    spend = segments.category_spend(history)
+    assert spend.count() == spend.select("name", "trans_type").distinct().count() == 15
+    assert sorted(segments.category_shares(spend, 2).collect()) == sorted(segments.category_shares(history, 2).collect())
