@@ -27,7 +27,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,15 +137,6 @@ def _chunks(texts: pa.ChunkedArray) -> pa.Array:
     return pc.split_pattern(marked, mark)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, compressed; their lowest bytes come first, then the next ones, since most numbers are small."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
-
-
 def _split(batches: Iterator[pa.RecordBatch], text: str, n_parts: int) -> Iterator[pa.RecordBatch]:
     """Blocks of texts: a row with the documents and word codes of each, then its distinct words in parts by hash."""
     pattern = regex.compile(SPLIT_PATTERN)
@@ -175,7 +165,7 @@ def _split(batches: Iterator[pa.RecordBatch], text: str, n_parts: int) -> Iterat
             pa.array([DOCUMENTS, *used], pa.int32()),
             pa.array([None, *lists], pa.binary()),
             pa.array([sink.getvalue().to_pybytes(), *nothing], pa.binary()),
-            *[pa.array([_pack(numbers), *nothing], pa.binary()) for numbers in (codes, counts, part)],
+            *[pa.array([words.pack(numbers), *nothing], pa.binary()) for numbers in (codes, counts, part)],
         ], ["block", "part", "words", "rows", "codes", "counts", "parts"])
     pa.default_memory_pool().release_unused()  # this worker may wait beside those of later stages
 
@@ -211,7 +201,7 @@ def _distinct(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Ite
                 yield row(known, lists)
                 known, lists, size = {}, [], 0
             codes = np.array([known.setdefault(w, len(known)) for w in joined.split(SEPARATOR)], dtype=np.int32)
-            lists.append((block, part, _pack(codes)))
+            lists.append((block, part, words.pack(codes)))
             size += len(joined)
     if lists:
         yield row(known, lists)
@@ -229,9 +219,9 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for at, found in zip(long_at.as_py(), long_ids.as_py()):
                     ids[at] = np.array(found, dtype=np.int32)
                 values, offsets = np.concatenate(ids), words.starts(np.array([len(x) for x in ids]))
-            found = [words.gather(offsets, values, _unpack(codes)) for codes in lists.as_py()]
+            found = [words.gather(offsets, values, words.unpack(codes)) for codes in lists.as_py()]
             yield pa.RecordBatch.from_arrays(
-                [block.values, part.values, *[pa.array([_pack(x[k]) for x in found], pa.binary()) for k in (0, 1)]],
+                [block.values, part.values, *[pa.array([words.pack(x[k]) for x in found], pa.binary()) for k in (0, 1)]],
                 ["block", "part", "ids", "sizes"])
 
 
@@ -240,10 +230,10 @@ def _join(batches: Iterator[pa.RecordBatch], rows_out: int = 512) -> Iterator[pa
     def finished(block: dict, answers: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         with pa.ipc.open_stream(pa.py_buffer(block["rows"])) as source:
             documents = source.read_all().combine_chunks()
-        order = np.argsort(_unpack(block["parts"]), kind="stable")
+        order = np.argsort(words.unpack(block["parts"]), kind="stable")
         place = np.empty(len(order), dtype=np.int32)
         place[order] = np.arange(len(order), dtype=np.int32)
-        codes, begins = place[_unpack(block["codes"])], words.starts(_unpack(block["counts"]))
+        codes, begins = place[words.unpack(block["codes"])], words.starts(words.unpack(block["counts"]))
         none = np.zeros(0, dtype=np.int32)
         values, sizes = (np.concatenate([none, *[a[k] for a in answers]]) for k in (0, 1))
         offsets = words.starts(sizes)
@@ -260,7 +250,7 @@ def _join(batches: Iterator[pa.RecordBatch], rows_out: int = 512) -> Iterator[pa
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
             if row["part"] != DOCUMENTS:
-                answers.append((_unpack(row["ids"]), _unpack(row["sizes"])))
+                answers.append((words.unpack(row["ids"]), words.unpack(row["sizes"])))
                 continue
             if block:
                 yield from finished(block, answers)

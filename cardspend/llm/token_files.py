@@ -15,7 +15,10 @@ guards it on any store and each task reads its own blocks.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +37,19 @@ SCALE_BITS = 20
 BLOCK_TOKENS = 1 << 20
 CHECKPOINT_STEPS = 256
 BLOCK_BYTES = 4 << 20  # of text whose distinct words are encoded together
+WORDS_KNOWN = 200_000  # whose ids a task keeps for its later blocks
+
+# Steps before the merges that only lower letters and part words, digits and marks.
+PLAIN_STEPS = (
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]})
+# Such steps part these chunks into marks, a word and marks. Apostrophes can belong to either.
+_MARKS = r"([!-&(-/:-@\[-`{-~]*)"
+_MARKED_WORD = re.compile(f"{_MARKS}([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+){_MARKS}")
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _SCALE = np.uint64(SCALE_BITS)
@@ -112,40 +128,81 @@ def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray,
     return np.concatenate([[0], marks - np.arange(len(marks))]), np.delete(ids, marks)
 
 
+def is_plain(tokenizer_json: str) -> bool:
+    """Whether words can go to the merges directly, without the tokenizer's steps before them."""
+    steps = json.loads(tokenizer_json)
+    return (steps["normalizer"], steps["pre_tokenizer"]) == PLAIN_STEPS
+
+
+def _encode_words(tokenizer: Tokenizer, chunks: list[str], known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_encode_chunks`` returns, for a plain tokenizer: each distinct word is merged once, whatever its case and marks.
+
+    ``known`` has the ids of words and marks, and gets more.
+    """
+    def ids(piece: str) -> bytes:
+        if (found := known.get(piece)) is None:
+            # the merges take each byte as a character
+            symbols = piece if piece.isascii() else tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
+            found = array("i", [token.id for token in tokenizer.model.tokenize(symbols)]).tobytes()
+            if len(known) < WORDS_KNOWN:  # common words come early
+                known[piece] = found
+        return found
+
+    encoded, others = [], []
+    for i, chunk in enumerate(chunks):
+        if match := _MARKED_WORD.fullmatch(chunk):
+            before, word, after = match.groups()
+            found = ids(word.lower())
+            if before or after:
+                found = (before and ids(before) or b"") + found + (after and ids(after) or b"")
+            encoded.append(found)
+        else:
+            others.append(i)
+            encoded.append(b"")
+    if others:
+        offsets, values = _encode_chunks(tokenizer, [chunks[i] for i in others])
+        for i, start, stop in zip(others, offsets, offsets[1:]):
+            encoded[i] = values[start:stop].tobytes()
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+    return words.starts(sizes), np.frombuffer(b"".join(encoded), np.int32)
+
+
 def tokenize(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """(part, doc_id, before, ids): each text's ids with the end id, and the ids before it in its partition."""
+    """Blocks (part, before, doc_ids, lengths, n, ids) of texts: their packed ids, each text's with the end id.
+
+    ``before`` counts the ids before the block in its partition.
+    """
+    plain = is_plain(tokenizer_json)
+
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        part, before = TaskContext.get().partitionId(), 0
+        part, before, known = TaskContext.get().partitionId(), 0, {}
         for table in words.blocks(batches, "text", BLOCK_BYTES):
             flat = pc.replace_substring_regex(pc.fill_null(table.column("text").cast(pa.large_string()), ""), r"[\t-\r]", " ")
             counts, codes, chunks = words.coded(pc.split_pattern(flat, " "))
-            offsets, values = _encode_chunks(tokenizer, chunks)
-            begins = words.starts(counts)
-            for start in range(0, len(table), 512):
-                bounds = begins[start:start + 513]
-                ids, sizes = words.gather(offsets, values, codes[bounds[0]:bounds[-1]])
-                ends = words.starts(sizes)[bounds - bounds[0]]
-                ids = np.insert(ids, ends[1:], end_id).astype(np.int32)
-                ends = ends + np.arange(len(ends))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(ends) - 1, part), pa.int32()), table.column("doc_id").slice(start, 512).combine_chunks(),
-                    pa.array(before + ends[:-1]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))],
-                    ["part", "doc_id", "before", "ids"])
-                before += int(ends[-1])
+            offsets, values = _encode_words(tokenizer, chunks, known) if plain else _encode_chunks(tokenizer, chunks)
+            ids, sizes = words.gather(offsets, values, codes)
+            ends = words.starts(sizes)[words.starts(counts)]
+            ids = np.insert(ids, ends[1:], end_id)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([part], pa.int32()), pa.array([before]), pa.array([table.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                pa.array([np.diff(ends) + 1], pa.list_(pa.int64())), pa.array([len(ids)]), pa.array([words.pack(ids)], pa.binary())],
+                ["part", "before", "doc_ids", "lengths", "n", "ids"])
+            before += len(ids)
 
     return documents.select("doc_id", "text").mapInArrow(
-        tokenized, "part int, doc_id bigint, before bigint, ids array<int>")
+        tokenized, "part int, before bigint, doc_ids array<bigint>, lengths array<bigint>, n bigint, ids binary")
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        more = np.bincount(batch.column("ids").flatten().to_numpy())
-        longer, shorter = (more, counts) if len(more) > len(counts) else (counts, more)
-        counts = longer.copy()
-        counts[:len(shorter)] += shorter
+        for ids in batch.column("ids"):
+            more = np.bincount(words.unpack(ids.as_py()))
+            longer, shorter = (more, counts) if len(more) > len(counts) else (counts, more)
+            counts = longer.copy()
+            counts[:len(shorter)] += shorter
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["id", "n"])
 
@@ -158,7 +215,7 @@ def write(documents: DataFrame, path: str, tokenizer_json: str, end_id: int) ->
     tokens = stored(tokenize(ordered, tokenizer_json, end_id), "tokens")
     # one row per id of the vocabulary, and one per partition
     counts = tokens.select("ids").mapInArrow(_counted, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    totals = tokens.groupBy("part").agg(F.sum(F.size("ids")).alias("n")).orderBy("part").toPandas()
+    totals = tokens.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").toPandas()
     histogram = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, dtype=np.int64)
     histogram[counts["id"]] = counts["n"]
     frequency = scaled(histogram)
@@ -176,13 +233,14 @@ def write(documents: DataFrame, path: str, tokenizer_json: str, end_id: int) ->
 
         held, size = [], 0
         for batch in batches:
-            offsets, values = batch.column("ids").offsets.to_numpy(), batch.column("ids").values.to_numpy()
-            for i, (part, doc_id, before) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("part", "doc_id", "before")))):
-                held.append((doc_id, first[part] + before, values[offsets[i]:offsets[i + 1]].copy()))
-                size += len(held[-1][2])
-                if size >= BLOCK_TOKENS:
-                    yield block(held)
-                    held, size = [], 0
+            for row in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+                ids, ends = words.unpack(row["ids"]), words.starts(np.array(row["lengths"]))
+                for doc_id, start, stop in zip(row["doc_ids"], ends.tolist(), ends[1:].tolist()):
+                    held.append((doc_id, first[row["part"]] + row["before"] + start, ids[start:stop]))
+                    size += stop - start
+                    if size >= BLOCK_TOKENS:
+                        yield block(held)
+                        held, size = [], 0
         if held:
             yield block(held)
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int) -> Iterator[pa.Table]:
@@ -43,7 +44,7 @@ def coded(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, li
         lists = lists.combine_chunks()
     counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     items = lists.flatten().dictionary_encode()
-    return counts, items.indices.to_numpy(zero_copy_only=False), items.dictionary.to_pylist()
+    return counts, items.indices.to_numpy(zero_copy_only=False), items.dictionary.to_numpy(zero_copy_only=False).tolist()
 
 
 def gather(offsets: np.ndarray, values: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,3 +59,12 @@ def gather(offsets: np.ndarray, values: np.ndarray, codes: np.ndarray) -> tuple[
 def starts(sizes: np.ndarray) -> np.ndarray:
     """Offsets of consecutive parts with the given sizes: one more entry than parts."""
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed; their lowest bytes come first, then the next ones, since most numbers are small."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()

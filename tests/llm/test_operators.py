@@ -86,6 +86,15 @@ def test_token_files_of_texts_with_every_separator(spark, tokenizers_folder, tmp
     assert found == {i: library.encode(t, add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
 
 
+def test_words_are_merged_once_whatever_their_case_and_marks(tokenizers_folder):
+    library, known = Tokenizer.from_file(f"{tokenizers_folder}/word_bpe_49k.json"), {}
+    chunks = ["Straße", "(STRAßE),", "straße***", "", "don't", "x.'s", "'sally", "ÀÉ", "\u212aelvin", "E\u0301a", "H\u0331", "a1b2", "_a_", "漢字"]
+    offsets, ids = token_files._encode_words(library, chunks, known)
+    for chunk, start, stop in zip(chunks, offsets, offsets[1:]):
+        assert ids[start:stop].tolist() == library.encode(chunk, add_special_tokens=False).ids
+    assert set(known) == {"straße", "(", "),", "***", "àé", "_", "a"}
+
+
 def test_block_decodes_from_every_checkpoint():
     ids = np.random.default_rng(1).zipf(1.3, 600_000) % 5000
     frequency = token_files.scaled(np.bincount(ids))
