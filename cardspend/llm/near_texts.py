@@ -38,7 +38,7 @@ THRESHOLD = 0.8
 RUNS = 10
 LEVELS = 3
 SKETCH = 128
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 SMALL = 12
 # Sketched similarities have a standard error of 0.05 at the threshold and 0.09 at 0.
 GROUPED = 0.4

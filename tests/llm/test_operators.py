@@ -208,6 +208,12 @@ def test_near_texts_equal_brute_force(spark, documents):
     assert near_texts.classes(documents.limit(0)).count() == 0
 
 
+def test_near_texts_hold_few_megabytes_at_a_time():
+    text = "some words of a text that is as long as this one " * 20_000  # about 1 MB
+    rows = [pa.record_batch({"doc_id": [i], "text": [text], "text_hash": [i]}) for i in range(12)]
+    assert [b.num_rows for b in near_texts._signed(iter(rows))] == [4, 4, 4]
+
+
 @pytest.mark.parametrize("n_words", [1, 2, 3, 4])
 def test_shingles_of_a_single_short_text(n_words):
     sets = near_texts.shingle_sets(pa.chunked_array([[" ".join("abcd"[:n_words])]]))
