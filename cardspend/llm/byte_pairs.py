@@ -20,6 +20,7 @@ import functools
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,21 +138,27 @@ def _chunks(texts: pa.ChunkedArray) -> pa.Array:
     return pc.split_pattern(marked, mark)
 
 
+def _word_codes(texts: pa.ChunkedArray, pattern: regex.Pattern) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(code of each word, number of words of each text, distinct words)."""
+    per_text, chunk_codes, chunks = words.coded(_chunks(texts))
+    known: dict[str, int] = {}
+    parts, sizes = array("i"), array("i")
+    for chunk in chunks:
+        found = pattern.findall(chunk)
+        parts.extend([known.setdefault(w, len(known)) for w in found])
+        sizes.append(len(found))
+    del chunks
+    encoded = np.array([w.encode() for w in known], dtype=object)
+    del known  # the arrays below are large, too
+    codes, chunk_sizes = words.gather(words.starts(np.array(sizes)), np.array(parts, dtype=np.int32), chunk_codes)
+    return codes, np.diff(words.starts(chunk_sizes)[words.starts(per_text)]), encoded
+
+
 def _split(batches: Iterator[pa.RecordBatch], text: str, n_parts: int) -> Iterator[pa.RecordBatch]:
     """Blocks of texts: a row with the documents and word codes of each, then its distinct words in parts by hash."""
     pattern = regex.compile(SPLIT_PATTERN)
     for table in words.blocks(batches, text, BLOCK_BYTES):
-        per_text, chunk_codes, chunks = words.coded(_chunks(table.column(text)))
-        known: dict[str, int] = {}
-        parts, sizes = [], []
-        for chunk in chunks:
-            found = pattern.findall(chunk)
-            parts.extend([known.setdefault(w, len(known)) for w in found])
-            sizes.append(len(found))
-        codes, chunk_sizes = words.gather(words.starts(np.array(sizes)), np.array(parts, dtype=np.int32), chunk_codes)
-        running = words.starts(chunk_sizes)
-        counts = np.diff(running[words.starts(per_text)])
-        encoded = np.array([w.encode() for w in known], dtype=object)
+        codes, counts, encoded = _word_codes(table.column(text), pattern)
         part = np.array([zlib.crc32(w) for w in encoded], dtype=np.int64) % n_parts
         order = np.argsort(part, kind="stable")
         used, begins = np.unique(part[order], return_index=True)
